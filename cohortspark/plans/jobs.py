@@ -95,3 +95,94 @@ def provider_features_deduped_hcc(spark: SparkSession, tables_dir: str) -> DataF
 
 def fill_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feat.fill_feature_means(provider_features(spark, tables_dir))
+
+
+# ---- allocation, matching, gaps and tables over the study stages ----
+
+from cohortspark.config import DEFAULT as _CFG  # noqa: E402
+from cohortspark.operators import allocation, describe, matching, quantiles  # noqa: E402
+from cohortspark.plans.study import Study, coarsen_output  # noqa: E402
+
+
+def practice_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Study.from_dir(spark, tables_dir).pools
+
+
+def pay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Study.from_dir(spark, tables_dir).pay
+
+
+def cem_coarsen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return coarsen_output(Study.from_dir(spark, tables_dir).coarsened)
+
+
+def cem_match(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = Study.from_dir(spark, tables_dir).matched
+    return m.select("npi", "spec", "practiceid", F.col("prov_gdr").cast("int"), "stratum", "weight")
+
+
+def matched_pay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Study.from_dir(spark, tables_dir).matched_pay
+
+
+def match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Study.from_dir(spark, tables_dir)
+    return matching.match_counts(s.coarsened, s.matched)
+
+
+def quantile_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).pay, ["ffs_salary"], [0.5])
+
+
+def quantile_gap_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).pay)
+
+
+def approx_quantile_gap_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).pay, approx_accuracy=10000)
+
+
+def weighted_quantile_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.weighted_quantile_gap_grid(Study.from_dir(spark, tables_dir).matched_pay_weighted)
+
+
+def quantile_gap_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_inference(Study.from_dir(spark, tables_dir).matched_pay)
+
+
+def gender_pay_gap_study_mean_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).matched_pay)
+
+
+def describe_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
+    d = describe.describe_continuous(Study.from_dir(spark, tables_dir).filled)
+    return d.select("variable", "prov_gdr", "n", "mean", "sd")
+
+
+def describe_categorical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return describe.describe_categorical(Study.from_dir(spark, tables_dir).filled)
+
+
+def anova_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return describe.anova_test(Study.from_dir(spark, tables_dir).filled).select("variable", "f", "df1", "df2", "p")
+
+
+def chi_square_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    counts = describe.describe_categorical(Study.from_dir(spark, tables_dir).filled)
+    return describe.chi_square_test(counts)
+
+
+def unmatched_profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    prof = provider_profile(spark, tables_dir)
+    return describe.stratified_report(prof, describe.PROFILE_VARIABLES).select(*describe.REPORT_COLUMNS)
+
+
+def unmatched_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rev = mean_annual_revenue(spark, tables_dir)
+    return describe.stratified_report(rev, ["encounters", "gross_rev"]).select(*describe.REPORT_COLUMNS)
+
+
+def pay_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    variables = ["encounters", *_CFG.pay_outcomes]
+    rep = describe.stratified_report(Study.from_dir(spark, tables_dir).matched_pay, variables)
+    return rep.select(*describe.REPORT_COLUMNS)
