@@ -186,3 +186,96 @@ def pay_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     variables = ["encounters", *_CFG.pay_outcomes]
     rep = describe.stratified_report(Study.from_dir(spark, tables_dir).matched_pay, variables)
     return rep.select(*describe.REPORT_COLUMNS)
+
+
+# ---- data quality and descriptive reports ----
+
+from cohortspark.operators import quality, reports  # noqa: E402
+
+
+def encounter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.encounter_quality_report(_tables(spark, tables_dir).encounters)
+
+
+def duplicate_encounter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_encounter_report(_tables(spark, tables_dir).encounters)
+
+
+def patient_gender_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.patient_gender_conflicts(_tables(spark, tables_dir).encounters)
+
+
+def provider_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.provider_attribute_conflicts(_tables(spark, tables_dir).encounters)
+
+
+def unpriced_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return quality.unpriced_code_report(pricing.price_encounters(t.encounters, t.fee_schedule), t.fee_schedule)
+
+
+def visit_mix_by_gender_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.visit_mix_by_gender_year(_tables(spark, tables_dir).encounters)
+
+
+def practice_payer_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.practice_payer_mix(_tables(spark, tables_dir).encounters)
+
+
+def revenue_by_payer_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.revenue_by_payer_year(pricing.price_encounters(t.encounters, t.fee_schedule))
+
+
+def practice_revenue_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.practice_revenue_by_year(pricing.price_encounters(t.encounters, t.fee_schedule))
+
+
+def provider_panel_patients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.provider_panel_patients(_tables(spark, tables_dir).encounters)
+
+
+def provider_panel_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.provider_panel_risk(t.encounters, risk.charlson_scores(t.encounters, t.charlson_map, t.charlson_weights))
+
+
+def comorbidity_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.comorbidity_prevalence(t.encounters, t.charlson_map, t.charlson_weights)
+
+
+def approx_payment_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return reports.approx_payment_percentiles(pricing.price_encounters(t.encounters, t.fee_schedule))
+
+
+def approx_patients_per_provider_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.approx_patients_per_provider_year(_tables(spark, tables_dir).encounters)
+
+
+# ---- loading, keys and current tables ----
+
+from cohortspark.operators.keys import dense_index  # noqa: E402
+from cohortspark.session import new_work_dir  # noqa: E402
+from cohortspark.sources import loaders  # noqa: E402
+from cohortspark.sources.tables import table_path  # noqa: E402
+
+
+def patient_visit_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dense_index(_tables(spark, tables_dir).encounters, "patientuid", "visit_name")
+
+
+def load_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    valid, _ = loaders.load_encounters(spark, table_path(tables_dir, "encounters"), new_work_dir(spark, "load_encounters"))
+    return valid
+
+
+def load_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loaders.load_registry(spark, table_path(tables_dir, "registry"), new_work_dir(spark, "load_registry"))
+
+
+def upsert_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return loaders.upsert_encounters(spark, t.encounters, new_work_dir(spark, "upsert_encounters"))

@@ -16,16 +16,10 @@ from pyspark.sql import functions as F
 from cohortspark.config import DEFAULT, StudyConfig
 from cohortspark.functions.joins import join_null_safe
 from cohortspark.operators import allocation, features, matching
-from cohortspark.session import checkpoint_root
+from cohortspark.session import materialize
 from cohortspark.sources.tables import StudyTables
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably into the shared checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 class Study:
     """Stages of the pay-equity study over one set of input tables."""
 
