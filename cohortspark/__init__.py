@@ -7,6 +7,14 @@ coarsened exact matching, and reports stratified tables and quantile gaps.  Ever
 function of DataFrames, so Catalyst plans and distributes the work.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from cohortspark.config import StudyConfig
 
+# Python functions run on executors (pandas UDFs, grouped pandas maps) are shipped by value, so
+# workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["StudyConfig"]

@@ -10,9 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.config import DEFAULT as _CFG
+from cohortspark.operators import allocation, describe, matching, quality, quantiles, reports
 from cohortspark.operators import features as feat
 from cohortspark.operators import pricing, registry, risk, rollups
-from cohortspark.sources.tables import StudyTables
+from cohortspark.operators.keys import dense_index
+from cohortspark.plans.study import Study, coarsen_output
+from cohortspark.session import new_work_dir
+from cohortspark.sources import loaders
+from cohortspark.sources.tables import StudyTables, table_path
+from cohortspark.streaming import ingest, views
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> StudyTables:
@@ -99,9 +106,6 @@ def fill_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- allocation, matching, gaps and tables over the study stages ----
 
-from cohortspark.config import DEFAULT as _CFG  # noqa: E402
-from cohortspark.operators import allocation, describe, matching, quantiles  # noqa: E402
-from cohortspark.plans.study import Study, coarsen_output  # noqa: E402
 
 
 def practice_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,7 +194,6 @@ def pay_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- data quality and descriptive reports ----
 
-from cohortspark.operators import quality, reports  # noqa: E402
 
 
 def encounter_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,10 +260,6 @@ def approx_patients_per_provider_year(spark: SparkSession, tables_dir: str) -> D
 
 # ---- loading, keys and current tables ----
 
-from cohortspark.operators.keys import dense_index  # noqa: E402
-from cohortspark.session import new_work_dir  # noqa: E402
-from cohortspark.sources import loaders  # noqa: E402
-from cohortspark.sources.tables import table_path  # noqa: E402
 
 
 def patient_visit_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -279,3 +278,44 @@ def load_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _tables(spark, tables_dir)
     return loaders.upsert_encounters(spark, t.encounters, new_work_dir(spark, "upsert_encounters"))
+
+
+def provider_features_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    current = loaders.upsert_encounters(spark, t.encounters, new_work_dir(spark, "provider_features_current"))
+    return feat.provider_features(t.with_encounters(current))
+
+
+# ---- streaming: each job reads the visit file as a stream of arrivals ----
+
+
+def stream_encounter_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    store = ingest.stream_encounter_ingest(spark, table_path(tables_dir, "encounters"), new_work_dir(spark, "stream_ingest"))
+    return store.current.read()
+
+
+def stream_annual_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return views.stream_annual_revenue(
+        spark, table_path(tables_dir, "encounters"), t.fee_schedule, new_work_dir(spark, "stream_annual_revenue")
+    )
+
+
+def stream_practice_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.stream_practice_monthly_volume(
+        spark, table_path(tables_dir, "encounters"), new_work_dir(spark, "stream_practice_monthly_volume")
+    )
+
+
+def stream_patient_first_visit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return views.stream_patient_first_visit(
+        spark, table_path(tables_dir, "encounters"), new_work_dir(spark, "stream_patient_first_visit")
+    )
+
+
+def stream_charlson_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return views.stream_charlson_scores(
+        spark, table_path(tables_dir, "encounters"), t.charlson_map, t.charlson_weights,
+        new_work_dir(spark, "stream_charlson_scores"),
+    )

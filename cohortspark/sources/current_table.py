@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortspark.functions.joins import join_null_safe
 from cohortspark.sources import fs
 
 
@@ -46,8 +47,11 @@ class CurrentTable:
         names = fs.list_names(self.spark, f"{self.path}/manifests")
         return sorted(int(n[:-5]) for n in names if n.endswith(".json"))
 
-    def manifest(self) -> dict | None:
+    def manifest(self, as_of: int | None = None) -> dict | None:
+        """The latest committed manifest, or the latest one at or before version ``as_of``."""
         versions = self._manifest_names()
+        if as_of is not None:
+            versions = [v for v in versions if v <= as_of]
         if not versions:
             return None
         return json.loads(fs.read_text(self.spark, f"{self.path}/manifests/{versions[-1]}.json"))
@@ -68,9 +72,9 @@ class CurrentTable:
             return None
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def read(self) -> DataFrame | None:
-        """The current rows, or None before the first merge."""
-        m = self.manifest()
+    def read(self, as_of: int | None = None) -> DataFrame | None:
+        """The current rows (or those as of version ``as_of``), or None before the first merge."""
+        m = self.manifest(as_of)
         if m is None:
             return None
         df = self._read_buckets(m)
@@ -90,7 +94,7 @@ class CurrentTable:
         old = self._read_buckets(m, touched) if m["buckets"] else None
         new_rows = rows.withColumn("bucket", self._bucket())
         if old is not None:
-            kept = old.withColumn("bucket", self._bucket()).join(keys_df, [*self.keys, "bucket"], "left_anti")
+            kept = join_null_safe(old.withColumn("bucket", self._bucket()), keys_df, [*self.keys, "bucket"], "left_anti")
             new_rows = kept.unionByName(new_rows)
         vdir = f"versions/{version}"
         new_rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{vdir}")
@@ -118,5 +122,5 @@ class CurrentTable:
             touched = [r["bucket"] for r in bucketed.select("bucket").distinct().collect()]
             old = self._read_buckets(m, touched)
             if old is not None:
-                candidates = old.join(keys_df, self.keys, "left_semi").unionByName(batch.select(*old.columns))
+                candidates = join_null_safe(old, keys_df, self.keys, "left_semi").unionByName(batch.select(*old.columns))
         return self.replace_keys(keys_df, latest_per_key(candidates, self.keys, order), version)
