@@ -76,15 +76,15 @@ def _level_balance(rows: DataFrame, exact: Sequence[str], levels_from: str) -> D
         F.count(F.lit(1)).alias("rows"),
     )
     size = rows.groupBy("sample").agg(
-        F.sum(F.when(F.col("g") == 1, F.col("w")).otherwise(0.0)).alias("Wt"),
-        F.sum(F.when(F.col("g") == 0, F.col("w")).otherwise(0.0)).alias("Wc"),
+        F.sum(F.when(F.col("g") == 1, F.col("w")).otherwise(0.0)).alias("total_t"),
+        F.sum(F.when(F.col("g") == 0, F.col("w")).otherwise(0.0)).alias("total_c"),
         F.count(F.lit(1)).alias("n"),
     )
     levels = long.where((F.col("sample") == levels_from) & F.col("level").isNotNull()).select("name", "level").distinct()
-    grid = levels.crossJoin(size.select("sample", "Wt", "Wc", "n"))  # levels x samples: a handful of sample rows
+    grid = levels.crossJoin(size.select("sample", "total_t", "total_c", "n"))  # levels x samples: a handful of sample rows
     j = grid.join(per_level, ["sample", "name", "level"], "left").fillna(0.0, ["wt", "wc"]).fillna(0, ["rows"])
-    p_t = F.try_divide(F.col("wt"), F.col("Wt"))
-    p_c = F.try_divide(F.col("wc"), F.col("Wc"))
+    p_t = F.try_divide(F.col("wt"), F.col("total_t"))
+    p_c = F.try_divide(F.col("wc"), F.col("total_c"))
     # Distinct indicator values present in the sample: 1 when any row has the level, 0 when any lacks it.
     n_values = F.when(F.col("rows") > 0, 1).otherwise(0) + F.when(F.col("rows") < F.col("n"), 1).otherwise(0)
     d0 = F.abs(p_t - p_c)
@@ -137,7 +137,10 @@ def cohort_report(df: DataFrame, sample: str, strata: str = "prov_gdr", variable
     )
     counts = describe_categorical(kept, "spec", strata)
     chi = chi_square_test(counts, strata).select("p")
-    side = lambda g, what: F.max(F.when(F.col(strata) == g, F.col(what)))
+
+    def side(g: int, what: str):
+        return F.max(F.when(F.col(strata) == g, F.col(what)))
+
     lv = counts.groupBy("level").agg(
         side(0, "n").alias("n_0"), side(0, "percent").alias("mean_0"),
         side(1, "n").alias("n_1"), side(1, "percent").alias("mean_1"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT as _CFG
-from cohortspark.operators import allocation, describe, matching, quality, quantiles, reports
+from cohortspark.operators import allocation, balance, describe, gaps, matching, quality, quantiles, reports
 from cohortspark.operators import features as feat
 from cohortspark.operators import pricing, registry, risk, rollups
 from cohortspark.operators.keys import dense_index
@@ -192,6 +192,33 @@ def pay_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.select(*describe.REPORT_COLUMNS)
 
 
+def match_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Study.from_dir(spark, tables_dir)
+    return balance.match_balance(s.coarsened, s.matched)
+
+
+def matched_cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = Study.from_dir(spark, tables_dir)
+    return balance.matched_cohort_report(s.filled, s.matched_features)
+
+
+def comparison_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    table = describe.comparison_table(Study.from_dir(spark, tables_dir).filled)
+    return loaders.write_single_file(table, new_work_dir(spark, "comparison_table"))
+
+
+def pay_gap_by_specialty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.pay_gap_by_specialty(Study.from_dir(spark, tables_dir).pay)
+
+
+def revenue_gap_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.revenue_gap_by_year(annual_provider_revenue(spark, tables_dir))
+
+
+def hybrid_share_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gaps.hybrid_share_sweep(Study.from_dir(spark, tables_dir).pay)
+
+
 # ---- data quality and descriptive reports ----
 
 
