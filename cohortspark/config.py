@@ -15,6 +15,7 @@ class StudyConfig:
     ffs_share: fee-for-service share of the hybrid pay models.
     taus: quantiles at which pay gaps are reported.
     volume_limit: a provider-year counts for revenue only with more visits than this.
+    imputation_sweeps, seed: sweeps and random seed of the chained tree imputation.
     """
 
     ref_year: int = 2019
@@ -23,6 +24,8 @@ class StudyConfig:
     ffs_share: float = 0.8
     taus: tuple[float, ...] = (0.25, 0.5, 0.75)
     volume_limit: int = 50
+    imputation_sweeps: int = 50
+    seed: int = 123
     pay_outcomes: tuple[str, ...] = field(
         default=(
             "ffs_salary",

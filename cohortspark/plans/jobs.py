@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT as _CFG
-from cohortspark.operators import allocation, balance, describe, gaps, matching, quality, quantiles, reports
+from cohortspark.operators import allocation, balance, describe, gaps, impute, matching, quality, quantiles, reports
 from cohortspark.operators import features as feat
 from cohortspark.operators import pricing, registry, risk, rollups
 from cohortspark.operators.keys import dense_index
@@ -108,6 +108,18 @@ def fill_feature_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 
+def impute_provider_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Study.from_dir(spark, tables_dir, imputation="cart").filled
+
+
+def imputation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return impute.imputation_summary(provider_features(spark, tables_dir))
+
+
+def gender_pay_gap_study(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir, imputation="cart").matched_pay)
+
+
 def practice_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Study.from_dir(spark, tables_dir).pools
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT, StudyConfig
 from cohortspark.functions.joins import join_null_safe
-from cohortspark.operators import allocation, features, matching
-from cohortspark.session import materialize
+from cohortspark.operators import allocation, features, impute, matching
+from cohortspark.session import checkpoint_root, materialize
 from cohortspark.sources.tables import StudyTables
 
 
@@ -30,12 +30,16 @@ class Study:
         config: StudyConfig = DEFAULT,
         limit: int | None = None,
         hcc_fanout: bool = True,
+        imputation: str = "mean",
     ):
         self.spark = spark
         self.tables = tables
         self.config = config
         self.limit = config.volume_limit if limit is None else limit
         self.hcc_fanout = hcc_fanout
+        if imputation not in ("mean", "cart"):
+            raise ValueError("imputation is 'mean' or 'cart'")
+        self.imputation = imputation
 
     @classmethod
     def from_dir(cls, spark: SparkSession, tables_dir: str, **kw) -> "Study":
@@ -47,8 +51,22 @@ class Study:
 
     @cached_property
     def filled(self) -> DataFrame:
+        """The completed feature table: column means, or chained trees as in the study."""
+        if self.imputation == "cart":
+            return impute.impute_chained(
+                self.features, self.imputation_dir, sweeps=self.config.imputation_sweeps, seed=self.config.seed
+            )
         return materialize(features.fill_feature_means(self.features))
 
+    @property
+    def imputation_dir(self) -> str:
+        """A folder named by the feature table's content, so a rerun resumes the same imputation."""
+        digest = impute.content_fingerprint(self.features)
+        return (
+            f"{checkpoint_root(self.spark)}/impute_chained/"
+            f"{digest}-sweeps{self.config.imputation_sweeps}-seed{self.config.seed}"
+        )
+
     @cached_property
     def pools(self) -> DataFrame:
         return allocation.practice_pool(self.filled, self.config)

@@ -50,7 +50,13 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` reliably into the shared checkpoint folder, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as parquet under the shared checkpoint folder and return it read back.
+
+    This cuts lineage like a reliable checkpoint, but computes the plan only once (an RDD
+    checkpoint recomputes it for the write), and the columnar copy gives adaptive execution
+    exact sizes for the joins that follow.  A lost executor costs only a re-read of files.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
