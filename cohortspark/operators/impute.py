@@ -162,6 +162,8 @@ def impute_chained(
             rid.alias(ROW_ID),
             *[F.col(c).isNull().alias(f"__miss_{c}") for c in imputed],
         )
+        indexer = StringIndexer(inputCol="spec", outputCol="__spec_ix", handleInvalid="keep")
+        base = indexer.fit(base).transform(base)
         base.write.mode("overwrite").parquet(start_path)
     state = spark.read.parquet(start_path)
 
@@ -192,12 +194,11 @@ def impute_chained(
             state = _write(state, f"{work_dir}/fill")
 
     n_spec = state.select("spec").distinct().count()
-    indexer = StringIndexer(inputCol="spec", outputCol="__spec_ix", handleInvalid="keep")
     for sweep, j in steps[first:]:
         c = imputed[j]
         preds = [p for p in predictors_for(c, columns) if p != "spec"]
         frame = state.select(
-            ROW_ID, "spec", F.col(c).alias("__label"), F.col(f"__miss_{c}").alias("__miss"),
+            ROW_ID, "__spec_ix", F.col(c).alias("__label"), F.col(f"__miss_{c}").alias("__miss"),
             *[F.coalesce(F.col(p).cast("double"), F.lit(-1.0 if p == "prov_gdr" else 0.0)).alias(f"__x_{p}") for p in preds],
         )
         assembler = VectorAssembler(inputCols=[*[f"__x_{p}" for p in preds], "__spec_ix"], outputCol="__features")
@@ -205,8 +206,12 @@ def impute_chained(
             featuresCol="__features", labelCol="__label", leafCol="leaf", minInstancesPerNode=min_leaf,
             maxDepth=max_depth, maxBins=max(32, n_spec + 2), seed=seed,
         )
-        model = Pipeline(stages=[indexer, assembler, tree]).fit(frame.where(~F.col("__miss")))
-        scored = model.transform(frame).select(ROW_ID, "leaf", "__label", "__miss")
+        if counts[c][1] < max(2 * min_leaf, n_spec + 2):
+            # Too few observed rows for any split (or for the tree's category bins): one leaf.
+            scored = frame.select(ROW_ID, F.lit(0.0).alias("leaf"), "__label", "__miss")
+        else:
+            model = Pipeline(stages=[assembler, tree]).fit(frame.where(~F.col("__miss")))
+            scored = model.transform(frame).select(ROW_ID, "leaf", "__label", "__miss")
         drawn = draw_donors(
             scored.where(~F.col("__miss")).select("leaf", ROW_ID, F.col("__label").alias("value")),
             scored.where(F.col("__miss")).select("leaf", ROW_ID),
