@@ -54,7 +54,7 @@ def _flag_outranked(sets: DataFrame, charlson_weights: DataFrame) -> DataFrame:
     )
     rows = sets.select("patientuid", "conditions", F.explode_outer("conditions").alias("condition"))
     j = rows.join(broadcast_if_small(outranking), rows["condition"] == F.col("mild"), "left")
-    dropped = F.coalesce(F.exists("severe", lambda c: F.array_contains(F.col("conditions"), c)), F.lit(False))
+    dropped = F.coalesce(F.arrays_overlap(F.col("severe"), F.col("conditions")), F.lit(False))
     return j.select("patientuid", "condition", dropped.alias("dropped"))
 
 
@@ -90,9 +90,17 @@ def charlson_scores(
 
 
 def _drop_outranked(cats: DataFrame, hierarchy: DataFrame, keys: list[str], cat_col: str) -> DataFrame:
-    h = broadcast_if_small(hierarchy.select(F.col("higher").alias(cat_col), F.col("lower")))
-    suppressed = cats.join(h, cat_col).select(*keys, F.col("lower").alias(cat_col))
-    return cats.join(suppressed, [*keys, cat_col], "left_anti")
+    """Distinct (keys, category) rows left after removing categories outranked within their keys.
+
+    The distinct rows are computed once; the outranked rows are derived from that same shuffle
+    output through a broadcast of the hierarchy, and removed with an anti join.
+    """
+    distinct = cats.select(*keys, F.col(cat_col).cast("int").alias(cat_col)).distinct()
+    h = broadcast_if_small(
+        hierarchy.select(F.col("higher").cast("int").alias("__higher"), F.col("lower").cast("int").alias("__lower"))
+    )
+    suppressed = distinct.join(h, distinct[cat_col] == F.col("__higher")).select(*keys, F.col("__lower").alias(cat_col))
+    return distinct.join(suppressed, [*keys, cat_col], "left_anti")
 
 
 def hcc_categories(
@@ -104,17 +112,11 @@ def hcc_categories(
     """Distinct (patientuid, encounterdate, category) after the category hierarchy per date."""
     dx = (
         encounters.where(F.col("patientuid").isNotNull() & F.col("encounterdate").isNotNull())
-        .select("patientuid", "encounterdate", clean_code(code_col).alias("code"))
+        .select("patientuid", "encounterdate", clean_code(code_col).alias("code"), F.year("encounterdate").alias("year"))
         .where(F.col("code").isNotNull())
-        .distinct()
     )
     m = broadcast_if_small(hcc_map.select("code", F.col("year").cast("int").alias("year"), "category"))
-    cats = (
-        dx.withColumn("year", F.year("encounterdate"))
-        .join(m, ["code", "year"])
-        .select("patientuid", "encounterdate", F.col("category").cast("int").alias("category"))
-        .distinct()
-    )
+    cats = dx.join(m, ["code", "year"]).select("patientuid", "encounterdate", F.col("category").cast("int").alias("category"))
     return _drop_outranked(cats, hcc_hierarchy, ["patientuid", "encounterdate"], "category")
 
 
@@ -136,7 +138,7 @@ def hcc_risk_score(
         .select("patientuid", F.year("encounterdate").alias("year"))
         .distinct()
     )
-    per_year = categories.select("patientuid", F.year("encounterdate").alias("year"), "category").distinct()
+    per_year = categories.select("patientuid", F.year("encounterdate").alias("year"), "category")
     kept = _drop_outranked(per_year, hcc_hierarchy, ["patientuid", "year"], "category")
     w = broadcast_if_small(hcc_weights.select("category", "coefficient"))
     scored = kept.join(w, "category", "left").groupBy("patientuid", "year").agg(
