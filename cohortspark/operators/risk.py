@@ -24,49 +24,42 @@ def patient_codes(encounters: DataFrame, code_col: str = "encounterdiagnosiscode
     )
 
 
-def _condition_sets(codes: DataFrame, charlson_map: DataFrame) -> DataFrame:
-    """(patientuid, conditions) for every patient of ``codes``; the set is empty without a match.
+def _patient_conditions(codes: DataFrame, charlson_map: DataFrame) -> DataFrame:
+    """Distinct (patientuid, condition) for every patient of ``codes``; condition is null for a
+    patient row without a match, so every patient appears.
 
-    Each code is looked up by every prefix length of the map in one broadcast equi-join, and the
-    sets are gathered with one partial aggregation by patient.  A set holds at most one entry per
-    condition of the map, so no patient's group grows with their visit count.
+    Each code is looked up by every prefix length of the map in one broadcast equi-join.
     """
     cmap = charlson_map.select(F.col("prefix"), F.col("condition"))
     lengths = cmap.agg(F.min(F.length("prefix")).alias("lo"), F.max(F.length("prefix")).alias("hi")).first()
     if lengths is None or lengths["lo"] is None:
-        return codes.select("patientuid").distinct().select("patientuid", F.array().cast("array<string>").alias("conditions"))
+        return codes.select("patientuid", F.lit(None).cast("string").alias("condition")).distinct()
     # One plain substring per prefix length keeps the expansion inside generated code.
     prefixes = F.when(
         F.col("code").isNotNull(),
         F.array(*[F.substring(F.col("code"), 1, n) for n in range(int(lengths["lo"]), int(lengths["hi"]) + 1)]),
     )
     cands = codes.select("patientuid", F.explode_outer(prefixes).alias("prefix"))
-    present = cands.join(broadcast_if_small(cmap), "prefix", "left")
-    return present.groupBy("patientuid").agg(F.collect_set("condition").alias("conditions"))
+    return cands.join(broadcast_if_small(cmap), "prefix", "left").select("patientuid", "condition").distinct()
 
 
-def _flag_outranked(sets: DataFrame, charlson_weights: DataFrame) -> DataFrame:
-    """(patientuid, condition, dropped) per condition of each set; a patient with an empty set
-    keeps one row with a null condition.  ``dropped`` marks a condition outranked by one present.
-    """
-    outranking = charlson_weights.where(F.col("outranks").isNotNull()).groupBy(F.col("outranks").alias("mild")).agg(
-        F.collect_set("condition").alias("severe")
+def _without_outranked(present: DataFrame, charlson_weights: DataFrame) -> DataFrame:
+    """Rows of ``present`` whose condition is not outranked by another condition of the patient."""
+    outranks = broadcast_if_small(
+        charlson_weights.where(F.col("outranks").isNotNull()).select(
+            F.col("condition").alias("__severe"), F.col("outranks").alias("__mild")
+        )
     )
-    rows = sets.select("patientuid", "conditions", F.explode_outer("conditions").alias("condition"))
-    j = rows.join(broadcast_if_small(outranking), rows["condition"] == F.col("mild"), "left")
-    dropped = F.coalesce(F.arrays_overlap(F.col("severe"), F.col("conditions")), F.lit(False))
-    return j.select("patientuid", "condition", dropped.alias("dropped"))
-
-
-def _kept_conditions(sets: DataFrame, charlson_weights: DataFrame) -> DataFrame:
-    """(patientuid, condition) of each set after dropping conditions outranked by one present."""
-    flagged = _flag_outranked(sets, charlson_weights)
-    return flagged.where(F.col("condition").isNotNull() & ~F.col("dropped")).select("patientuid", "condition")
+    suppressed = present.join(outranks, present["condition"] == F.col("__severe")).select(
+        "patientuid", F.col("__mild").alias("condition")
+    )
+    return present.join(suppressed, ["patientuid", "condition"], "left_anti")
 
 
 def charlson_conditions(codes: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame) -> DataFrame:
     """Distinct (patientuid, condition) after outranked milder conditions are dropped."""
-    return _kept_conditions(_condition_sets(codes, charlson_map), charlson_weights)
+    kept = _without_outranked(_patient_conditions(codes, charlson_map), charlson_weights)
+    return kept.where(F.col("condition").isNotNull())
 
 
 def charlson_scores(
@@ -77,14 +70,14 @@ def charlson_scores(
 ) -> DataFrame:
     """Charlson score per distinct non-null patient over all their codes; 0 without conditions.
 
-    One scan of the visits and one shuffle by patient: the condition sets carry every patient,
-    and the scoring after them keeps that partitioning.
+    One scan of the visits: distinct (patient, condition) rows carry every patient (a null
+    condition marks a patient row without a match), so no separate patient roster is needed.
     """
     codes = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", clean_code(code_col).alias("code"))
-    flagged = _flag_outranked(_condition_sets(codes, charlson_map), charlson_weights)
+    kept = _without_outranked(_patient_conditions(codes, charlson_map), charlson_weights)
     weights = broadcast_if_small(charlson_weights.select("condition", "weight"))
-    scored = flagged.join(weights, "condition", "left").groupBy("patientuid").agg(
-        F.sum(F.when(~F.col("dropped"), F.coalesce(F.col("weight"), F.lit(0))).otherwise(F.lit(0))).alias("charl")
+    scored = kept.join(weights, "condition", "left").groupBy("patientuid").agg(
+        F.sum(F.coalesce(F.col("weight"), F.lit(0))).alias("charl")
     )
     return scored.select("patientuid", F.col("charl").cast("int").alias("charl"))
 
