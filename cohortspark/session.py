@@ -8,8 +8,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+# The study's wide aggregations compile to generated methods above the JVM's default size limit
+# for just-in-time compilation; without this option they run interpreted, several times slower.
+JIT_OPTIONS = "-XX:-DontCompileHugeMethods"
+
+
 def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: str = "cohortspark") -> SparkSession:
-    """Return a session with adaptive execution, UTC time and no web UI."""
+    """Return a session with adaptive execution, UTC time, no web UI and JIT for large methods."""
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -20,6 +25,8 @@ def build_session(master: str = "local[8]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
+        .config("spark.driver.extraJavaOptions", JIT_OPTIONS)
+        .config("spark.executor.extraJavaOptions", JIT_OPTIONS)
         .getOrCreate()
     )
 
