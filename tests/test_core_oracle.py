@@ -36,3 +36,11 @@ def test_hcc_categories(spark, con, tables_dir):
 
 def test_provider_features_equals_literal_join(spark, con, tables_dir):
     assert_same(jobs.provider_features(spark, tables_dir), con, sql_text("provider_features"), rel_tol=1e-9)
+
+
+def test_practice_size(spark, con, tables_dir):
+    assert_same(jobs.practice_size(spark, tables_dir), con, sql_text("practice_size"))
+
+
+def test_cohort_counts(spark, con, tables_dir):
+    assert_same(jobs.cohort_counts(spark, tables_dir), con, sql_text("cohort_counts"))
