@@ -64,7 +64,8 @@ def provider_features(
     """
     enc = tables.encounters
     priced = price_encounters(enc, tables.fee_schedule)
-    revenue = mean_annual_revenue(annual_provider_revenue(priced, tables.registry), limit).select("npi", "gross_rev")
+    terms = provider_registry_terms(enc, tables.registry)
+    revenue = mean_annual_revenue(annual_provider_revenue(priced, tables.registry, terms), limit).select("npi", "gross_rev")
     charl = charlson_scores(enc, tables.charlson_map, tables.charlson_weights)
     filled = patient_hcc_filled(enc, hcc_categories(enc, tables.hcc_map, tables.hcc_hierarchy))
     per_patient = filled.groupBy("patientuid").agg(
@@ -130,7 +131,6 @@ def provider_features(
         extra_mean("hcc").alias("hcc"),
         extra_mean("size").alias("grp_size"),
     )
-    terms = provider_registry_terms(enc, tables.registry)
     j = join_null_safe(provider, terms, ["npi"], "left")
     j = join_null_safe(j, revenue, ["npi"], "left")
     return j.select(

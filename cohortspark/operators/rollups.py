@@ -121,10 +121,11 @@ def provider_profile(encounters: DataFrame, registry: DataFrame, config: StudyCo
     )
 
 
-def annual_provider_revenue(priced: DataFrame, registry: DataFrame) -> DataFrame:
+def annual_provider_revenue(priced: DataFrame, registry: DataFrame, terms: DataFrame | None = None) -> DataFrame:
     """Per provider and calendar year: visits, distinct patients, gender flag and gross revenue.
 
     Rows of the visit-by-registry join are counted through the provider's registry multiplicity.
+    ``terms`` may pass in the provider registry terms already built from the same visits.
     """
     year = F.year("encounterdate").alias("enc_year")
     per_year = priced.groupBy("npi", year).agg(
@@ -133,7 +134,7 @@ def annual_provider_revenue(priced: DataFrame, registry: DataFrame) -> DataFrame
         strict_max(level_flag("Provider_Gender_Code", "F")).alias("prov_gdr"),
         strict_sum("payment").alias("rev"),
     )
-    k = provider_registry_terms(priced, registry).select("npi", "k")
+    k = (terms if terms is not None else provider_registry_terms(priced, registry)).select("npi", "k")
     j = join_null_safe(per_year, k, ["npi"], "left")
     return j.select(
         "npi",
