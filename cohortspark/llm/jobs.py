@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import fingerprints, line_dedup, packing, quality_rules
+from cohortspark.llm import fingerprints, line_dedup, packing, phrase_dedup, quality_rules, suffix_dedup
 from cohortspark.sources.tables import table_path
 
 
@@ -63,3 +63,15 @@ def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
         failed_base.alias("base_failed"),
         (~failed_base & quality_rules.passes(quality_rules.WEB_TEXT)).alias("kept"),
     )
+
+
+def repeated_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of 13 or more words that an earlier document has."""
+    cut = phrase_dedup.drop_repeated_phrases(documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 50 or more bytes that an earlier document has."""
+    cut = suffix_dedup.drop_repeated_strings(documents(spark, tables_dir).select("doc_id", "text"))
+    return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -54,6 +54,16 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: in
     return mix((sums[ends] - sums[starts]) * _power_table(inverse, n + 1)[starts])
 
 
+def rolling_hashes(codes: np.ndarray, k: int, base: int = _BASE) -> np.ndarray:
+    """Hash of ``codes[i:i + k]`` for every i."""
+    n = len(codes)
+    if n < k:
+        return np.zeros(0, np.uint64)
+    sums = np.zeros(n + 1, np.uint64)
+    np.cumsum(codes * _power_table(base, n + 1)[:n], out=sums[1:])
+    return mix((sums[k:] - sums[:-k]) * _power_table(pow(base, -1, 1 << 64), n + 1)[: n - k + 1])
+
+
 class Texts:
     """A run of texts as one byte array: ``data`` and the ``offsets`` of each text in it."""
 
