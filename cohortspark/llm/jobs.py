@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import fingerprints, line_dedup, packing, phrase_dedup, quality_rules, suffix_dedup
+from cohortspark.llm import fingerprints, jaccard_join, line_dedup, packing, phrase_dedup, quality_rules, suffix_dedup
 from cohortspark.sources.tables import table_path
 
 
@@ -75,3 +75,8 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the strings of 50 or more bytes that an earlier document has."""
     cut = suffix_dedup.drop_repeated_strings(documents(spark, tables_dir).select("doc_id", "text"))
     return cut.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Component of near copies that every document belongs to, by word shingles."""
+    return jaccard_join.similar_documents(documents(spark, tables_dir))
