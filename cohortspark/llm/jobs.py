@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm import fingerprints, jaccard_join, line_dedup, packing, phrase_dedup, quality_rules, suffix_dedup
+from cohortspark.llm import (
+    fingerprints,
+    jaccard_join,
+    line_dedup,
+    masked_lm,
+    ngram_quality,
+    packing,
+    phrase_dedup,
+    piece_lattice,
+    quality_rules,
+    suffix_dedup,
+)
 from cohortspark.sources.tables import table_path
 
 
@@ -80,3 +91,24 @@ def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Component of near copies that every document belongs to, by word shingles."""
     return jaccard_join.similar_documents(documents(spark, tables_dir))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well every document's words fit between their neighbours, by a network trained on the corpus."""
+    return masked_lm.pseudo_likelihood(documents(spark, tables_dir))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Perplexity and verdict of every document, by a character model of documents labelled good and not toxic."""
+    labels = spark.read.parquet(table_path(tables_dir, "labels"))
+    return ngram_quality.classify(documents(spark, tables_dir), labels.filter("quality = 1 and toxic = 0"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its exact text."""
+    docs = documents(spark, tables_dir).select("doc_id", "text")
+    pieces = piece_lattice.piece_table(spark)
+    encoded = piece_lattice.encode(docs, pieces).withColumn("digest", F.xxhash64(piece_lattice.decode(F.col("ids"), pieces)))
+    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_digest"))
+    return encoded.join(texts, "doc_id").select(
+        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), (F.col("digest") == F.col("text_digest")).alias("round_trip"))
