@@ -9,6 +9,8 @@ windows mostly share one.  Three passes use the same dealt documents:
    each distinct text; a caller's function resolves these between parts;
 3. each part cuts out what was found.
 
+Exact copies of whole texts are recognised first, by their digest, and take no part in the search.
+
 A passage copied a million times is so handed on once per part, never once per copy.
 """
 
@@ -30,6 +32,9 @@ from cohortspark.llm.text_arrays import _BYTE_CODES as BYTE_CODES
 #: Stands for a null id, which counts as larger than every other id.
 NO_ID = np.iinfo(np.int64).max
 
+#: Number of windows that stands for all windows of a text.
+ALL = 1 << 40
+
 PIECES = "part int, seat bigint, doc bigint, start bigint, n bigint, key bigint, path bigint"
 
 
@@ -88,9 +93,22 @@ def _slices(table: pa.Table):
             yield a, Texts(table.column("text").slice(a, b - a))
 
 
+def _without_copies(docs: pa.Table, known: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The documents with a null text where a smaller id has the same text, and which ones those are."""
+    known = known.filter(pc.is_valid(known.column("twin")))
+    at = pc.index_in(docs.column("digest"), known.column("twin").combine_chunks())
+    first = pc.fill_null(known.column("first").take(at), NO_ID).to_numpy()
+    copy = first < docs.column("doc").fill_null(NO_ID).to_numpy()
+    text = pc.if_else(pa.array(copy), pa.scalar(None, docs.column("text").type), docs.column("text"))
+    return docs.set_column(docs.schema.get_field_index("text"), "text", text), copy
+
+
 def _keys(windows: Windows):
-    def run(table: pa.Table) -> pa.Table:
+    def run(table: pa.Table, known: pa.Table) -> pa.Table:
         found = []
+        if not table.num_rows:
+            return pa.table({"key": pa.array([], pa.int64()), "part": pa.array([], pa.int32())})
+        table, _ = _without_copies(table, known)
         for _, texts in _slices(table):
             found.append(np.unique(windows.stretches(*windows.units(texts))[2]))
         keys = np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64)
@@ -112,7 +130,8 @@ def _pieces(windows: Windows, body: Callable, body_type: pa.DataType):
         if docs.num_rows:
             part = docs.column("part")[0].as_py()
             docs, ids = _sorted(docs)
-            pool = np.sort(shared.column("key").to_numpy()) if shared.num_rows else np.zeros(0, np.int64)
+            docs, copies = _without_copies(docs, shared)
+            pool = np.sort(shared.column("key").drop_null().to_numpy())
             runs = []
             for seat, texts in _slices(docs):
                 codes, first = windows.units(texts)
@@ -149,9 +168,15 @@ def _pieces(windows: Windows, body: Callable, body_type: pa.DataType):
                 columns["path"].append(np.zeros(len(heads), np.int64))
                 columns["body"].append(pa.nulls(len(heads), body_type))
 
+            s = np.flatnonzero(copies)
+            if len(s):
+                for name, values in (("seat", s), ("doc", ids[s]), ("start", 0 * s), ("n", 0 * s + ALL), ("key", ids[s]), ("path", 0 * s)):
+                    columns[name].append(values)
+                columns["body"].append(pa.nulls(len(s), body_type))
+
             keep = ~copy
             at, n, key, path, seats, doc = (c[keep] for c in (at, n, key, path, seats, doc))
-            for name, values in (("seat", seats), ("doc", doc), ("start", at), ("n", n), ("key", key), ("path", path)):
+            for name, values in (("seat", seats), ("doc", doc), ("start", at), ("n", n), ("key", key), ("path", path if windows.of_words else 0 * path)):
                 columns[name].append(values)
             for seat, texts in _slices(docs):
                 a, b = np.searchsorted(seats, [seat, seat + len(texts)])
@@ -183,9 +208,12 @@ def _cut(windows: Windows):
             total = int(first[-1])
             a, b = np.searchsorted(seats, [seat, seat + len(texts)])
             edges = np.zeros(total + 1, np.int64)
-            at = first[seats[a:b] - seat] + starts[a:b]
-            np.add.at(edges, at, 1)
-            np.subtract.at(edges, at + sizes[a:b] + windows.length - 1, 1)
+            own = seats[a:b] - seat
+            at = first[own] + starts[a:b]
+            stop = np.minimum(at + sizes[a:b] + windows.length - 1, first[own + 1])
+            fits = stop - at >= windows.length
+            np.add.at(edges, at[fits], 1)
+            np.subtract.at(edges, stop[fits], 1)
             gone = np.cumsum(edges)[:total] > 0
             opens = gone.copy()
             opens[1:] &= ~gone[:-1]
@@ -242,14 +270,20 @@ def cut_repeats(
     dealt = docs.select(
         F.pmod(F.xxhash64(F.col(id_col)), F.lit(parts)).cast("int").alias("part"),
         F.col(id_col).cast("bigint").alias("doc"), F.col(text_col).alias("text"), F.struct(*others).alias("rest"),
+        F.unhex(F.md5(F.col(text_col))).alias("digest"),
     )
     result = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("rest", dealt.schema["rest"].dataType),
                            *(T.StructField(c, T.LongType()) for c in ("n_units", "n_removed", "n_spans")),
                            T.StructField("kept", T.BinaryType())])
-    keys = dealt.groupBy("part").applyInArrow(_keys(windows), "key bigint, part int")
+    texts = dealt.groupBy("digest", "part").agg(F.min(F.coalesce("doc", F.lit(NO_ID))).alias("first"), F.count(F.lit(1)).alias("n"))
+    firsts = texts.filter("digest is not null").groupBy("digest").agg(F.min("first").alias("first"), F.sum("n").alias("n")).filter("n > 1")
+    known = texts.select("digest", F.col("part").alias("user")).join(firsts.drop("n"), "digest")
+    known = known.select("user", F.lit(None).cast("bigint").alias("key"), F.col("digest").alias("twin"), "first")
+
+    keys = dealt.groupBy("part").cogroup(known.groupBy("user")).applyInArrow(_keys(windows), "key bigint, part int")
     shared = keys.groupBy("key").agg(F.collect_list("part").alias("parts")).filter(F.size("parts") > 1)
-    shared = shared.select("key", F.explode("parts").alias("part"))
-    pieces = dealt.groupBy("part").cogroup(shared.groupBy("part")).applyInArrow(
+    shared = shared.select(F.explode("parts").alias("user"), "key", F.lit(None).cast("binary").alias("twin"), F.lit(None).cast("bigint").alias("first"))
+    pieces = dealt.groupBy("part").cogroup(shared.union(known).groupBy("user")).applyInArrow(
         _pieces(windows, body, body_type[1]), f"{PIECES}, body {body_type[0]}")
     spans = resolve(pieces)
     return dealt.groupBy("part").cogroup(spans.groupBy("part")).applyInArrow(
