@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.repeated_spans import Windows, cut_repeats
@@ -31,18 +31,18 @@ def _edges(length: int):
 
 
 def repeated_edges(pieces: DataFrame) -> DataFrame:
-    """Windows of each path that an earlier document has, as ``part, seat, start, n``."""
-    pieces = pieces.repartition("key")
-    paths = pieces.filter("body is not null").groupBy("key", "path").agg(F.min("doc").alias("source"))
-    placed = pieces.join(paths, ["key", "path"], "left")
-    edges = placed.select(
-        "part", "seat", "doc", "start", "n", "key",
-        (F.col("body").isNull() | (F.col("source") < F.col("doc"))).alias("whole"),
-        F.posexplode_outer(F.when(F.col("source") == F.col("doc"), F.col("body"))).alias("at", "edge"),
-    )
-    first = edges.filter("edge is not null").groupBy("key", "edge").agg(F.min("doc").alias("first"))
+    """Windows of each path that an earlier document has, as ``part, seat, start, n``.
+
+    Paths and edges meet on one shuffle by key.  Settled stretches have no body and pass through, each
+    under a key of its own.
+    """
+    by_path, by_edge = Window.partitionBy("key", "path"), Window.partitionBy("key", "edge")
+    placed = pieces.repartition("key").withColumn("source", F.min("doc").over(by_path))
+    whole = F.col("body").isNull() | (F.col("source") < F.col("doc"))
+    edges = placed.select("part", "seat", "doc", "start", "n", "key", whole.alias("whole"),
+                          F.posexplode_outer(F.when(~whole, F.col("body"))).alias("at", "edge"))
     return (
-        edges.join(first, ["key", "edge"], "left")
+        edges.withColumn("first", F.min("doc").over(by_edge))
         .filter("whole or first < doc")
         .select("part", "seat", (F.col("start") + F.coalesce("at", F.lit(0))).alias("start"),
                 F.when(F.col("whole"), F.col("n")).otherwise(F.lit(1)).cast("bigint").alias("n"))
