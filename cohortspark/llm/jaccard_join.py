@@ -183,7 +183,7 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     firsts = members.groupBy("grp").agg(F.min("rep").alias("rep"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets"))
     several = members.join(firsts.filter("sets > 1").select("grp", F.col("rep").alias("first")), "grp")
     candidates = index.select("grp").distinct().join(members, "grp").select("rep").union(several.select("rep")).distinct()
-    texts = materialize(docs.join(candidates, docs["doc_id"] == candidates["rep"], "left_semi"), "candidate_texts")
+    texts = materialize(docs.join(candidates.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "candidate_texts")
 
     leaders = (index.filter("grp <> leader").select("leader", "grp", "n").distinct()
                .join(firsts.select(F.col("grp").alias("leader"), F.col("rep").alias("a"), F.col("n").alias("n_a")), "leader")
