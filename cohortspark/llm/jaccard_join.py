@@ -30,6 +30,9 @@ SIMILARITY = 75
 #: common (at most this number times the mean set size) that the list of them has a bounded size.
 COMMON = 1000
 
+#: A shingle in the prefix of more groups than this names a pair only once; this changes no result.
+LARGE_BUCKET = 64
+
 #: Comparisons that share one copy of a leader's text.
 FAN = 500
 
@@ -145,16 +148,26 @@ def _similar_size(x: str, y: str, similarity: int) -> str:
 
 
 def _across(rows: DataFrame, condition: str) -> DataFrame:
-    """Pairs of rows under one ``token`` but in different components.
+    """Pairs ``one, two`` of rows in different components, and the number of tokens they share.
 
-    Rows of a token's most frequent component are never paired with each other.
+    Rows of a token's most frequent component are never paired with each other.  Under tokens of many
+    rows, a pair appears only once: at the smallest such token that both have.
     """
-    main = rows.groupBy("token").agg(F.mode("component").alias("main"), F.min("component").alias("lo"), F.max("component").alias("hi"))
+    main = rows.groupBy("token").agg(F.mode("component").alias("main"), F.min("component").alias("lo"),
+                                     F.max("component").alias("hi"), (F.count(F.lit(1)) > LARGE_BUCKET).alias("large"))
     rows = rows.join(main.filter("lo < hi").drop("lo", "hi"), "token")
-    x = rows.filter("component <> main").select("token", *(F.col(c).alias(f"x_{c}") for c in ("grp", "n", "component")))
-    y = rows.select("token", "main", *(F.col(c).alias(f"y_{c}") for c in ("grp", "n", "component")))
-    return x.join(y, "token").filter(
-        f"x_component <> y_component and (y_component = main or x_component < y_component) and {condition}")
+    lists = rows.filter("large").groupBy("grp", "component").agg(F.collect_set("token").alias("tokens"))
+    rows = rows.join(lists, ["grp", "component"], "left").withColumn("tokens", F.when(F.col("large"), F.col("tokens")))
+    columns = ("grp", "n", "component", "tokens")
+    x = rows.filter("component <> main").select("token", "large", *(F.col(c).alias(f"x_{c}") for c in columns))
+    y = rows.select("token", "main", *(F.col(c).alias(f"y_{c}") for c in columns))
+    pairs = x.join(y, "token").filter(
+        f"x_component <> y_component and (y_component = main or x_component < y_component) and {condition} "
+        "and (not large or array_min(array_intersect(x_tokens, y_tokens)) = token)")
+    side = lambda s: F.struct(*(F.col(f"{s}_{c}").alias(c) for c in ("component", "grp", "n")))
+    shared = F.when(F.col("large"), F.size(F.array_intersect("x_tokens", "y_tokens"))).otherwise(1)
+    return (pairs.select(F.least(side("x"), side("y")).alias("one"), F.greatest(side("x"), side("y")).alias("two"), shared.alias("shared"))
+            .groupBy("one", "two").agg(F.sum("shared").alias("shared")))
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -200,15 +213,13 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     groups = units.select("grp", "component").distinct()
     # Shingles shared by the prefixes, plus all that lie behind one of them, bound the overlap.
     behind = lambda n: f"(({similarity} * {n} + 99) div 100 - 1)"
-    pairs = (
-        _across(index.select("token", "grp", "n").join(groups, "grp"), _similar_size("x_n", "y_n", similarity))
-        .groupBy("x_grp", "x_n", "x_component", "y_grp", "y_n", "y_component").agg(F.count(F.lit(1)).alias("shared"))
-        .filter(f"({100 + similarity}) * (shared + greatest({behind('x_n')}, {behind('y_n')})) >= {similarity} * (x_n + y_n)")
-    )
-    side = lambda s: units.select(F.col("grp").alias(f"{s}_grp"), F.col("component").alias(f"{s}_component"), F.col("rep").alias("a" if s == "x" else "b"))
-    pairs = pairs.join(side("x"), ["x_grp", "x_component"]).join(side("y"), ["y_grp", "y_component"]).select("a", "b")
+    pairs = _across(index.select("token", "grp", "n").join(groups, "grp"), _similar_size("x_n", "y_n", similarity)).filter(
+        f"({100 + similarity}) * (shared + greatest({behind('one.n')}, {behind('two.n')})) >= {similarity} * (one.n + two.n)")
+    side = lambda s, name: units.select(F.col("grp").alias(f"{s}_grp"), F.col("component").alias(f"{s}_component"), F.col("rep").alias(name))
+    pairs = pairs.select(*(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("one", "two") for c in ("grp", "component")))
+    pairs = pairs.join(side("one", "a"), ["one_grp", "one_component"]).join(side("two", "b"), ["two_grp", "two_component"]).select("a", "b")
     inner = units.join(several.select("grp").distinct(), "grp").select(F.col("grp").alias("token"), F.col("rep").alias("grp"), "n", "component")
-    pairs = pairs.union(_across(inner, "true").select(F.col("x_grp").alias("a"), F.col("y_grp").alias("b")))
+    pairs = pairs.union(_across(inner, "true").select(F.col("one.grp").alias("a"), F.col("two.grp").alias("b")))
     links = links.union(_verify(pairs.distinct(), texts, similarity))
 
     found = placed(members, "rep").select(*same, "component")
