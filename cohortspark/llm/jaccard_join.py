@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortspark.llm.components import components
@@ -190,8 +190,9 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     members = materialize(sets.filter("n > 0").groupBy(*same).agg(F.min("doc_id").alias("rep")), "distinct_sets")
 
     index = docs.select("text").mapInArrow(_prefixes(common, similarity, True), "token bigint, grp bigint, n int").repartition("token")
-    ranges = index.groupBy("token").agg(F.min("grp").alias("leader"), F.max("grp").alias("last")).filter("leader < last")
-    index = materialize(index.join(ranges.drop("last"), "token"), "prefix_index")
+    by_token = Window.partitionBy("token")
+    index = index.withColumn("leader", F.min("grp").over(by_token)).withColumn("last", F.max("grp").over(by_token))
+    index = materialize(index.filter("leader < last").drop("last"), "prefix_index")
 
     firsts = members.groupBy("grp").agg(F.min("rep").alias("rep"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets"))
     several = members.join(firsts.filter("sets > 1").select("grp", F.col("rep").alias("first")), "grp")
