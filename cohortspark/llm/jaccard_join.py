@@ -5,9 +5,10 @@ similarity if they share a shingle among the first few of each, the prefix.  Doc
 and set size are identical form a group; only groups are indexed and paired, and only the members of
 pairs that pass the bound on their overlap are compared in full.
 
-Large clusters of near copies are joined in two rounds.  First every group is compared with one leader
-per shared shingle.  Then only pairs still in different components are looked at, so a cluster that
-the leaders have joined never produces its own pairs.
+Large clusters of near copies are joined in three rounds.  First every group is compared with one leader
+per shared shingle.  Under shingles of many groups, those left outside the most frequent component are
+then compared with one of its groups per shingle.  Last, all pairs still in different components are
+looked at, so a cluster that the first rounds have joined never produces its own pairs.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ SIMILARITY = 75
 #: common (at most this number times the mean set size) that the list of them has a bounded size.
 COMMON = 1000
 
-#: A shingle in the prefix of more groups than this names a pair only once; this changes no result.
+#: A shingle in the prefix of more groups than this names a pair only once, and has a round of its own
+#: before all pairs are looked at; this changes no result.
 LARGE_BUCKET = 64
 
 #: Comparisons that share one copy of a leader's text.
@@ -147,15 +149,31 @@ def _similar_size(x: str, y: str, similarity: int) -> str:
     return f"100 * least({x}, {y}) >= {similarity} * greatest({x}, {y})"
 
 
+def _divided(rows: DataFrame) -> DataFrame:
+    """``rows`` under tokens of several components, with the token's most frequent one, ``main``, and whether it is large."""
+    main = rows.groupBy("token").agg(F.mode("component").alias("main"), F.min("component").alias("lo"),
+                                     F.max("component").alias("hi"), (F.count(F.lit(1)) > LARGE_BUCKET).alias("large"))
+    return rows.join(main.filter("lo < hi").drop("lo", "hi"), "token")
+
+
+def _neighbours(rows: DataFrame, similarity: int) -> DataFrame:
+    """``grp, near``: one group of a large token's main component for every row outside that component.
+
+    Groups are ordered anew under each token, so a row meets other members of the component each time.
+    """
+    order = Window.partitionBy("token").orderBy(F.xxhash64("grp", "token"))
+    inside = F.when(F.col("component") == F.col("main"), F.struct("grp", "n"))
+    rows = _divided(rows).filter("large").withColumn("near", F.last(inside, True).over(order))
+    return rows.filter(f"component <> main and {_similar_size('n', 'near.n', similarity)}").select("grp", F.col("near.grp").alias("near")).distinct()
+
+
 def _across(rows: DataFrame, condition: str) -> DataFrame:
     """Pairs ``one, two`` of rows in different components, and the number of tokens they share.
 
     Rows of a token's most frequent component are never paired with each other.  Under tokens of many
     rows, a pair appears only once: at the smallest such token that both have.
     """
-    main = rows.groupBy("token").agg(F.mode("component").alias("main"), F.min("component").alias("lo"),
-                                     F.max("component").alias("hi"), (F.count(F.lit(1)) > LARGE_BUCKET).alias("large"))
-    rows = rows.join(main.filter("lo < hi").drop("lo", "hi"), "token")
+    rows = _divided(rows)
     lists = rows.filter("large").groupBy("grp", "component").agg(F.collect_set("token").alias("tokens"))
     rows = rows.join(lists, ["grp", "component"], "left").withColumn("tokens", F.when(F.col("large"), F.col("tokens")))
     columns = ("grp", "n", "component", "tokens")
@@ -210,11 +228,17 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
         joined = components(links).withColumnRenamed("node", key)
         return nodes.join(joined, key, "left").withColumn("component", F.coalesce("component", key))
 
+    def under_tokens(units: DataFrame) -> DataFrame:
+        return index.select("token", "grp", "n").join(units.select("grp", "component").distinct(), "grp")
+
+    near = (_neighbours(under_tokens(placed(members, "rep")), similarity)
+            .join(firsts.select("grp", F.col("rep").alias("a")), "grp")
+            .join(firsts.select(F.col("grp").alias("near"), F.col("rep").alias("b")), "near").select("a", "b"))
+    links = links.union(_verify(near, texts, similarity))
     units = materialize(placed(members, "rep"), "placed_sets")
-    groups = units.select("grp", "component").distinct()
     # Shingles shared by the prefixes, plus all that lie behind one of them, bound the overlap.
     behind = lambda n: f"(({similarity} * {n} + 99) div 100 - 1)"
-    pairs = _across(index.select("token", "grp", "n").join(groups, "grp"), _similar_size("x_n", "y_n", similarity)).filter(
+    pairs = _across(under_tokens(units), _similar_size("x_n", "y_n", similarity)).filter(
         f"({100 + similarity}) * (shared + greatest({behind('one.n')}, {behind('two.n')})) >= {similarity} * (one.n + two.n)")
     side = lambda s, name: units.select(F.col("grp").alias(f"{s}_grp"), F.col("component").alias(f"{s}_component"), F.col("rep").alias(name))
     pairs = pairs.select(*(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("one", "two") for c in ("grp", "component")))
