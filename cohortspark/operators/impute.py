@@ -2,27 +2,25 @@
 
 Every numeric feature with a missing value is imputed in turn, sweep after sweep.  Each missing
 cell starts from a random observed value of its column.  In each sweep, for each imputed column,
-a regression tree (at least ``min_leaf`` rows per leaf) is fitted on the rows where the column is
-observed, using the current values of the predictors; every missing cell then takes the observed
-value of a random donor from the leaf its row falls in.  Observed cells never change, and each
-imputed value is an observed value of its column.
-
-Trees are fitted with Spark ML, so the fit is distributed; donors are drawn with Spark joins.
-The draw is exact and uniform within a leaf yet never sends a whole leaf to one task: donors are
-spread over ``donor_buckets`` hash buckets per leaf, ranked inside their bucket, and a recipient's
-random rank in the leaf is mapped to a bucket and a rank inside it through the small table of
-bucket counts.  Random numbers are hashes of the row id, column, sweep and seed, so a run is
-reproducible.  The state after each step (one column of one sweep) is written to ``work_dir``;
-a stopped run restarts after the last complete step.
+a regression tree (at least ``min_leaf`` rows per leaf, no other limit) is grown on the rows where
+the column is observed, using the current values of the predictors; every missing cell then takes
+the observed value of a random donor from the leaf its row falls in.  Observed cells never change,
+and each imputed value is an observed value of its column.
+
+Rows are dealt at random into parts of about ``rows_per_part``, and each part runs its own chain, so
+that the work spreads over the cluster and a tree never needs more than one part.  A table of up to
+that many rows is one part.  Random numbers depend on the seed, part, sweep and column only, so a run
+is reproducible.  The state after every sweep is written to ``work_dir``, some sweeps at a time; a
+stopped run goes on from the last ones written.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,16 +29,7 @@ from cohortspark.sources import fs
 
 # Predictors beside the numeric features: the group flag and the specialty, as a category.
 EXTRA_PREDICTORS = ["prov_gdr", "spec"]
-ROW_ID = "__rid"
-
-
-def _missing_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[int, int]]:
-    """(missing, observed) counts per column, in one aggregation."""
-    row = df.agg(
-        *[F.count_if(F.col(c).isNull()).alias(f"m_{i}") for i, c in enumerate(columns)],
-        *[F.count(F.col(c)).alias(f"o_{i}") for i, c in enumerate(columns)],
-    ).first()
-    return {c: (int(row[f"m_{i}"]), int(row[f"o_{i}"])) for i, c in enumerate(columns)}
+MISSING = "__miss_"
 
 
 def predictors_for(column: str, columns: Sequence[str] = DOUBLE_FEATURES) -> list[str]:
@@ -66,157 +55,172 @@ def imputation_summary(features: DataFrame, columns: Sequence[str] = DOUBLE_FEAT
     return long.orderBy("pos").drop("pos")
 
 
-def _uniform_hash(*parts: Column) -> Column:
-    """A non-negative 63-bit hash of the parts."""
-    return F.xxhash64(*parts).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+def best_split(x: np.ndarray, y: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
+    """The column and value of ``x`` that split ``y`` with the least squared error; None if nothing does."""
+    n = len(y)
+    if n < 2 * min_leaf:
+        return None
+    order = np.argsort(x, axis=0, kind="stable")
+    ranked = np.take_along_axis(x, order, axis=0)[min_leaf - 1 : n - min_leaf + 1]
+    centred = y - y.mean()
+    sums = np.cumsum(centred[order], axis=0)[min_leaf - 1 : n - min_leaf]
+    left = np.arange(min_leaf, n - min_leaf + 1)[:, None]
+    gain = np.where(ranked[:-1] < ranked[1:], sums**2 * (1 / left + 1 / (n - left)), 0.0)
+    row, column = np.unravel_index(np.argmax(gain), gain.shape)
+    if gain[row, column] <= 1e-12 * (centred @ centred):
+        return None
+    return int(column), ranked[row, column]
 
 
-def draw_donors(
-    donors: DataFrame,
-    recipients: DataFrame,
-    salt: Column,
-    donor_buckets: int = 64,
-) -> DataFrame:
-    """Give each recipient the value of one uniformly drawn donor of its leaf.
+def draw_from_leaves(x: np.ndarray, y: np.ndarray, to: np.ndarray, min_leaf: int, rng: np.random.Generator) -> np.ndarray:
+    """For each row of ``to``, the ``y`` of a random row of its leaf in a tree grown on ``x`` and ``y``.
 
-    ``donors`` has (leaf, __rid, value) and ``recipients`` (leaf, __rid); the result is
-    (__rid, value) for every recipient whose leaf has a donor.  ``salt`` makes the draw depend
-    on the column, sweep and seed.
+    Branches that no row of ``to`` falls into are not grown.
     """
-    d = donors.withColumn("b", F.pmod(_uniform_hash(F.col(ROW_ID), salt), F.lit(donor_buckets)))
-    d = d.withColumn("r", F.row_number().over(Window.partitionBy("leaf", "b").orderBy(ROW_ID)) - 1)
-    buckets = d.groupBy("leaf", "b").agg(F.count(F.lit(1)).alias("cnt"))
-    in_leaf = Window.partitionBy("leaf")
-    buckets = buckets.select(
-        "leaf", "b", "cnt",
-        (F.sum("cnt").over(in_leaf.orderBy("b").rowsBetween(Window.unboundedPreceding, -1))).alias("start"),
-        F.sum("cnt").over(in_leaf).alias("n_leaf"),
-    ).fillna(0, ["start"])
-    sizes = buckets.select("leaf", "n_leaf").distinct()
-    rec = recipients.join(sizes, "leaf").withColumn(
-        "k", F.pmod(_uniform_hash(F.col(ROW_ID), salt, F.lit("draw")), F.col("n_leaf"))
-    )
-    # Each leaf has at most ``donor_buckets`` bucket rows, so the range match stays small.
-    placed = rec.join(
-        buckets.select("leaf", "b", "start", "cnt"),
-        (rec["leaf"] == buckets["leaf"]) & (rec["k"] >= buckets["start"]) & (rec["k"] < buckets["start"] + buckets["cnt"]),
-    ).select(rec[ROW_ID].alias("rid_r"), rec["leaf"].alias("leaf"), "b", (F.col("k") - F.col("start")).alias("r"))
-    picked = placed.join(d.select("leaf", "b", "r", F.col("value")), ["leaf", "b", "r"])
-    return picked.select(F.col("rid_r").alias(ROW_ID), "value")
-
-
-def _apply(state: DataFrame, column: str, drawn: DataFrame) -> DataFrame:
-    """Replace the missing cells of ``column`` by the drawn values."""
-    miss = f"__miss_{column}"
-    j = state.join(drawn.withColumnRenamed("value", "__new"), ROW_ID, "left")
-    return j.withColumn(column, F.when(F.col(miss), F.col("__new")).otherwise(F.col(column))).drop("__new")
-
-
-def _step_name(sweep: int, j: int) -> str:
-    return f"sweep-{sweep:03d}-{j:03d}"
-
-
-def _write(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    drawn = np.empty(len(to))
+    branches = [(np.arange(len(y)), np.arange(len(to)))]
+    while branches:
+        rows, asking = branches.pop()
+        if not len(asking):
+            continue
+        split = best_split(x[rows], y[rows], min_leaf)
+        if split is None:
+            drawn[asking] = rng.choice(y[rows], len(asking))
+            continue
+        column, value = split
+        low, low_asking = x[rows, column] <= value, to[asking, column] <= value
+        branches += [(rows[low], asking[low_asking]), (rows[~low], asking[~low_asking])]
+    return drawn
+
+
+def _chain(
+    columns: Sequence[str], imputed: Sequence[str], spare: dict[str, float], done: int, last: int, seed: int, min_leaf: int
+) -> Callable[[pa.Table], pa.Table]:
+    """Run sweeps ``done + 1`` to ``last`` on one part and return its state after each."""
+
+    def run(part: pa.Table) -> pa.Table:
+        part = part.sort_by("__row")
+        number = part["__part"][0].as_py()
+        x = np.column_stack([*(part[c].to_numpy().astype(float) for c in columns), part["prov_gdr"].fill_null(-1).to_numpy(), np.zeros(len(part))])
+        missing = {c: part[MISSING + c].to_numpy() for c in imputed}
+        spec = part["spec"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+        place = {c: list(columns).index(c) for c in imputed}
+        if done == 0:
+            for j, c in enumerate(imputed):
+                observed = x[~missing[c], place[c]]
+                rng = np.random.default_rng([seed, number, 0, j])
+                x[missing[c], place[c]] = rng.choice(observed, missing[c].sum()) if len(observed) else spare[c]
+        x = np.nan_to_num(x)
+        states = []
+        for sweep in range(done + 1, last + 1):
+            for j, c in enumerate(imputed):
+                to, at = missing[c], place[c]
+                if to.any() and not to.all():
+                    y = x[~to, at]
+                    # A specialty counts as the mean of the column among its rows, which orders the categories.
+                    n = np.bincount(spec[~to], minlength=spec.max() + 1)
+                    sums = np.bincount(spec[~to], y, minlength=spec.max() + 1)
+                    x[:, -1] = np.where(n > 0, sums / np.maximum(n, 1), y.mean())[spec]
+                    others = np.delete(x, at, axis=1)
+                    x[to, at] = draw_from_leaves(others[~to], y, others[to], min_leaf, np.random.default_rng([seed, number, sweep, j]))
+            state = part.set_column(part.schema.get_field_index("sweep"), "sweep", pa.array(np.full(len(part), sweep, np.int32)))
+            for c in imputed:
+                state = state.set_column(state.schema.get_field_index(c), c, pa.array(x[:, place[c]]))
+            states.append(state)
+        return pa.concat_tables(states)
+
+    return run
+
+
+def _row_hash(df: DataFrame) -> Column:
+    """Hash of a row with its nulls; doubles count to seven digits, so the order of summing does not matter."""
+    values = [F.col(c).cast("float") if kind == "double" else F.col(c) for c, kind in df.dtypes]
+    return F.xxhash64(*values, *(F.col(c).isNull() for c in df.columns))
 
 
 def content_fingerprint(df: DataFrame) -> str:
     """A short digest of a table's rows, independent of row order, to name resumable work."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*[F.col(c) for c in df.columns]) % F.lit(1 << 40)).alias("h")).first()
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(_row_hash(df) % F.lit(1 << 40)).alias("h")).first()
     return f"{row['n']}-{row['h'] or 0}"
 
 
-def impute_chained(
+def _start(features: DataFrame, columns: Sequence[str], rows_per_part: int) -> DataFrame:
+    """The table with each row's part and place in it, and a flag for each cell to impute."""
+    counts = features.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(c) for c in columns)).first()
+    parts = -(-counts["rows"] // rows_per_part) or 1
+    flags = [F.col(c).isNull().alias(MISSING + c) for c in columns if 0 < counts[c] < counts["rows"]]
+    rows = features.select("*", *flags, F.lit(0).alias("sweep"), _row_hash(features).alias("__hash"))
+    rows = rows.withColumn("__part", F.pmod("__hash", F.lit(parts)).cast("int"))
+    return rows.withColumn("__row", F.row_number().over(Window.partitionBy("__part").orderBy("__hash"))).drop("__hash")
+
+
+def imputation_states(
     features: DataFrame,
     work_dir: str,
     columns: Sequence[str] = DOUBLE_FEATURES,
     sweeps: int = 50,
     seed: int = 123,
     min_leaf: int = 5,
-    max_depth: int = 10,
-    donor_buckets: int = 64,
-    key: Sequence[str] = ("npi", "spec", "practiceid"),
+    rows_per_part: int = 2000,
+    sweeps_per_write: int = 10,
 ) -> DataFrame:
-    """Complete ``features`` by chained trees; returns the completed table in input columns.
+    """The table as it stands after every sweep, with ``sweep`` and a flag ``__miss_<column>`` per imputed column.
 
-    Columns with a missing value and at least one observed value are imputed; a column with no
-    observed value stays as it is.  ``work_dir`` must be a fresh or previously used folder of
-    this same input: complete sweeps found there are reused.
+    Columns with a missing value and at least one observed value are imputed.  Without any, the table
+    stands as it is in sweep 0.  ``work_dir`` must be a fresh or previously used folder of this same
+    input and seed: complete sweeps found there are reused.
     """
     spark = features.sparkSession
-    out_columns = features.columns
-    counts = _missing_counts(features, columns)
-    imputed = [c for c in columns if counts[c][0] > 0 and counts[c][1] > 0]
+
+    def complete(prefix: str) -> str | None:
+        names = sorted(n for n in fs.list_names(spark, work_dir) if n.startswith(prefix) and fs.exists(spark, f"{work_dir}/{n}/_SUCCESS"))
+        return f"{work_dir}/{names[0]}" if names else None
+
+    def written(df: DataFrame, prefix: str) -> str:
+        path = f"{work_dir}/{prefix}{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return path
+
+    state = spark.read.parquet(complete("start-") or written(_start(features, columns, rows_per_part), "start-"))
+    imputed = [c for c in columns if MISSING + c in state.columns]
     if not imputed:
-        return features
-
-    start_path = f"{work_dir}/start"
-    if not fs.exists(spark, f"{start_path}/_SUCCESS"):
-        rid = F.xxhash64(*[F.col(k) for k in key])
-        ids = features.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(rid).alias("d")).first()
-        if ids["n"] != ids["d"]:
-            rid = F.monotonically_increasing_id()
-        base = features.select(
-            *out_columns,
-            rid.alias(ROW_ID),
-            *[F.col(c).isNull().alias(f"__miss_{c}") for c in imputed],
-        )
-        indexer = StringIndexer(inputCol="spec", outputCol="__spec_ix", handleInvalid="keep")
-        base = indexer.fit(base).transform(base)
-        base.write.mode("overwrite").parquet(start_path)
-    state = spark.read.parquet(start_path)
-
-    def salt(column: str, sweep: int) -> Column:
-        return F.concat_ws("|", F.lit(column), F.lit(sweep), F.lit(seed))
-
-    steps = [(sweep, j) for sweep in range(1, sweeps + 1) for j in range(len(imputed))]
-    done = {n for n in fs.list_names(spark, work_dir) if fs.exists(spark, f"{work_dir}/{n}/_SUCCESS")}
-    resume = [i for i, (sweep, j) in enumerate(steps) if _step_name(sweep, j) in done]
-    if resume:
-        first = resume[-1] + 1
-        state = spark.read.parquet(f"{work_dir}/{_step_name(*steps[resume[-1]])}")
-    else:
-        first = 0
-        if "fill" in done:
-            state = spark.read.parquet(f"{work_dir}/fill")
-        else:
-            # The start: each missing cell takes a random observed value of its column.
-            start = state
-            for c in imputed:
-                whole = start.select(F.lit(0.0).alias("leaf"), ROW_ID, F.col(c).alias("value"), f"__miss_{c}")
-                drawn = draw_donors(
-                    whole.where(~F.col(f"__miss_{c}")).drop(f"__miss_{c}"),
-                    whole.where(F.col(f"__miss_{c}")).select("leaf", ROW_ID),
-                    salt(c, 0), donor_buckets,
-                )
-                state = _apply(state, c, drawn)
-            state = _write(state, f"{work_dir}/fill")
-
-    n_spec = state.select("spec").distinct().count()
-    for sweep, j in steps[first:]:
-        c = imputed[j]
-        preds = [p for p in predictors_for(c, columns) if p != "spec"]
-        frame = state.select(
-            ROW_ID, "__spec_ix", F.col(c).alias("__label"), F.col(f"__miss_{c}").alias("__miss"),
-            *[F.coalesce(F.col(p).cast("double"), F.lit(-1.0 if p == "prov_gdr" else 0.0)).alias(f"__x_{p}") for p in preds],
-        )
-        assembler = VectorAssembler(inputCols=[*[f"__x_{p}" for p in preds], "__spec_ix"], outputCol="__features")
-        tree = DecisionTreeRegressor(
-            featuresCol="__features", labelCol="__label", leafCol="leaf", minInstancesPerNode=min_leaf,
-            maxDepth=max_depth, maxBins=max(32, n_spec + 2), seed=seed,
-        )
-        if counts[c][1] < max(2 * min_leaf, n_spec + 2):
-            # Too few observed rows for any split (or for the tree's category bins): one leaf.
-            scored = frame.select(ROW_ID, F.lit(0.0).alias("leaf"), "__label", "__miss")
-        else:
-            model = Pipeline(stages=[assembler, tree]).fit(frame.where(~F.col("__miss")))
-            scored = model.transform(frame).select(ROW_ID, "leaf", "__label", "__miss")
-        drawn = draw_donors(
-            scored.where(~F.col("__miss")).select("leaf", ROW_ID, F.col("__label").alias("value")),
-            scored.where(F.col("__miss")).select("leaf", ROW_ID),
-            salt(c, sweep), donor_buckets,
-        )
-        # Each step is written, so lineage stays one step long and a stopped run resumes here.
-        state = _write(_apply(state, c, drawn), f"{work_dir}/{_step_name(sweep, j)}")
-    return state.select(*out_columns)
+        return state
+    # For a part in which a column has no value at all.
+    spare = state.agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("__row", "__part", c))).alias(c) for c in imputed)).first().asDict()
+    parts = state.agg(F.max("__part")).first()[0] + 1
+    done, paths = 0, []
+    while done < sweeps:
+        path = complete(f"after-{done:04d}-")
+        if path is None:
+            chain = _chain(columns, imputed, spare, done, min(done + sweeps_per_write, sweeps), seed, min_leaf)
+            # A given number of partitions keeps small parts from being merged into few tasks.
+            dealt = state.filter(F.col("sweep") == done).repartition(parts, "__part")
+            path = written(dealt.groupBy("__part").applyInArrow(chain, state.schema), f"after-{done:04d}-")
+        paths.append(path)
+        state = spark.read.parquet(path)
+        done = state.agg(F.max("sweep")).first()[0]
+    return spark.read.parquet(*paths).filter(F.col("sweep") <= sweeps)
+
+
+def completed(states: DataFrame, features: DataFrame, sweeps: int = 50) -> DataFrame:
+    """The table after the last sweep, in the columns of ``features``."""
+    untouched = not any(c.startswith(MISSING) for c in states.columns)
+    return states.filter(F.col("sweep") == (0 if untouched else sweeps)).select(*features.columns)
+
+
+def impute_chained(features: DataFrame, work_dir: str, columns: Sequence[str] = DOUBLE_FEATURES, sweeps: int = 50, **options) -> DataFrame:
+    """Complete ``features`` by chained trees; ``options`` are those of ``imputation_states``.
+
+    A column with no observed value stays as it is.
+    """
+    return completed(imputation_states(features, work_dir, columns, sweeps, **options), features, sweeps)
+
+
+def imputation_diagnostics(states: DataFrame) -> DataFrame:
+    """Per imputed column and sweep, number, mean and sample SD of the imputed cells."""
+    columns = [c.removeprefix(MISSING) for c in states.columns if c.startswith(MISSING)]
+    cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(MISSING + c).alias("missing"), F.col(c).alias("value")) for c in columns))
+    if not columns:
+        cells = F.array().cast("array<struct<column_name:string,missing:boolean,value:double>>")
+    return states.select("sweep", F.explode(cells).alias("cell")).filter("cell.missing").groupBy("cell.column_name", "sweep").agg(
+        F.count(F.lit(1)).alias("n_imputed"), F.avg("cell.value").alias("mean"), F.stddev_samp("cell.value").alias("sd"))

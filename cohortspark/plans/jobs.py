@@ -129,6 +129,11 @@ def impute_provider_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Study.from_dir(spark, tables_dir, imputation="cart").filled
 
 
+def imputation_diagnostics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per imputed feature and sweep, mean and SD of the imputed cells, to judge whether the trees have converged."""
+    return impute.imputation_diagnostics(Study.from_dir(spark, tables_dir, imputation="cart").imputation_states)
+
+
 def imputation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per numeric feature: missing count, imputation method and predictors."""
     return impute.imputation_summary(provider_features(spark, tables_dir))

@@ -53,11 +53,16 @@ class Study:
     def filled(self) -> DataFrame:
         """The completed feature table: column means, or chained trees as in the study."""
         if self.imputation == "cart":
-            return impute.impute_chained(
-                self.features, self.imputation_dir, sweeps=self.config.imputation_sweeps, seed=self.config.seed
-            )
+            return impute.completed(self.imputation_states, self.features, self.config.imputation_sweeps)
         return materialize(features.fill_feature_means(self.features))
 
+    @cached_property
+    def imputation_states(self) -> DataFrame:
+        """The feature table after every sweep of the tree imputation."""
+        return impute.imputation_states(
+            self.features, self.imputation_dir, sweeps=self.config.imputation_sweeps, seed=self.config.seed
+        )
+
     @property
     def imputation_dir(self) -> str:
         """A folder named by the feature table's content, so a rerun resumes the same imputation."""

@@ -3,10 +3,12 @@
 import random
 import tempfile
 
+import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from cohortspark.operators.impute import draw_donors, imputation_summary, impute_chained
+from cohortspark.operators.impute import (
+    best_split, completed, draw_from_leaves, imputation_diagnostics, imputation_states, imputation_summary, impute_chained,
+)
 
 COLUMNS = ["a", "b", "c"]
 
@@ -72,29 +74,46 @@ def test_column_without_observed_value_stays_null(spark):
     assert out[(2, "X", "P")]["b"] in (1.0, 3.0)
 
 
-def test_draw_donors_picks_one_donor_of_the_same_leaf(spark):
-    donors = spark.createDataFrame(
-        [(float(i % 3), i, float(100 * (i % 3) + i)) for i in range(200)], "leaf double, __rid bigint, value double"
-    )
-    recipients = spark.createDataFrame([(float(i % 4), 1000 + i) for i in range(90)], "leaf double, __rid bigint")
-    got = {r["__rid"]: r["value"] for r in draw_donors(donors, recipients, F.lit("s"), donor_buckets=8).collect()}
-    by_leaf = {}
-    for leaf, _, value in [(float(i % 3), i, float(100 * (i % 3) + i)) for i in range(200)]:
-        by_leaf.setdefault(leaf, set()).add(value)
-    for i in range(90):
-        leaf = float(i % 4)
-        if leaf in by_leaf:
-            assert got[1000 + i] in by_leaf[leaf]
-        else:
-            assert 1000 + i not in got
-
-
-def test_draw_donors_reaches_every_donor(spark):
-    donors = spark.createDataFrame([(0.0, i, float(i)) for i in range(20)], "leaf double, __rid bigint, value double")
-    recipients = spark.createDataFrame([(0.0, 1000 + i) for i in range(2000)], "leaf double, __rid bigint")
-    values = [r["value"] for r in draw_donors(donors, recipients, F.lit("t"), donor_buckets=4).collect()]
-    assert len(values) == 2000
-    assert set(values) == {float(i) for i in range(20)}
+def _gain(y, low):
+    """Fall in squared error by a split, computed plainly."""
+    error = lambda v: sum((a - sum(v) / len(v)) ** 2 for a in v)
+    return error(y) - error([a for a, b in zip(y, low) if b]) - error([a for a, b in zip(y, low) if not b])
+
+
+def test_best_split_matches_brute_force():
+    rng = np.random.default_rng(1)
+    for _ in range(20):
+        x, y = rng.integers(0, 8, (30, 3)).astype(float), rng.random(30)
+        column, value = best_split(x, y, 5)
+        ways = [(c, v) for c in range(3) for v in set(x[:, c]) if 5 <= (x[:, c] <= v).sum() <= 25]
+        best = max(_gain(y.tolist(), x[:, c] <= v) for c, v in ways)
+        assert _gain(y.tolist(), x[:, column] <= value) == pytest.approx(best)
+
+
+def test_leaves_keep_groups_apart_and_reach_every_donor():
+    x = np.repeat([0.0, 1.0, 2.0], 5)[:, None]
+    y = np.arange(15) + 100 * x[:, 0]
+    drawn = draw_from_leaves(x, y, np.repeat([0.0, 1.0, 2.0], 200)[:, None], 5, np.random.default_rng(0))
+    assert [set(drawn[i : i + 200]) for i in (0, 200, 400)] == [set(y[i : i + 5]) for i in (0, 5, 10)]
+
+
+def test_laws_hold_over_many_parts(table):
+    before = _by_key(table)
+    after = _by_key(impute_chained(table, tempfile.mkdtemp(prefix="impute-parts-"), COLUMNS, 2, rows_per_part=4))
+    assert before.keys() == after.keys()
+    for col in COLUMNS:
+        observed = {r[col] for r in before.values() if r[col] is not None}
+        assert all(after[k][col] == r[col] if r[col] is not None else after[k][col] in observed for k, r in before.items())
+
+
+def test_diagnostics_describe_the_imputed_cells(table):
+    states = imputation_states(table, tempfile.mkdtemp(prefix="impute-diagnostics-"), COLUMNS, 3, sweeps_per_write=2)
+    found = {(r["column_name"], r["sweep"]): r for r in imputation_diagnostics(states).collect()}
+    assert set(found) == {(c, s) for c in "ab" for s in (1, 2, 3)}
+    after = _by_key(completed(states, table, 3))
+    cells = [after[k]["a"] for k, r in _by_key(table).items() if r["a"] is None]
+    assert found["a", 3]["n_imputed"] == len(cells)
+    assert found["a", 3]["mean"] == pytest.approx(np.mean(cells)) and found["a", 3]["sd"] == pytest.approx(np.std(cells, ddof=1))
 
 
 def test_imputation_summary(table):
