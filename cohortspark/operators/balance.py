@@ -120,6 +120,12 @@ def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_g
         F.when(F.col("n_t") > 1, F.sqrt(p * (1 - p) * F.col("n_t") / (F.col("n_t") - 1))).alias("s"),
     )
     sd = sd_num.unionByName(sd_lv)
+    # Each covariate has its row in both samples, also where a sample is empty.
+    named = coarsened.sparkSession.createDataFrame([(c,) for c in NUMERIC_COVARIATES], "covariate string")
+    found = out.unionByName(named, allowMissingColumns=True).groupBy("covariate").agg(F.collect_list(F.struct(*out.columns)).alias("found"))
+    found = found.select("covariate", "found", F.explode(F.array(F.lit("all"), F.lit("matched"))).alias("sample"))
+    found = found.withColumn("row", F.get(F.filter("found", lambda r: r["sample"] == F.col("sample")), F.lit(0)))
+    out = found.select("sample", "covariate", *(f"row.{c}" for c in out.columns if c not in ("sample", "covariate")))
     j = out.join(sd, "covariate", "left")
     smd = F.when(F.col("s") > 0, (F.col("mean_t") - F.col("mean_c")) / F.col("s"))
     return j.select(
@@ -131,7 +137,7 @@ def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_g
 def cohort_report(df: DataFrame, sample: str, strata: str = "prov_gdr", variables: Sequence[str] = FEATURE_VARIABLES) -> DataFrame:
     """One sample of the cohort table: 'n', numeric variables, then specialty levels with the chi-square p."""
     kept = df.where(F.col(strata).isNotNull())
-    num = stratified_report(kept, variables, strata).select(
+    num = stratified_report(kept, variables, strata, null_p_below_two=False).select(
         "pos", F.lit(0).alias("sub"), "variable", F.lit(None).cast("string").alias("level"),
         "n_0", "mean_0", "sd_0", "n_1", "mean_1", "sd_1", "p",
     )

@@ -247,6 +247,12 @@ def pay_model_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rep.select(*describe.REPORT_COLUMNS)
 
 
+def matched_pay_report_weighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pay table among matched providers with the matching weights, to compare with the unweighted one."""
+    variables = ["encounters", *_CFG.pay_outcomes]
+    return describe.weighted_report(Study.from_dir(spark, tables_dir).matched_pay_weighted, variables)
+
+
 def match_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Covariate balance between the genders before and after matching."""
     s = Study.from_dir(spark, tables_dir)
