@@ -93,6 +93,27 @@ def test_similar_documents(docs, empty):
     assert jaccard_join.similar_documents(empty).count() == 0
 
 
+def test_large_family_of_near_copies(spark, monkeypatch):
+    """Members differ from the first by a few words or many, so some are linked only through others."""
+    monkeypatch.setattr(jaccard_join, "LARGE_BUCKET", 3)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    texts = []
+    for i in range(60):
+        words = list(base)
+        for at in rng.sample(range(150), i % 9):
+            words[at] = f"x{rng.randrange(4)}"
+        texts.append(" ".join(words))
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(146)} for t in texts]
+    expected = list(range(60))
+    for _ in texts:
+        for i, a in enumerate(sets):
+            expected[i] = min(expected[j] for j, b in enumerate(sets) if 100 * len(a & b) >= 75 * len(a | b))
+    got = jaccard_join.similar_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert [r["component_id"] for r in got.orderBy("doc_id").collect()] == expected
+    assert len(set(expected)) > 1
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(10, 30)] + [(100, i) for i in range(101, 140)] + [(5, 5)]
     got = dict(components(spark.createDataFrame(links, "a bigint, b bigint")).collect())
