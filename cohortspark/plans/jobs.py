@@ -16,7 +16,7 @@ from cohortspark.operators import features as feat
 from cohortspark.operators import pricing, registry, risk, rollups
 from cohortspark.operators.keys import dense_index
 from cohortspark.plans.study import Study, coarsen_output
-from cohortspark.session import new_work_dir
+from cohortspark.session import materialize, new_work_dir
 from cohortspark.sources import loaders
 from cohortspark.sources.tables import StudyTables, table_path
 from cohortspark.streaming import ingest, views
@@ -202,8 +202,12 @@ def quantile_gap_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gender_pay_gap_study_mean_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole study with mean filling: raw visits to 30 matched quantile gaps in pay."""
-    return quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).matched_pay)
+    """The whole study with mean filling: raw visits to 30 matched quantile gaps in pay.
+
+    The feature, pay and gap tables are written under ``provider_features``, ``pay_models`` and ``pay_gaps``
+    in the shared work folder.
+    """
+    return materialize(quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).matched_pay), "pay_gaps")
 
 
 def describe_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -47,14 +47,15 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(features.provider_features(self.tables, self.limit, self.hcc_fanout, self.config))
+        return materialize(features.provider_features(self.tables, self.limit, self.hcc_fanout, self.config), "provider_features")
 
     @cached_property
     def filled(self) -> DataFrame:
         """The completed feature table: column means, or chained trees as in the study."""
         if self.imputation == "cart":
-            return impute.completed(self.imputation_states, self.features, self.config.imputation_sweeps)
-        return materialize(features.fill_feature_means(self.features))
+            done = impute.completed(self.imputation_states, self.features, self.config.imputation_sweeps)
+            return materialize(done, "completed_features")
+        return materialize(features.fill_feature_means(self.features), "completed_features")
 
     @cached_property
     def imputation_states(self) -> DataFrame:
@@ -78,7 +79,7 @@ class Study:
 
     @cached_property
     def pay(self) -> DataFrame:
-        return materialize(allocation.pay_models(self.filled, self.pools, self.config))
+        return materialize(allocation.pay_models(self.filled, self.pools, self.config), "pay_models")
 
     @cached_property
     def coarsened(self) -> DataFrame:
