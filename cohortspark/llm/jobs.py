@@ -108,7 +108,5 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its exact text."""
     docs = documents(spark, tables_dir).select("doc_id", "text")
     pieces = piece_lattice.piece_table(spark)
-    encoded = piece_lattice.encode(docs, pieces).withColumn("digest", F.xxhash64(piece_lattice.decode(F.col("ids"), pieces)))
-    texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_digest"))
-    return encoded.join(texts, "doc_id").select(
-        "doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), (F.col("digest") == F.col("text_digest")).alias("round_trip"))
+    round_trip = piece_lattice.decode(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))
+    return piece_lattice.encode(docs, pieces).select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), round_trip.alias("round_trip"))

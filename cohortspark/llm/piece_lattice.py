@@ -8,14 +8,16 @@ Documents are then spelled out from their words' ids.
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortspark.session import materialize
+
 SPACE = "▁"
 
 #: Longest substring that is looked up, and longest word; longer ones are cut before the lattice.
@@ -23,7 +25,13 @@ PIECE_CHARS = 16
 WORD_CHARS = 32
 
 #: A word is a run of spaces with what follows up to the next space or line end, or such a run alone.
-WORDS = rf"{SPACE}*[^{SPACE}\n]{{1,{WORD_CHARS}}}|{SPACE}{{1,{WORD_CHARS}}}|\n"
+WORDS = re.compile(rf"{SPACE}{{0,{WORD_CHARS}}}[^{SPACE}\n]{{1,{WORD_CHARS}}}|{SPACE}{{1,{WORD_CHARS}}}|\n")
+
+#: Stands for a space mark that the text itself has.
+KEPT_MARK = "\ufffe"
+
+#: Text that one task spells out at a time.
+PART_BYTES = 16 << 20
 
 
 def piece_table(spark: SparkSession, model_path: str | None = None) -> DataFrame:
@@ -46,12 +54,6 @@ def piece_table(spark: SparkSession, model_path: str | None = None) -> DataFrame
     return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "score", "hex"]), "piece string, id int, score double, hex string")
 
 
-def normalized(text: Column) -> Column:
-    """Spaces become visible and one goes in front; a mark already in the text is set apart to keep it."""
-    text = F.translate(F.coalesce(text, F.lit("")), SPACE, "￾")
-    return F.when(text == "", text).otherwise(F.concat(F.lit(SPACE), F.translate(text, " ", SPACE)))
-
-
 def best_paths(words: DataFrame, pieces: DataFrame) -> DataFrame:
     """(word, ids) with the best-scoring pieces of every distinct ``word``.
 
@@ -66,7 +68,7 @@ def best_paths(words: DataFrame, pieces: DataFrame) -> DataFrame:
     ).select("word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(PIECE_CHARS), F.char_length("word") - F.col("at") + 1))).alias("size"))
     spans = spans.withColumn("piece", F.substring("word", F.col("at"), F.col("size")))
     found = spans.join(F.broadcast(known), "piece", "left").filter("id is not null or size = 1")
-    raw = F.when(F.col("piece") == "￾", F.lit(SPACE)).otherwise(F.col("piece"))
+    raw = F.when(F.col("piece") == KEPT_MARK, F.lit(SPACE)).otherwise(F.col("piece"))
     spelled = F.transform(F.filter(F.split(F.regexp_replace(F.hex(F.encode(raw, "UTF-8")), "(..)", "$1 "), " "), lambda h: h != ""),
                           lambda h: (F.conv(h, 16, 10).cast("int") + first_byte).cast("int"))
     edges = found.select("word", F.struct(
@@ -85,36 +87,48 @@ def best_paths(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return lattice.select("word", path.alias("ids"))
 
 
+def _words(text: str | None) -> list[str]:
+    """Words of a text.  Spaces become visible and one goes in front; a mark already in the text is set apart to keep it."""
+    return WORDS.findall(SPACE + text.replace(SPACE, KEPT_MARK).replace(" ", SPACE)) if text else []
+
+
+def _distinct_words(docs: pa.Table) -> pa.Table:
+    """``part, word`` for every distinct word in the documents of a part."""
+    words: set[str] = set()
+    for text in docs.column("text"):
+        words.update(_words(text.as_py()))
+    part = docs.column("part")[0].as_py()
+    return pa.table({"part": pa.array([part] * len(words), pa.int32()), "word": pa.array(list(words), pa.string())})
+
+
 def _spell(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids of every text of a part, from its words and the ids of each distinct word."""
-    ids = words.column("ids").combine_chunks()
-    lengths = pc.list_value_length(ids).to_numpy().astype(np.int64)
-    flat, begins = ids.flatten().to_numpy(), np.concatenate([[0], np.cumsum(lengths)])
-    out_docs, out = [], []
-    for chunk in docs.select(["doc_id", "words"]).to_batches(max_chunksize=256):
-        column = chunk.column("words")
-        at = pc.index_in(column.flatten(), words.column("word").combine_chunks()).to_numpy(zero_copy_only=False).astype(np.int64)
-        n = lengths[at]
-        ends = np.concatenate([[0], np.cumsum(n)])
-        source = np.arange(ends[-1]) - np.repeat(ends[:-1], n) + np.repeat(begins[at], n)
-        offsets = np.concatenate([[0], np.cumsum(pc.list_value_length(column).to_numpy())])
-        out.append(pa.ListArray.from_arrays(pa.array(ends[offsets], pa.int32()), pa.array(flat[source] if len(source) else np.zeros(0, np.int32))))
-        out_docs.append(chunk.column("doc_id"))
-    return pa.table({"doc_id": pa.chunked_array(out_docs, pa.int64()), "ids": pa.chunked_array(out, pa.list_(pa.int32()))})
+    """Ids of every text of a part, from the ids of each distinct word."""
+    ids = words.column("ids").to_pylist()
+    spelled = {word: np.array(i, np.int32) for word, i in zip(words.column("word").to_pylist(), ids)}
+    out = []
+    for batch in docs.select(["doc_id", "text"]).to_batches(max_chunksize=256):
+        found = [[spelled[word] for word in _words(text.as_py())] for text in batch.column("text")]
+        sizes = [sum(map(len, arrays)) for arrays in found]
+        flat = np.concatenate([np.zeros(0, np.int32), *(array for arrays in found for array in arrays)])
+        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        out.append(pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(flat))], ["doc_id", "text", "ids"]))
+    return pa.Table.from_batches(out, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("ids", pa.list_(pa.int32()))]))
 
 
 def encode(docs: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id`` and ``ids`` of every document; null and empty texts have no ids.
+    """``doc_id``, ``text`` and ``ids`` of every document; null and empty texts have no ids.
 
-    Each word is encoded once for the whole corpus, then sent to the parts of the documents using it.
+    Documents are dealt once into parts of about ``PART_BYTES`` of text.  Each distinct word of the corpus
+    is encoded once, and its ids are sent to the parts that use it.
     """
-    parts = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"), F.col("doc_id").cast("bigint").alias("doc_id"),
-                        normalized(F.col("text")).alias("text"))
-    used = dealt.select("part", F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)))).alias("word")).distinct()
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(size // PART_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"),
+                        F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartition(parts, "part")
+    used = materialize(dealt.groupBy("part").applyInArrow(_distinct_words, "part int, word string"), "used_words")
     paths = best_paths(used.select("word").distinct(), pieces)
-    split = dealt.select("part", "doc_id", F.regexp_extract_all("text", F.lit(WORDS), F.lit(0)).alias("words"))
-    return split.groupBy("part").cogroup(used.withColumnRenamed("part", "user").join(paths, "word").groupBy("user")).applyInArrow(_spell, "doc_id bigint, ids array<int>")
+    spelled = used.withColumnRenamed("part", "user").join(paths, "word")
+    return dealt.groupBy("part").cogroup(spelled.groupBy("user")).applyInArrow(_spell, "doc_id bigint, text string, ids array<int>")
 
 
 def decode(ids: Column, pieces: DataFrame) -> Column:

@@ -188,9 +188,9 @@ def test_fingerprint_marks(spark, docs):
 
 def test_pieces_round_trip(spark, docs, empty):
     pieces = piece_lattice.piece_table(spark).cache()
-    more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "two  spaces ▁ 漢字 🙂 "), (901, " ")], "doc_id bigint, text string"))
-    got = piece_lattice.encode(more, pieces).withColumn("back", piece_lattice.decode(F.col("ids"), pieces)).join(more, "doc_id").collect()
-    assert len(got) == len(rows()) + 2
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "two  spaces ▁ 漢字 🙂 "), (901, " "), (902, " " * 5000 + "x")], "doc_id bigint, text string"))
+    got = piece_lattice.encode(more, pieces).withColumn("back", piece_lattice.decode(F.col("ids"), pieces)).collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {r["doc_id"]: r["text"] for r in more.collect()}
     assert all(r["back"] == (r["text"] or "") for r in got)
     assert piece_lattice.encode(empty, pieces).count() == 0
 
