@@ -1,7 +1,7 @@
 """Encoding and decoding with a SentencePiece vocabulary, as a lattice of table rows.
 
-Distinct words are cut into all substrings up to the longest piece and joined with the piece table.
-The edges found for a word are grouped, and a fold over its positions keeps the best-scoring path.
+Within each task, distinct words are cut into all substrings up to the longest piece and joined with the piece table.
+The edges are grouped by word and end, and a fold over positions keeps the best-scoring path.
 Documents are then spelled out from their words' ids.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.session import materialize
+from cohortspark.llm.text_arrays import mix, run_hashes, slices
 
 SPACE = "▁"
 
@@ -30,9 +32,6 @@ WORDS = re.compile(rf"{SPACE}{{0,{WORD_CHARS}}}[^{SPACE}\n]{{1,{WORD_CHARS}}}|{S
 #: Stands for a space mark that the text itself has.
 KEPT_MARK = "\ufffe"
 
-#: Text that one task spells out at a time.
-PART_BYTES = 16 << 20
-
 
 def piece_table(spark: SparkSession, model_path: str | None = None) -> DataFrame:
     """(piece, id, score, hex) of a model file; by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
@@ -54,81 +53,120 @@ def piece_table(spark: SparkSession, model_path: str | None = None) -> DataFrame
     return spark.createDataFrame(pd.DataFrame(rows, columns=["piece", "id", "score", "hex"]), "piece string, id int, score double, hex string")
 
 
-def best_paths(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """(word, ids) with the best-scoring pieces of every distinct ``word``.
-
-    A character without a piece of its own is spelled in bytes, at a cost below any piece.
-    """
-    bytes_ = {r["hex"]: r["id"] for r in pieces.filter("piece is null and hex <> ''").collect()}
-    first_byte = bytes_["00"]
-    known = pieces.filter("piece is not null").select("piece", "id", "score")
-    worst = known.agg(F.min("score")).first()[0] * 4 - 1
-    spans = words.select(
-        "word", F.explode(F.sequence(F.lit(1), F.char_length("word"))).alias("at")
-    ).select("word", "at", F.explode(F.sequence(F.lit(1), F.least(F.lit(PIECE_CHARS), F.char_length("word") - F.col("at") + 1))).alias("size"))
-    spans = spans.withColumn("piece", F.substring("word", F.col("at"), F.col("size")))
-    found = spans.join(F.broadcast(known), "piece", "left").filter("id is not null or size = 1")
-    raw = F.when(F.col("piece") == KEPT_MARK, F.lit(SPACE)).otherwise(F.col("piece"))
-    spelled = F.transform(F.filter(F.split(F.regexp_replace(F.hex(F.encode(raw, "UTF-8")), "(..)", "$1 "), " "), lambda h: h != ""),
-                          lambda h: (F.conv(h, 16, 10).cast("int") + first_byte).cast("int"))
-    edges = found.select("word", F.struct(
-        (F.col("at") + F.col("size") - 1).alias("end"), (F.col("at") - 1).alias("begin"),
-        F.coalesce("score", F.lit(worst)).alias("score"),
-        F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids")).alias("edge"))
-    lattice = edges.groupBy("word").agg(F.collect_list("edge").alias("edges"))
-    start = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids")))
-
-    def extend(best: Column, end: Column) -> Column:
-        ways = F.transform(F.filter("edges", lambda e: e["end"] == end), lambda e: F.struct(
-            (F.get(best, e["begin"])["score"] + e["score"]).alias("score"), F.concat(F.get(best, e["begin"])["ids"], e["ids"]).alias("ids")))
-        return F.concat(best, F.array(F.array_max(ways)))
-
-    path = F.aggregate(F.sequence(F.lit(1), F.char_length("word")), start, extend, lambda best: F.element_at(best, -1)["ids"])
-    return lattice.select("word", path.alias("ids"))
-
-
 def _words(text: str | None) -> list[str]:
     """Words of a text.  Spaces become visible and one goes in front; a mark already in the text is set apart to keep it."""
     return WORDS.findall(SPACE + text.replace(SPACE, KEPT_MARK).replace(" ", SPACE)) if text else []
 
 
-def _distinct_words(docs: pa.Table) -> pa.Table:
-    """``part, word`` for every distinct word in the documents of a part."""
-    words: set[str] = set()
-    for text in docs.column("text"):
-        words.update(_words(text.as_py()))
-    part = docs.column("part")[0].as_py()
-    return pa.table({"part": pa.array([part] * len(words), pa.int32()), "word": pa.array(list(words), pa.string())})
+class PieceIndex:
+    """The piece table as sorted 64-bit hashes, with id and score of each, to join substrings with."""
+
+    def __init__(self, rows: list[tuple[str, int, float]], first_byte: int):
+        chars, ends = _characters([piece for piece, _, _ in rows])
+        hashes = run_hashes(mix(chars + np.uint64(1)), np.concatenate([[0], ends[:-1]]), ends)
+        order = np.argsort(hashes)
+        self.hashes = hashes[order]
+        self.ids = np.array([i for _, i, _ in rows], np.int32)[order]
+        self.scores = np.array([score for _, _, score in rows])[order]
+        self.first_byte = first_byte
 
 
-def _spell(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """Ids of every text of a part, from the ids of each distinct word."""
-    ids = words.column("ids").to_pylist()
-    spelled = {word: np.array(i, np.int32) for word, i in zip(words.column("word").to_pylist(), ids)}
-    out = []
-    for batch in docs.select(["doc_id", "text"]).to_batches(max_chunksize=256):
-        found = [[spelled[word] for word in _words(text.as_py())] for text in batch.column("text")]
-        sizes = [sum(map(len, arrays)) for arrays in found]
-        flat = np.concatenate([np.zeros(0, np.int32), *(array for arrays in found for array in arrays)])
-        offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
-        out.append(pa.record_batch([*batch.columns, pa.ListArray.from_arrays(offsets, pa.array(flat))], ["doc_id", "text", "ids"]))
-    return pa.Table.from_batches(out, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("ids", pa.list_(pa.int32()))]))
+def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of all words in a row, and where each word ends."""
+    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    return chars, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+
+
+def _lattice(chars: np.ndarray, first: np.ndarray, pieces: PieceIndex) -> pd.DataFrame:
+    """Edges ``begin, end, score, id``: every substring of a word that is a piece, ordered by length.
+
+    A character without a piece of its own has minus its code point as id, at a score below any piece.
+    """
+    codes = mix(chars + np.uint64(1))
+    depth = np.arange(len(chars)) - first
+    edges = []
+    for size in range(1, PIECE_CHARS + 1):
+        end = np.flatnonzero(depth >= size - 1)
+        key = run_hashes(codes, end - size + 1, end + 1)
+        at = np.minimum(np.searchsorted(pieces.hashes, key), len(pieces.hashes) - 1)
+        known = pieces.hashes[at] == key
+        keep = known | (size == 1)
+        end, at, known = end[keep], at[keep], known[keep]
+        edges.append(pd.DataFrame({
+            "begin": end - size + 1, "end": end, "score": np.where(known, pieces.scores[at], 4 * pieces.scores.min() - 1),
+            "id": np.where(known, pieces.ids[at], -chars[end].astype(np.int64))}))
+    return pd.concat(edges, ignore_index=True)
+
+
+def best_paths(words: list[str], pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of the best-scoring pieces of all words in a row, and the words' offsets into them.
+
+    The fold goes over positions, for all words at once.  Of equal scores, the longer last piece wins.
+    """
+    chars, ends = _characters(words)
+    first = np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)).astype(np.int64)
+    edges = _lattice(chars, first, pieces)
+    depth = (edges["end"] - first[edges["end"]]).to_numpy()
+    edges = edges.iloc[np.lexsort((edges["end"], depth))]
+    begin, end, score, ids = (edges[c].to_numpy() for c in ("begin", "end", "score", "id"))
+    steps = np.concatenate([[0], np.cumsum(np.bincount(depth))]) if len(depth) else [0]
+
+    best, taken = np.zeros(len(chars) + 1), np.zeros(len(chars), np.int64)
+    for a, b in zip(steps, steps[1:]):
+        total = score[a:b] + np.where(begin[a:b] == first[end[a:b]], 0.0, best[begin[a:b] - 1])
+        heads = np.flatnonzero(np.diff(end[a:b], prepend=-1))
+        top = np.maximum.reduceat(total, heads)
+        best[end[a:b][heads]] = top
+        winners = np.flatnonzero(total == np.repeat(top, np.diff(heads, append=b - a)))
+        taken[end[a + winners]] = a + winners
+
+    on_path = np.zeros(len(chars), bool)
+    at = ends - 1
+    while len(at):
+        on_path[at] = True
+        before = begin[taken[at]]
+        at = before[before > first[at]] - 1
+    path = ids[taken[on_path]]
+    sizes = np.ones(len(chars), np.int64) * on_path
+    unknown = path < 0
+    if unknown.any():
+        spelled = "".join(map(chr, -path[unknown])).replace(KEPT_MARK, SPACE)
+        n_bytes = np.array([len(c.encode()) for c in spelled])
+        sizes[np.flatnonzero(on_path)[unknown]] = n_bytes
+        path = np.repeat(path, sizes[on_path])
+        path[path < 0] = np.frombuffer(spelled.encode(), np.uint8).astype(np.int64) + pieces.first_byte
+    return path.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)[ends - 1]]).astype(np.int64)
+
+
+def _encoded(rows: list[tuple[str, int, float]], first_byte: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = PieceIndex(rows, first_byte)
+        for batch in slices(batches, "text"):
+            numbers: dict[str, int] = {}
+            uses = [[numbers.setdefault(word, len(numbers)) for word in _words(text.as_py())] for text in batch.column("text")]
+            path, offsets = best_paths(list(numbers), pieces)
+            word = np.fromiter(chain.from_iterable(uses), np.int64)
+            n = np.diff(offsets)[word]
+            ends = np.concatenate([[0], np.cumsum(n)])
+            source = np.arange(ends[-1]) + np.repeat(offsets[word] - ends[:-1], n)
+            docs = ends[np.concatenate([[0], np.cumsum([len(u) for u in uses])])]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.ListArray.from_arrays(pa.array(docs, pa.int32()), pa.array(path[source]))], ["doc_id", "text", "ids"])
+
+    return run
 
 
 def encode(docs: DataFrame, pieces: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``ids`` of every document; null and empty texts have no ids.
 
-    Documents are dealt once into parts of about ``PART_BYTES`` of text.  Each distinct word of the corpus
-    is encoded once, and its ids are sent to the parts that use it.
+    About a megabyte of text is encoded at a time, each distinct word in it once.  The piece table has a
+    fixed size and goes to every task, so documents are never shuffled.
     """
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(size // PART_BYTES, 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    dealt = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int").alias("part"),
-                        F.col("doc_id").cast("bigint").alias("doc_id"), "text").repartition(parts, "part")
-    used = materialize(dealt.groupBy("part").applyInArrow(_distinct_words, "part int, word string"), "used_words")
-    paths = best_paths(used.select("word").distinct(), pieces)
-    spelled = used.withColumnRenamed("part", "user").join(paths, "word")
-    return dealt.groupBy("part").cogroup(spelled.groupBy("user")).applyInArrow(_spell, "doc_id bigint, text string, ids array<int>")
+    rows = pieces.collect()
+    first_byte = next(r["id"] for r in rows if r["piece"] is None and r["hex"] == "00")
+    known = [(r["piece"], r["id"], r["score"]) for r in rows if r["piece"] is not None]
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    return docs.mapInArrow(_encoded(known, first_byte), "doc_id bigint, text string, ids array<int>")
 
 
 def decode(ids: Column, pieces: DataFrame) -> Column:

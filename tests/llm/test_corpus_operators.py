@@ -3,6 +3,7 @@
 All texts are made up for these tests.
 """
 
+import itertools
 import os
 import random
 import re
@@ -195,6 +196,22 @@ def test_pieces_round_trip(spark, docs, empty):
     assert piece_lattice.encode(empty, pieces).count() == 0
 
 
+def test_best_paths_match_every_way_to_cut_a_word():
+    known = {"a": -1.0, "b": -2.5, "ab": -3.0, "ba": -2.0, "aba": -4.5, "bb": -6.0, "abab": -5.5}
+    index = piece_lattice.PieceIndex([(p, i, s) for i, (p, s) in enumerate(known.items())], 100)
+    words = ["".join(w) for n in range(1, 8) for w in itertools.product("ab", repeat=n)]
+
+    def best(word):
+        return max((known[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in known), default=0.0)
+
+    ids, offsets = piece_lattice.best_paths([*words, "aéb"], index)
+    pieces = list(known)
+    for word, a, b in zip(words, offsets, offsets[1:]):
+        path = [pieces[i] for i in ids[a:b]]
+        assert "".join(path) == word and sum(known[p] for p in path) == best(word)
+    assert list(ids[offsets[-2]:]) == [0, 100 + 0xC3, 100 + 0xA9, 1]
+
+
 def test_character_model_keeps_text_like_the_trusted(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice(["the", "rain", "falls", "on", "green", "hills"]) for _ in range(80))
