@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.llm.text_arrays import mix, run_hashes, slices
+from cohortspark.llm.text_arrays import mix, slices
 
 SPACE = "▁"
 
@@ -32,6 +32,13 @@ WORDS = re.compile(rf"{SPACE}{{0,{WORD_CHARS}}}[^{SPACE}\n]{{1,{WORD_CHARS}}}|{S
 #: Stands for a space mark that the text itself has.
 KEPT_MARK = "\ufffe"
 
+#: Words encoded together, which bounds the memory of their lattice.
+WORDS_AT_ONCE = 100_000
+
+#: Substrings are looked up by a polynomial hash; a table over its first bits passes over most that are no pieces.
+HASH_BASE = 0x9E3779B97F4A7C15
+FILTER_BITS = 22
+
 
 def piece_table(spark: SparkSession, model_path: str | None = None) -> DataFrame:
     """(piece, id, score, hex) of a model file; by default ``piece_bpe_32k.model`` in TOKENIZER_DIR.
@@ -59,83 +66,98 @@ def _words(text: str | None) -> list[str]:
 
 
 class PieceIndex:
-    """The piece table as sorted 64-bit hashes, with id and score of each, to join substrings with."""
+    """The piece table by 64-bit hash, to join substrings with.
+
+    ``scores`` has two more rows at its end: that of a character without a piece, below any piece, and
+    that of no edge at all.
+    """
 
     def __init__(self, rows: list[tuple[str, int, float]], first_byte: int):
-        chars, ends = _characters([piece for piece, _, _ in rows])
-        hashes = run_hashes(mix(chars + np.uint64(1)), np.concatenate([[0], ends[:-1]]), ends)
+        hashes = np.array([_hash(piece) for piece, _, _ in rows], np.uint64)
         order = np.argsort(hashes)
         self.hashes = hashes[order]
-        self.ids = np.array([i for _, i, _ in rows], np.int32)[order]
-        self.scores = np.array([score for _, _, score in rows])[order]
+        self.maybe = np.zeros(1 << FILTER_BITS, bool)
+        self.maybe[self.hashes >> np.uint64(64 - FILTER_BITS)] = True
+        self.ids = np.array([i for _, i, _ in rows], np.int64)[order]
+        scores = np.array([score for _, _, score in rows])[order]
+        self.scores = np.concatenate([scores, [4 * scores.min() - 1, -np.inf]])
         self.first_byte = first_byte
 
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys are pieces, and their rows."""
+        at = np.flatnonzero(self.maybe[keys >> np.uint64(64 - FILTER_BITS)])
+        row = np.minimum(np.searchsorted(self.hashes, keys[at]), len(self.hashes) - 1)
+        known = self.hashes[row] == keys[at]
+        return at[known], row[known]
+
+
+def _codes(text: str) -> tuple[np.ndarray, np.ndarray]:
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    return chars, mix(chars.astype(np.uint64) + np.uint64(1))
+
 
-def _characters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Code points of all words in a row, and where each word ends."""
-    chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-    return chars, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
+def _hash(piece: str) -> int:
+    key = 0
+    for code in _codes(piece)[1].tolist():
+        key = (key * HASH_BASE + code) % (1 << 64)
+    return key
 
 
-def _lattice(chars: np.ndarray, first: np.ndarray, pieces: PieceIndex) -> pd.DataFrame:
-    """Edges ``begin, end, score, id``: every substring of a word that is a piece, ordered by length.
+def _lattice(codes: np.ndarray, left: np.ndarray, pieces: PieceIndex) -> np.ndarray:
+    """Row of the piece that has ``size`` characters and ends at a position, by size and position; -1 for none.
 
-    A character without a piece of its own has minus its code point as id, at a score below any piece.
+    ``left`` is the number of characters from each position to the end of its word.
     """
-    codes = mix(chars + np.uint64(1))
-    depth = np.arange(len(chars)) - first
-    edges = []
+    lattice = np.full((PIECE_CHARS + 1, len(codes)), -1, np.int32)
+    lattice[1] = len(pieces.ids)
+    begin, keys = np.arange(len(codes)), np.zeros(len(codes), np.uint64)
     for size in range(1, PIECE_CHARS + 1):
-        end = np.flatnonzero(depth >= size - 1)
-        key = run_hashes(codes, end - size + 1, end + 1)
-        at = np.minimum(np.searchsorted(pieces.hashes, key), len(pieces.hashes) - 1)
-        known = pieces.hashes[at] == key
-        keep = known | (size == 1)
-        end, at, known = end[keep], at[keep], known[keep]
-        edges.append(pd.DataFrame({
-            "begin": end - size + 1, "end": end, "score": np.where(known, pieces.scores[at], 4 * pieces.scores.min() - 1),
-            "id": np.where(known, pieces.ids[at], -chars[end].astype(np.int64))}))
-    return pd.concat(edges, ignore_index=True)
+        inside = left[begin] >= size
+        begin, keys = begin[inside], keys[inside]
+        keys = keys * np.uint64(HASH_BASE) + codes[begin + size - 1]
+        at, row = pieces.find(keys)
+        lattice[size, begin[at] + size - 1] = row
+    return lattice
 
 
 def best_paths(words: list[str], pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of the best-scoring pieces of all words in a row, and the words' offsets into them.
+    """Ids of the best-scoring pieces of all words in a row, and the number of ids of each word.
 
     The fold goes over positions, for all words at once.  Of equal scores, the longer last piece wins.
     """
-    chars, ends = _characters(words)
-    first = np.repeat(np.concatenate([[0], ends[:-1]]), np.diff(ends, prepend=0)).astype(np.int64)
-    edges = _lattice(chars, first, pieces)
-    depth = (edges["end"] - first[edges["end"]]).to_numpy()
-    edges = edges.iloc[np.lexsort((edges["end"], depth))]
-    begin, end, score, ids = (edges[c].to_numpy() for c in ("begin", "end", "score", "id"))
-    steps = np.concatenate([[0], np.cumsum(np.bincount(depth))]) if len(depth) else [0]
-
-    best, taken = np.zeros(len(chars) + 1), np.zeros(len(chars), np.int64)
-    for a, b in zip(steps, steps[1:]):
-        total = score[a:b] + np.where(begin[a:b] == first[end[a:b]], 0.0, best[begin[a:b] - 1])
-        heads = np.flatnonzero(np.diff(end[a:b], prepend=-1))
-        top = np.maximum.reduceat(total, heads)
-        best[end[a:b][heads]] = top
-        winners = np.flatnonzero(total == np.repeat(top, np.diff(heads, append=b - a)))
-        taken[end[a + winners]] = a + winners
+    chars, codes = _codes("".join(words))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    ends = np.cumsum(lengths)
+    depth = np.arange(len(chars)) - np.repeat(ends - lengths, lengths)
+    lattice = _lattice(codes, np.repeat(lengths, lengths) - depth, pieces)
+
+    best, sizes = np.zeros(len(chars)), np.zeros(len(chars), np.int64)
+    order = np.argsort(depth.astype(np.uint8), kind="stable")
+    for d, at in enumerate(np.split(order, np.cumsum(np.bincount(depth))[:-1]) if len(chars) else []):
+        top, chosen = np.full(len(at), -np.inf), np.zeros(len(at), np.int64)
+        for size in range(1, min(d + 1, PIECE_CHARS) + 1):
+            total = pieces.scores[lattice[size, at]] + (best[at - size] if size <= d else 0.0)
+            better = total >= top
+            top[better], chosen[better] = total[better], size
+        best[at], sizes[at] = top, chosen
 
     on_path = np.zeros(len(chars), bool)
     at = ends - 1
     while len(at):
         on_path[at] = True
-        before = begin[taken[at]]
-        at = before[before > first[at]] - 1
-    path = ids[taken[on_path]]
-    sizes = np.ones(len(chars), np.int64) * on_path
-    unknown = path < 0
+        at = (at - sizes[at])[depth[at] >= sizes[at]]
+    on_path = np.flatnonzero(on_path)
+    row = lattice[sizes[on_path], on_path]
+    n_ids = np.ones(len(row), np.int64)
+    unknown = row == len(pieces.ids)
+    path = pieces.ids[np.where(unknown, 0, row)]
     if unknown.any():
-        spelled = "".join(map(chr, -path[unknown])).replace(KEPT_MARK, SPACE)
-        n_bytes = np.array([len(c.encode()) for c in spelled])
-        sizes[np.flatnonzero(on_path)[unknown]] = n_bytes
-        path = np.repeat(path, sizes[on_path])
-        path[path < 0] = np.frombuffer(spelled.encode(), np.uint8).astype(np.int64) + pieces.first_byte
-    return path.astype(np.int32), np.concatenate([[0], np.cumsum(sizes)[ends - 1]]).astype(np.int64)
+        spelled = "".join(map(chr, chars[on_path[unknown]])).replace(KEPT_MARK, SPACE)
+        n_ids[unknown] = [len(c.encode()) for c in spelled]
+        path, unknown = np.repeat(path, n_ids), np.repeat(unknown, n_ids)
+        path[unknown] = np.frombuffer(spelled.encode(), np.uint8).astype(np.int64) + pieces.first_byte
+    word = np.repeat(np.arange(len(words)), lengths)[on_path]
+    return path.astype(np.int32), np.bincount(word, n_ids, len(words)).astype(np.int64)
 
 
 def _encoded(rows: list[tuple[str, int, float]], first_byte: int):
@@ -144,11 +166,13 @@ def _encoded(rows: list[tuple[str, int, float]], first_byte: int):
         for batch in slices(batches, "text"):
             numbers: dict[str, int] = {}
             uses = [[numbers.setdefault(word, len(numbers)) for word in _words(text.as_py())] for text in batch.column("text")]
-            path, offsets = best_paths(list(numbers), pieces)
+            words = list(numbers)
+            found = [best_paths(words[i : i + WORDS_AT_ONCE], pieces) for i in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+            path, n_ids = map(np.concatenate, zip(*found))
             word = np.fromiter(chain.from_iterable(uses), np.int64)
-            n = np.diff(offsets)[word]
+            n = n_ids[word]
             ends = np.concatenate([[0], np.cumsum(n)])
-            source = np.arange(ends[-1]) + np.repeat(offsets[word] - ends[:-1], n)
+            source = np.arange(ends[-1]) + np.repeat((np.cumsum(n_ids) - n_ids)[word] - ends[:-1], n)
             docs = ends[np.concatenate([[0], np.cumsum([len(u) for u in uses])])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(docs, pa.int32()), pa.array(path[source]))], ["doc_id", "text", "ids"])

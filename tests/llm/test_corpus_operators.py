@@ -204,7 +204,8 @@ def test_best_paths_match_every_way_to_cut_a_word():
     def best(word):
         return max((known[word[:n]] + best(word[n:]) for n in range(1, len(word) + 1) if word[:n] in known), default=0.0)
 
-    ids, offsets = piece_lattice.best_paths([*words, "aéb"], index)
+    ids, sizes = piece_lattice.best_paths([*words, "aéb"], index)
+    offsets = [0, *np.cumsum(sizes)]
     pieces = list(known)
     for word, a, b in zip(words, offsets, offsets[1:]):
         path = [pieces[i] for i in ids[a:b]]
