@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -118,11 +119,24 @@ def _prefixes(common, similarity: int, index: bool):
     return run
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress texts, which then take less than half the room in every shuffle and table that follows."""
+    pack = zstandard.ZstdCompressor().compress
+    for batch in slices(batches, "text"):
+        texts = [pack(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+
+
+def _unpacked(column: pa.Array) -> pa.Array:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([unpack(text) for text in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def _linked(similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_b"):
-            a, at_a = shingle_sets(batch.column("text_a"))
-            b, at_b = shingle_sets(batch.column("text_b"))
+            a, at_a = shingle_sets(_unpacked(batch.column("text_a")))
+            b, at_b = shingle_sets(_unpacked(batch.column("text_b")))
             pair_a = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(at_a)) << np.uint64(TOKEN_BITS)
             pair_b = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(at_b)) << np.uint64(TOKEN_BITS)
             both = np.intersect1d(a | pair_a, b | pair_b, assume_unique=True) >> np.uint64(TOKEN_BITS)
@@ -215,7 +229,8 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     firsts = members.groupBy("grp").agg(F.min("rep").alias("rep"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets"))
     several = members.join(firsts.filter("sets > 1").select("grp", F.col("rep").alias("first")), "grp")
     candidates = index.select("grp").distinct().join(members, "grp").select("rep").union(several.select("rep")).distinct()
-    texts = materialize(docs.join(candidates.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "candidate_texts")
+    packed = docs.mapInArrow(_packed, "doc_id bigint, text binary")
+    texts = materialize(packed.join(candidates.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "candidate_texts")
 
     leaders = (index.filter("grp <> leader").select("leader", "grp", "n").distinct()
                .join(firsts.select(F.col("grp").alias("leader"), F.col("rep").alias("a"), F.col("n").alias("n_a")), "leader")
