@@ -3,6 +3,9 @@
 Every word is hidden in turn and predicted from the words on both sides of it; the log-probabilities
 of the true words add up to the document's score.  The network is trained in numpy where the data is:
 each task takes steps on its own texts, and the weights of all tasks are averaged.
+
+The network predicts a token, which less frequent words share.  How likely a word is within its token
+comes from a table with the counts of all words of the corpus.
 """
 
 from __future__ import annotations
@@ -14,18 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortspark.llm.text_arrays import Texts, slices
+from cohortspark.llm.text_arrays import Texts, mix, slices
+from cohortspark.session import materialize
 
 #: Frequent words have a token of their own; all others share the remaining tokens by their hash.
 TOKENS = 256
 OWN_TOKENS = 192
+SHARED_TOKENS = TOKENS - 1 - OWN_TOKENS
 
 SIDE = 2
 HIDDEN = 16
 ROUNDS = 2
 
-#: Of this many neighbouring words one is a training example.
-EXAMPLE_EVERY = 16
 BATCH = 512
 RATE = 0.5
 
@@ -36,21 +39,30 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.astype(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def frequent_words(docs: DataFrame, count: int = OWN_TOKENS) -> np.ndarray:
-    """Sorted hashes of the most frequent words, counted over all documents."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """(word, n) of every distinct word in the corpus, by its hash; written once."""
     counts = docs.select("text").mapInArrow(_word_counts, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.col("n").desc(), "word").limit(count).toPandas()
-    return np.sort(top["word"].to_numpy().astype(np.int64).view(np.uint64))
+    return materialize(counts, "word_counts")
+
+
+def vocabulary(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of the most frequent words, and how many words of the corpus each shared token stands for."""
+    top = counts.orderBy(F.col("n").desc(), "word").limit(OWN_TOKENS).toPandas()
+    shared = counts.groupBy(F.pmod("word", F.lit(SHARED_TOKENS)).alias("at")).agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(SHARED_TOKENS, np.int64)
+    totals[shared["at"].to_numpy(np.int64)] = shared["n"]
+    words = top["word"].to_numpy(np.int64)
+    np.subtract.at(totals, words % SHARED_TOKENS, top["n"].to_numpy(np.int64))
+    return np.sort(words.view(np.uint64)), totals
 
 
-def _tokens(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Token of every word, the tokens around it, and each text's offsets; token 0 lies beyond a text's ends."""
+def _tokens(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word's hash and token, the tokens around it, and each text's offsets; token 0 lies beyond a text's ends."""
     texts = Texts(column)
     words = texts.word_hashes()
     own = np.searchsorted(frequent, words)
     known = frequent[np.minimum(own, len(frequent) - 1)] == words if len(frequent) else np.zeros(len(words), bool)
-    spare = TOKENS - 1 - OWN_TOKENS
-    tokens = np.where(known, own + 1, OWN_TOKENS + 1 + (words % np.uint64(spare)).astype(np.int64)).astype(np.int64)
+    tokens = np.where(known, own + 1, OWN_TOKENS + 1 + words.view(np.int64) % SHARED_TOKENS)
     owner = np.repeat(np.arange(len(texts)), np.diff(texts.first))
     around = np.zeros((2 * SIDE, len(tokens)), np.int64)
     for i, step in enumerate([*range(-SIDE, 0), *range(1, SIDE + 1)]):
@@ -58,7 +70,7 @@ def _tokens(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
         fits = (at >= 0) & (at < len(tokens))
         fits[fits] = owner[at[fits]] == owner[fits]
         around[i, fits] = tokens[at[fits]]
-    return tokens, around, texts.first
+    return words, tokens, around, texts.first
 
 
 class Network:
@@ -89,31 +101,35 @@ class Network:
 
     def log_probability(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         result = np.empty(len(tokens))
-        for i in range(0, len(tokens), 4096):
-            _, scores = self.predict(around[:, i : i + 4096])
-            true = scores[np.arange(len(scores)), tokens[i : i + 4096]]
-            result[i : i + 4096] = true - np.log(np.exp(scores).sum(1))
+        for i in range(0, len(tokens), BATCH):
+            _, scores = self.predict(around[:, i : i + BATCH])
+            true = scores[np.arange(len(scores)), tokens[i : i + BATCH]]
+            result[i : i + BATCH] = true - np.log(np.exp(scores, out=scores).sum(1))
         return result
 
     def step(self, tokens: np.ndarray, around: np.ndarray) -> None:
+        n = len(tokens)
         hidden, scores = self.predict(around)
-        error = np.exp(scores)
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(len(tokens)), tokens] -= 1
-        error *= RATE / len(tokens)
+        error = np.exp(scores, out=scores)
+        error *= RATE / n / error.sum(1, keepdims=True)
+        error[np.arange(n), tokens] -= RATE / n
         back = (error @ self.out.T) * (1 - hidden**2)
         self.out -= hidden.T @ error
         self.bias -= error.sum(0)
-        for table, side in zip(self.embed, around):
-            np.subtract.at(table, side, back)
+        # Neighbours of one token are summed first, for all sides at once.
+        at = (around + TOKENS * np.arange(len(around))[:, None]).astype(np.uint16).ravel()
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        heads = np.flatnonzero(np.diff(at, prepend=at[0] + 1))
+        self.embed.reshape(-1, HIDDEN)[at[heads]] -= np.add.reduceat(back[order % n], heads)
 
 
 def _fit(frequent, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network, seen = Network(weights.value.copy()), 0
         for batch in slices(batches, "text"):
-            tokens, around, _ = _tokens(batch.column("text"), frequent.value)
-            use = np.random.default_rng(len(tokens)).permutation(np.arange(0, len(tokens), EXAMPLE_EVERY))
+            _, tokens, around, _ = _tokens(batch.column("text"), frequent.value)
+            use = np.random.default_rng(len(tokens)).permutation(len(tokens))
             seen += len(use)
             for i in range(0, len(use), BATCH):
                 network.step(tokens[use[i : i + BATCH]], around[:, use[i : i + BATCH]])
@@ -136,6 +152,37 @@ def train(docs: DataFrame, frequent, rounds: int = ROUNDS) -> np.ndarray:
     return weights
 
 
+def _scores(frequent, weights, totals: np.ndarray):
+    """For each text a row with the score of its tokens, then one for each distinct word that shares a token."""
+    within = np.zeros(TOKENS)
+    within[OWN_TOKENS + 1 :] = np.log(np.maximum(totals, 1))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = Network(weights.value)
+        for batch in slices(batches, "text"):
+            words, tokens, around, first = _tokens(batch.column("text"), frequent.value)
+            sums = np.concatenate([[0], np.cumsum(network.log_probability(tokens, around) - within[tokens])])
+            row = batch.column("row").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), pa.array(mix(row.astype(np.uint64)).view(np.int64)),
+                 pa.array(np.zeros(len(row), np.int64)), pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])], NAMES)
+
+            shared = np.flatnonzero(tokens > OWN_TOKENS)
+            owner, words = np.repeat(np.arange(len(row)), np.diff(first))[shared], words[shared]
+            order = np.lexsort((words, owner))
+            owner, words = owner[order], words[order]
+            new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (words[1:] != words[:-1])])[: len(words)])
+            none = pa.nulls(len(new), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(row[owner[new]]), none, pa.array(words[new].view(np.int64)), pa.array(np.diff(new, append=len(words))),
+                 none, pa.nulls(len(new), pa.float64())], NAMES)
+
+    return run
+
+
+NAMES = ["row", "doc_id", "word", "n", "n_tokens", "score"]
+
+
 def pseudo_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """``doc_id, n_tokens, log_likelihood, per_token`` of every document, under a network trained on all of them.
 
@@ -143,17 +190,19 @@ def pseudo_likelihood(docs: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     get equal scores.  An empty table gives an empty result.
     """
     context = docs.sparkSession.sparkContext
-    frequent = context.broadcast(frequent_words(docs))
+    counts = word_counts(docs)
+    words, totals = vocabulary(counts)
+    frequent = context.broadcast(words)
     weights = context.broadcast(train(docs, frequent, rounds))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = Network(weights.value)
-        for batch in slices(batches, "text"):
-            tokens, around, first = _tokens(batch.column("text"), frequent.value)
-            sums = np.concatenate([[0], np.cumsum(network.log_probability(tokens, around))])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.diff(first)), pa.array(sums[first[1:]] - sums[first[:-1]])],
-                ["doc_id", "n_tokens", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text").mapInArrow(score, "doc_id bigint, n_tokens bigint, log_likelihood double")
-    return scored.withColumn("per_token", F.expr("log_likelihood / nullif(n_tokens, 0)"))
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    scored = rows.mapInArrow(_scores(frequent, weights, totals), "row bigint, doc_id bigint, word bigint, n bigint, n_tokens bigint, score double")
+    # A word seen once adds log(1) = 0, so it needs no partner; a text's own row has n = 0.
+    repeated = counts.filter("n > 1").select("word", F.log("n").alias("log_n"))
+    return (
+        scored.join(repeated, "word", "left")
+        .groupBy("row")
+        .agg(F.max("doc_id").alias("doc_id"), F.sum("n_tokens").alias("n_tokens"),
+             (F.sum("score") + F.sum(F.col("n") * F.coalesce("log_n", F.lit(0.0)))).alias("log_likelihood"))
+        .select("doc_id", "n_tokens", "log_likelihood", F.expr("log_likelihood / nullif(n_tokens, 0)").alias("per_token"))
+    )

@@ -8,8 +8,10 @@ import os
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,3 +236,21 @@ def test_network_prefers_words_in_their_place(spark, empty):
     assert got[0]["per_token"] > got[100]["per_token"] and got[0]["n_tokens"] == 420
     assert (got[101]["n_tokens"], got[101]["log_likelihood"], got[101]["per_token"]) == (0, 0.0, None)
     assert masked_lm.pseudo_likelihood(empty).count() == 0
+
+
+def test_words_that_share_a_token_keep_their_own_probability(spark):
+    key = lambda words: masked_lm.Texts(pa.array([" ".join(words)])).word_hashes().view(np.int64) % masked_lm.SHARED_TOKENS
+    rare = [f"r{i}" for i in range(500)]
+    often, once = [w for w, k in zip(rare, key(rare)) if k == 5][:2]
+    table = [(i, " ".join(f"w{j}" for j in range(masked_lm.OWN_TOKENS))) for i in range(9)]
+    table += [(100 + i, f"w1 {often} w2") for i in range(5)] + [(200, f"w1 {once} w2"), (200, f"w1 {often} {often} w2")]
+    got = masked_lm.pseudo_likelihood(spark.createDataFrame(table, "doc_id bigint, text string")).collect()
+    score = {(r["doc_id"], r["n_tokens"]): r["log_likelihood"] for r in got}
+    assert len(got) == len(table) and np.isclose(score[100, 3] - score[200, 3], np.log(7))
+
+
+def test_network_trains_on_every_word():
+    weights, frequent = masked_lm.Network.fresh().weights, np.zeros(0, np.uint64)
+    texts = pa.RecordBatch.from_arrays([pa.array(["one two three four five", "six seven"])], ["text"])
+    (learned,) = masked_lm._fit(SimpleNamespace(value=frequent), SimpleNamespace(value=weights))(iter([texts]))
+    assert learned.column("seen")[0].as_py() == 7
