@@ -1,6 +1,7 @@
 """Boilerplate lines by how common they are within one site.
 
-A line is boilerplate on a host when the share of that host's pages containing it exceeds a ratio.
+A line is boilerplate on a host when the share of that host's pages containing it exceeds a ratio,
+however few pages the host has; a line on a single page never is.
 Pages with equal text count once, so a page that was merely copied does not turn its own lines into
 boilerplate.
 """
@@ -10,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BOILERPLATE_RATIO = 0.05
-LEAST_PAGES = 10
+BOILERPLATE_RATIO = 0.085
 
 
 def html_lines(html: Column) -> Column:
@@ -21,7 +21,7 @@ def html_lines(html: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"<[^>]*>", ""), r"\s*\n\s*", "\n")
 
 
-def boilerplate_lines(docs: DataFrame, text: Column, host: Column, ratio: float, least_pages: int) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, text: Column, host: Column, ratio: float) -> DataFrame:
     """(host, line key) of every line on more than ``ratio`` of its host's distinct pages."""
     page = docs.select(host.alias("host"), F.xxhash64(text).alias("page"), _keys(text).alias("keys"))
     lines = (
@@ -29,7 +29,7 @@ def boilerplate_lines(docs: DataFrame, text: Column, host: Column, ratio: float,
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("pages"))
-        .filter(F.col("pages") >= least_pages)
+        .filter(F.col("pages") > 1)
     )
     totals = page.select("host", "page").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("total"))
     return lines.join(totals, "host").filter(F.col("pages") > ratio * F.col("total")).select("host", "line")
@@ -46,7 +46,6 @@ def drop_boilerplate(
     text: Column,
     host: Column,
     ratio: float = BOILERPLATE_RATIO,
-    least_pages: int = LEAST_PAGES,
 ) -> DataFrame:
     """Each document's own columns in the struct ``row``, its ``kept`` text, ``n_lines`` and ``n_removed``.
 
@@ -55,7 +54,7 @@ def drop_boilerplate(
     same lines.  Blank lines are never boilerplate.  An empty table gives an empty result.
     """
     host = F.coalesce(host, F.lit(""))
-    common = boilerplate_lines(docs, text, host, ratio, least_pages)
+    common = boilerplate_lines(docs, text, host, ratio)
     found = (
         docs.select(F.col(id_col).alias("id"), host.alias("host"), F.explode(F.array_distinct(_keys(text))).alias("line"))
         .join(common, ["host", "line"])

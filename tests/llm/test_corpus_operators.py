@@ -175,6 +175,15 @@ def test_boilerplate_lines_go_within_their_site(spark):
     assert got[300] is None and got[301] == "" and len(got) == len(pages)
 
 
+def test_boilerplate_lines_go_on_small_sites_too(spark):
+    pages = [(i, f"menu\nstory {i}", "a") for i in range(3)] + [(10, "menu\nalone", "b")]
+    pages += [(100 + i, f"twice\nnews {i}" if i < 2 else f"news {i}", "c") for i in range(40)]
+    table = spark.createDataFrame(pages, "page_id bigint, text string, host string")
+    got = {r["row"]["page_id"]: r["kept"] for r in line_dedup.drop_boilerplate(table, "page_id", F.col("text"), F.col("host")).collect()}
+    assert [got[i] for i in range(3)] == ["story 0", "story 1", "story 2"]
+    assert got[10] == "menu\nalone" and got[100] == "twice\nnews 0"
+
+
 def test_fingerprint_marks(spark, docs):
     got = docs.select("doc_id", "text", fingerprints.marks(F.col("text")).alias("m")).select(
         "doc_id", "text", fingerprints.mark_hashes(F.col("m")).alias("h"), fingerprints.mark_positions(F.col("m")).alias("p")).collect()
