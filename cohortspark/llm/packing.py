@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -35,11 +36,15 @@ CACHED_WORDS = 500_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: White space of any kind beside a space; a token can span both.
+WIDE_SPACE = re.compile(r" \s|\s ")
+
+
 class WordIds(dict):
     """Token ids of a word with the space before it, as packed bytes, remembered per task.
 
     A byte-level tokenizer never joins a word with the single space after it, so the ids of a text
-    without double spaces are the ids of its words in order.
+    whose spaces all stand alone are the ids of its words in order.  Other texts are encoded whole.
     """
 
     def __init__(self, ranks_path: str):
@@ -59,7 +64,7 @@ class WordIds(dict):
         return ids
 
     def text_ids(self, text: str) -> bytes:
-        if "  " in text or "<|" in text:
+        if "<|" in text or WIDE_SPACE.search(text):
             ids = self.encoding.encode(text, allowed_special=self.special, disallowed_special=())
             return np.array(ids, "<u4").tobytes()
         head, *rest = text.split(" ")

@@ -140,6 +140,18 @@ def test_packing_places_every_token(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_tokens_across_unusual_white_space():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    words = packing.WordIds(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    spaces = [" ", "\u00a0", "\n", "\t", "\u3000", "\u2009"]
+    for gap in map("".join, itertools.product(spaces, repeat=4)):
+        text = f"price{gap}total is{gap}"
+        assert np.frombuffer(words.text_ids(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_bin_completion_beats_best_fit():
     counts = np.bincount([6, 5, 5, 4, 4, 3, 3], minlength=11)
     assert len(packing.best_fit(counts, 10)) >= 3
