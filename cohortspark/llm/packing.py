@@ -11,6 +11,7 @@ import base64
 import os
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,13 +111,14 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     return docs.select("doc_id", "text").mapInArrow(_pieces(tokenizer_path, capacity, keep_ids), schema)
 
 
-def fillings(counts: np.ndarray, room: int, allowed: int) -> Iterator[tuple[int, ...]]:
-    """Undominated ways to fill ``room`` with pieces at hand, least waste first, within ``allowed`` waste.
+def fillings(counts: np.ndarray, room: int, allowed: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated ways to fill ``room`` with any number of pieces at hand, least waste first, within ``allowed`` waste.
 
-    One piece dominates several of the same total, because they could take its place elsewhere; so
-    pairs are tried only where no single piece fits as well, and triples only where no pair does.
+    One piece dominates several of the same total, because they could take its place elsewhere.  So a
+    filling is passed over if some of its pieces add up to a piece that is still at hand.  A None
+    stands for a dead end, so that the caller can count the work.
     """
-    sizes = np.flatnonzero(counts[: room + 1])
+    sizes = reach = None
     for waste in range(min(room, allowed) + 1):
         goal = room - waste
         if goal == 0:
@@ -124,22 +126,52 @@ def fillings(counts: np.ndarray, room: int, allowed: int) -> Iterator[tuple[int,
         elif counts[goal]:
             yield (goal,)
         else:
-            big = sizes[(2 * sizes >= goal) & (sizes < goal)][::-1]
-            small = goal - big
-            pairs = np.flatnonzero((counts[small] > 0) & ((small != big) | (counts[big] > 1)))
-            for i in pairs[:8]:
-                yield (int(big[i]), int(small[i]))
-            if not len(pairs):
-                for first in sizes[(3 * sizes >= goal) & (sizes < goal)][::-1][:64]:
-                    rest = goal - int(first)
-                    left = counts.copy()
-                    left[first] -= 1
-                    second = np.arange(min(int(first), rest - 1), (rest - 1) // 2, -1)
-                    third = rest - second
-                    fit = np.flatnonzero((left[second] > 0) & (left[third] > 0) & ((second != third) | (left[second] > 1)))
-                    if len(fit):
-                        yield (int(first), int(second[fit[0]]), int(third[fit[0]]))
-                        break
+            if sizes is None:
+                sizes = np.flatnonzero(counts[: room + 1]).tolist()
+                reach = _reachable(counts, sizes, room)
+                at_hand = sum(1 << size for size in sizes)
+            if reach[-1] >> goal & 1:
+                yield from _exact(counts, sizes, reach, at_hand, len(sizes), goal, 1)
+
+
+def _reachable(counts: np.ndarray, sizes: list[int], room: int) -> list[int]:
+    """For each number of smallest sizes, the totals that their pieces can have, as bits."""
+    reach, inside = [1], (1 << room + 1) - 1
+    for size in sizes:
+        totals, left, step = reach[-1], min(int(counts[size]), room // size), 1
+        while left:
+            step = min(step, left)
+            totals |= totals << size * step & inside
+            left, step = left - step, 2 * step
+        reach.append(totals)
+    return reach
+
+
+def _exact(counts: np.ndarray, sizes: list[int], reach: list[int], at_hand: int, below: int, goal: int, sums: int) -> Iterator[tuple[int, ...] | None]:
+    """Undominated sets of pieces from the first ``below`` sizes with the total ``goal``, largest pieces first.
+
+    ``sums`` has the totals of all subsets of the pieces chosen before, and ``at_hand`` the sizes left, as bits.
+    """
+    if not goal:
+        yield ()
+        return
+    for i in range(min(below, bisect_right(sizes, goal)) - 1, -1, -1):
+        if not reach[i + 1] >> goal & 1:
+            return
+        size, grown, ways = sizes[i], [sums], []
+        for times in range(1, min(int(counts[size]), goal // size) + 1):
+            added = grown[-1] << size
+            if (added & ~(1 << size)) & at_hand:
+                break
+            grown.append(grown[-1] | added)
+            if reach[i] >> goal - size * times & 1:
+                ways.append(times)
+        for times in reversed(ways):
+            left = at_hand & ~(1 << size) if times == counts[size] else at_hand
+            for rest in _exact(counts, sizes, reach, left, i, goal - size * times, grown[times]):
+                yield rest if rest is None else (size,) * times + rest
+        if not ways:
+            yield None
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:
@@ -158,6 +190,10 @@ def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], i
     return [(tuple(b), 1) for bins in open_bins.values() for b in bins]
 
 
+#: What a search gets when there are no more fillings.
+END = (-1,)
+
+
 def complete_bins(counts: np.ndarray, capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[tuple[tuple[int, ...], int]]:
     """Pack ``counts[size]`` pieces of each size; returns (sizes in one sequence, number of such sequences).
 
@@ -185,8 +221,10 @@ def complete_bins(counts: np.ndarray, capacity: int = CAPACITY, steps: int = SEA
             counts[top] -= 1
             options = fillings(counts.copy(), capacity - top, allowed)
             counts[top] += 1
-        filling = next(options, None)
-        if filling is not None:
+        filling = next(options, END)
+        if filling is None:
+            continue
+        if filling is not END:
             held = (top, *filling)
             spare = capacity - sum(held)
             if spare > allowed:

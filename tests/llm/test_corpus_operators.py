@@ -158,6 +158,20 @@ def test_bin_completion_beats_best_fit():
     assert sum(times for _, times in packing.complete_bins(counts, 10)) == 3
 
 
+def test_bin_completion_takes_any_number_of_pieces():
+    counts = np.bincount([500] * 100 + [387] * 400, minlength=2049)
+    assert sum(times for _, times in packing.complete_bins(counts, 2048)) == 100
+    counts = np.bincount([2, 2, 2, 3, 3, 5, 7], minlength=13)
+    got = [f for f in packing.fillings(counts, 12, 0) if f is not None]
+    every = {tuple(sorted(c, reverse=True)) for n in range(1, 8) for c in itertools.combinations([2, 2, 2, 3, 3, 5, 7], n) if sum(c) == 12}
+
+    def dominated(filling):
+        return any(np.bincount(filling, minlength=13)[sum(part)] < counts[sum(part)]
+                   for n in range(2, len(filling) + 1) for part in itertools.combinations(filling, n))
+
+    assert len(got) == len(set(got)) and set(got) == {f for f in every if not dominated(f)}
+
+
 def test_rule_ledger(docs, empty):
     got = {r["row"]["doc_id"]: r for r in quality_rules.rule_ledger(docs).collect()}
     for doc, text, _, n in rows():
