@@ -22,18 +22,17 @@ from cohortspark.llm.text_arrays import mix, slices
 
 SPACE = "▁"
 
-#: Longest substring that is looked up, and longest word; longer ones are cut before the lattice.
+#: Longest substring that is looked up.
 PIECE_CHARS = 16
-WORD_CHARS = 32
 
 #: A word is a run of spaces with what follows up to the next space or line end, or such a run alone.
-WORDS = re.compile(rf"{SPACE}{{0,{WORD_CHARS}}}[^{SPACE}\n]{{1,{WORD_CHARS}}}|{SPACE}{{1,{WORD_CHARS}}}|\n")
+WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
 #: Stands for a space mark that the text itself has.
 KEPT_MARK = "\ufffe"
 
-#: Words encoded together, which bounds the memory of their lattice.
-WORDS_AT_ONCE = 100_000
+#: Characters of words encoded together, which bounds the memory of their lattice; a longer word is encoded alone.
+CHARS_AT_ONCE = 1_000_000
 
 #: Substrings are looked up by a polynomial hash; a table over its first bits passes over most that are no pieces.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -120,29 +119,40 @@ def _lattice(codes: np.ndarray, left: np.ndarray, pieces: PieceIndex) -> np.ndar
     return lattice
 
 
+def _part_starts(lattice: np.ndarray) -> np.ndarray:
+    """For each position and the end: does no piece span the place before it?"""
+    n = lattice.shape[1]
+    longest = PIECE_CHARS - np.argmax(lattice[::-1] >= 0, axis=0)
+    begins = np.minimum.accumulate((np.arange(n) - longest + 1)[::-1])[::-1]
+    return np.append(begins >= np.arange(n), True)
+
+
 def best_paths(words: list[str], pieces: PieceIndex) -> tuple[np.ndarray, np.ndarray]:
     """Ids of the best-scoring pieces of all words in a row, and the number of ids of each word.
 
-    The fold goes over positions, for all words at once.  Of equal scores, the longer last piece wins.
+    Words of any length are cut only where no piece spans the cut, which leaves the best path as it is.
+    The fold goes over positions, for all parts at once.  Of equal scores, the longer last piece wins.
     """
     chars, codes = _codes("".join(words))
     lengths = np.fromiter(map(len, words), np.int64, len(words))
-    ends = np.cumsum(lengths)
-    depth = np.arange(len(chars)) - np.repeat(ends - lengths, lengths)
-    lattice = _lattice(codes, np.repeat(lengths, lengths) - depth, pieces)
-
-    best, sizes = np.zeros(len(chars)), np.zeros(len(chars), np.int64)
-    order = np.argsort(depth.astype(np.uint8), kind="stable")
-    for d, at in enumerate(np.split(order, np.cumsum(np.bincount(depth))[:-1]) if len(chars) else []):
-        top, chosen = np.full(len(at), -np.inf), np.zeros(len(at), np.int64)
-        for size in range(1, min(d + 1, PIECE_CHARS) + 1):
-            total = pieces.scores[lattice[size, at]] + (best[at - size] if size <= d else 0.0)
-            better = total >= top
-            top[better], chosen[better] = total[better], size
-        best[at], sizes[at] = top, chosen
+    ends, here = np.cumsum(lengths), np.arange(len(chars))
+    lattice = _lattice(codes, np.repeat(ends, lengths) - here, pieces)
+    first = _part_starts(lattice)
+    depth = here - np.maximum.accumulate(np.where(first[:-1], here, 0))
+
+    # ``before`` has the score of the best path up to each position, which is 0 where a part starts.
+    before, sizes = np.zeros(len(chars) + 1), np.zeros(len(chars), np.int64)
+    order = np.argsort(depth.astype(np.min_scalar_type(depth.max(initial=0))), kind="stable")
+    spans = np.arange(PIECE_CHARS, 0, -1)[:, None]
+    bounds = np.concatenate([[0], np.cumsum(np.bincount(depth))]).tolist()
+    for d, (a, b) in enumerate(zip(bounds, bounds[1:])):
+        at, span = order[a:b], spans[-d - 1 :] if d < PIECE_CHARS else spans
+        total = pieces.scores[lattice[span, at]] + before[at + 1 - span]
+        sizes[at] = span[total.argmax(0), 0]
+        before[at + 1] = np.where(first[at + 1], 0.0, total.max(0))
 
     on_path = np.zeros(len(chars), bool)
-    at = ends - 1
+    at = np.flatnonzero(first[1:])
     while len(at):
         on_path[at] = True
         at = (at - sizes[at])[depth[at] >= sizes[at]]
@@ -167,7 +177,9 @@ def _encoded(rows: list[tuple[str, int, float]], first_byte: int):
             numbers: dict[str, int] = {}
             uses = [[numbers.setdefault(word, len(numbers)) for word in _words(text.as_py())] for text in batch.column("text")]
             words = list(numbers)
-            found = [best_paths(words[i : i + WORDS_AT_ONCE], pieces) for i in range(0, max(len(words), 1), WORDS_AT_ONCE)]
+            group = np.cumsum([len(word) for word in words]) // CHARS_AT_ONCE
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(words)]
+            found = [best_paths(words[a:b], pieces) for a, b in zip(cuts, cuts[1:])]
             path, n_ids = map(np.concatenate, zip(*found))
             word = np.fromiter(chain.from_iterable(uses), np.int64)
             n = n_ids[word]

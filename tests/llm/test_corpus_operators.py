@@ -250,6 +250,22 @@ def test_best_paths_match_every_way_to_cut_a_word():
     assert list(ids[offsets[-2]:]) == [0, 100 + 0xC3, 100 + 0xA9, 1]
 
 
+def test_best_paths_of_long_words():
+    known = {"a": -3.0, "b": -3.0, "ab": -4.0, "ba": -4.5, "aab": -5.0, "c": -1.0}
+    index = piece_lattice.PieceIndex([(p, i, s) for i, (p, s) in enumerate(known.items())], 100)
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abc", (5, 5, weight), k=n)) for weight in (0, 1) for n in (31, 32, 33, 70, 1000)]
+    words = [word for text in texts for word in piece_lattice._words(text)]
+    assert words == [piece_lattice.SPACE + text for text in texts]
+    ids, sizes = piece_lattice.best_paths(texts, index)
+    for text, path in zip(texts, np.split(ids, np.cumsum(sizes)[:-1])):
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            best.append(max(best[end - n] + known[text[end - n : end]] for n in (1, 2, 3) if n <= end and text[end - n : end] in known))
+        pieces = [list(known)[i] for i in path]
+        assert "".join(pieces) == text and sum(known[p] for p in pieces) == best[-1]
+
+
 def test_character_model_keeps_text_like_the_trusted(spark):
     rng = random.Random(1)
     good = lambda: " ".join(rng.choice(["the", "rain", "falls", "on", "green", "hills"]) for _ in range(80))
