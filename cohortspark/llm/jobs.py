@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.llm import (
+    exact_dedup,
     fingerprints,
     jaccard_join,
     line_dedup,
@@ -16,6 +19,7 @@ from cohortspark.llm import (
     piece_lattice,
     quality_rules,
     suffix_dedup,
+    token_alignment,
 )
 from cohortspark.sources.tables import table_path
 
@@ -110,3 +114,18 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     pieces = piece_lattice.piece_table(spark)
     round_trip = piece_lattice.decode(F.col("ids"), pieces) == F.coalesce("text", F.lit(""))
     return piece_lattice.encode(docs, pieces).select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_ids"), round_trip.alias("round_trip"))
+
+
+def token_alignment_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in every document.
+
+    Both vocabularies are read from the folder named by TOKENIZER_DIR.
+    """
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks, model = os.path.join(folder, "byte_bpe_50k.tiktoken"), os.path.join(folder, "piece_bpe_32k.model")
+    return token_alignment.align_tokens(documents(spark, tables_dir), ranks, model)
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the copy of its text that stays, which is the one with the largest id."""
+    return exact_dedup.exact_copies(documents(spark, tables_dir))
