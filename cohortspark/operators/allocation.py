@@ -75,19 +75,42 @@ CAPITATION_MODELS: list[tuple[str, tuple]] = [
 ]
 
 
-def pay_models(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Pay of each provider row under the ten models; npi is dropped and identical rows merge."""
-    rows = join_null_safe(features.select(*PAY_INPUTS).distinct(), pools, ["practiceid"], "left")
+def with_pay(rows: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Add the ten pay columns to provider rows, from their practice's pool."""
+    rows = join_null_safe(rows, pools, ["practiceid"], "left")
     cap = F.try_divide(F.col("pool") * F.col("panel"), F.col("prac_panel"))
     models = {"ffs_salary": F.col("gross_rev") * F.lit(1 - config.overhead)}
     for name, adjusters in CAPITATION_MODELS:
         models[name] = allocate(cap, adjusters)
     rest = round(1 - config.ffs_share, 12)
     rows = rows.select(*rows.columns, *[c.cast("double").alias(n) for n, c in models.items()])
-    rows = rows.withColumns(
+    return rows.withColumns(
         {
             "hybrid_charl": blend([(config.ffs_share, F.col("ffs_salary")), (rest, F.col("cap_salary_ra_charl"))]),
             "hybrid_hcc": blend([(config.ffs_share, F.col("ffs_salary")), (rest, F.col("cap_salary_ra_hcc"))]),
         }
     )
-    return rows.select(*PAY_COLUMNS).distinct()
+
+
+def pay_models(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Pay of each provider row under the ten models; npi is dropped and identical rows merge."""
+    return with_pay(features.select(*PAY_INPUTS).distinct(), pools, config).select(*PAY_COLUMNS).distinct()
+
+
+def provider_pay_impact(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
+    """Each provider's pay in each of its practices, one row per model, and its ratio to fee-for-service pay.
+
+    A provider's features don't depend on the specialty, so a second specialty adds no row.
+    """
+    providers = features.select([c for c in PAY_INPUTS if c != "spec"]).dropDuplicates(["npi", "practiceid"])
+    models = F.array(*(F.struct(F.lit(m).alias("model"), F.col(m).alias("pay")) for m in config.pay_outcomes))
+    paid = with_pay(providers, pools, config).select("npi", "practiceid", "prov_gdr", "ffs_salary", F.explode(models).alias("m"))
+    return paid.select(
+        "npi", "practiceid", "m.model", "prov_gdr", "m.pay", F.try_divide("m.pay", "ffs_salary").alias("ratio"))
+
+
+def practice_pool_balance(impact: DataFrame, pools: DataFrame) -> DataFrame:
+    """What each model pays out in a practice, against the practice's pool."""
+    paid = impact.groupBy("practiceid", "model").agg(F.count(F.lit(1)).alias("providers"), strict_sum("pay").alias("total_pay"))
+    return join_null_safe(paid, pools.select("practiceid", "pool"), ["practiceid"], "left").select(
+        "practiceid", "model", "providers", "pool", "total_pay", F.try_divide("total_pay", "pool").alias("ratio"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortspark.functions.running import running_totals
 from cohortspark.operators.describe import FEATURE_VARIABLES, chi_square_test, describe_categorical, stratified_report
 from cohortspark.operators.matching import EXACT_COVARIATES, NUMERIC_COVARIATES
 
@@ -50,15 +51,9 @@ def _numeric_balance(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
         F.sum(F.when(F.col("g") == 1, F.col("w")).otherwise(0.0)).alias("wt"),
         F.sum(F.when(F.col("g") == 0, F.col("w")).otherwise(0.0)).alias("wc"),
     )
-    totals = Window.partitionBy("sample", "covariate")
-    running = totals.orderBy("x").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    diff = F.abs(
-        F.try_divide(F.sum("wt").over(running), F.sum("wt").over(totals))
-        - F.try_divide(F.sum("wc").over(running), F.sum("wc").over(totals))
-    )
-    ecdf = per_x.select("sample", "covariate", diff.alias("d")).groupBy("sample", "covariate").agg(
-        F.avg("d").alias("ecdf_mean"), F.max("d").alias("ecdf_max")
-    )
+    shares = running_totals(per_x, ["sample", "covariate"], "x", ["wt", "wc"])
+    diff = F.abs(F.try_divide("wt_upto", "wt_all") - F.try_divide("wc_upto", "wc_all"))
+    ecdf = shares.groupBy("sample", "covariate").agg(F.avg(diff).alias("ecdf_mean"), F.max(diff).alias("ecdf_max"))
     return pivot.join(ecdf, ["sample", "covariate"], "left").select(
         "sample", "covariate", "mean_t", "mean_c", F.try_divide(F.col("var_t"), F.col("var_c")).alias("var_ratio"),
         "ecdf_mean", "ecdf_max",
@@ -96,16 +91,14 @@ def _level_balance(rows: DataFrame, exact: Sequence[str], levels_from: str) -> D
     )
 
 
-def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_gdr") -> DataFrame:
-    """Balance rows for sample 'all' (every coarsened row, weight 1) and 'matched' (matching weights).
+def indicator_names(coarsened: DataFrame) -> DataFrame:
+    """Names of the indicator covariates: one per level of every exact covariate."""
+    levels = F.array(*(F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in EXACT_COVARIATES))
+    return coarsened.select(F.explode(levels).alias("covariate")).where("covariate IS NOT NULL").distinct()
 
-    The standardised difference divides by the treated rows' sample SD in 'all', for both samples.
-    """
-    rows = _sample_rows(coarsened, "all", group, None).unionByName(_sample_rows(matched, "matched", group, "weight"))
-    numeric = _numeric_balance(rows, NUMERIC_COVARIATES)
-    levels = _level_balance(rows, EXACT_COVARIATES, "all")
-    out = numeric.unionByName(levels)
-    # Treated SD in 'all': numeric covariates directly, indicators from the level share.
+
+def treated_sd(coarsened: DataFrame, group: str = "prov_gdr") -> DataFrame:
+    """Sample SD ``s`` of every covariate among the treated rows; an indicator's follows from its level's share."""
     treated = coarsened.where(F.col(group) == 1)
     sd_num = treated.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("covariate"), F.col(c).cast("double").alias("x")) for c in NUMERIC_COVARIATES])).alias("v")
@@ -119,7 +112,19 @@ def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_g
         F.concat(F.col("name"), F.lit("="), F.col("level")).alias("covariate"),
         F.when(F.col("n_t") > 1, F.sqrt(p * (1 - p) * F.col("n_t") / (F.col("n_t") - 1))).alias("s"),
     )
-    sd = sd_num.unionByName(sd_lv)
+    return sd_num.unionByName(sd_lv)
+
+
+def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_gdr") -> DataFrame:
+    """Balance rows for sample 'all' (every coarsened row, weight 1) and 'matched' (matching weights).
+
+    The standardised difference divides by the treated rows' sample SD in 'all', for both samples.
+    """
+    rows = _sample_rows(coarsened, "all", group, None).unionByName(_sample_rows(matched, "matched", group, "weight"))
+    numeric = _numeric_balance(rows, NUMERIC_COVARIATES)
+    levels = _level_balance(rows, EXACT_COVARIATES, "all")
+    out = numeric.unionByName(levels)
+    sd = treated_sd(coarsened, group)
     # Each covariate has its row in both samples, also where a sample is empty.
     named = coarsened.sparkSession.createDataFrame([(c,) for c in NUMERIC_COVARIATES], "covariate string")
     found = out.unionByName(named, allowMissingColumns=True).groupBy("covariate").agg(F.collect_list(F.struct(*out.columns)).alias("found"))
@@ -134,6 +139,36 @@ def match_balance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_g
     )
 
 
+def match_pair_distance(coarsened: DataFrame, matched: DataFrame, group: str = "prov_gdr") -> DataFrame:
+    """Mean absolute difference of every covariate over all treated-control pairs of a stratum.
+
+    The pairs are never built: over the sorted values of a stratum, running counts and sums of each
+    group give every value's distance to the lower values of the other group.  ``std_pair_dist``
+    divides by the treated rows' SD before matching.  Exact covariates agree within every pair.
+    """
+    t, c = F.count_if(F.col(group) == 1), F.count_if(F.col(group) == 0)
+    cells = F.array(*(F.struct(F.lit(name).alias("covariate"), F.col(name).cast("double").alias("x")) for name in NUMERIC_COVARIATES))
+    per_x = matched.select("stratum", group, F.explode(cells).alias("v")).where("v.x IS NOT NULL")
+    per_x = per_x.groupBy("stratum", "v.covariate", "v.x").agg(t.cast("double").alias("nt"), c.cast("double").alias("nc"))
+    per_x = per_x.withColumns({"st": F.col("nt") * F.col("x"), "sc": F.col("nc") * F.col("x")})
+    runs = running_totals(per_x, ["stratum", "covariate"], "x", ["nt", "nc", "st", "sc"])
+
+    def to_lower(own: str, other: str) -> Column:
+        return F.col(f"n{own}") * (F.col("x") * F.col(f"n{other}_upto") - F.col(f"s{other}_upto"))
+
+    strata = runs.groupBy("stratum", "covariate").agg(
+        (F.first("nt_all") * F.first("nc_all")).alias("pairs"), F.sum(to_lower("t", "c") + to_lower("c", "t")).alias("distance"))
+    numeric = strata.groupBy("covariate").agg(F.sum("pairs").cast("bigint").alias("pairs"), F.sum("distance").alias("distance"))
+    every = matched.groupBy("stratum").agg((t * c).alias("pairs")).agg(F.sum("pairs").alias("every")).first()["every"] or 0
+    exact = ~F.col("covariate").isin(NUMERIC_COVARIATES)
+    named = coarsened.sparkSession.createDataFrame([(name,) for name in NUMERIC_COVARIATES], "covariate string")
+    rows = indicator_names(coarsened).unionByName(named).join(treated_sd(coarsened, group), "covariate", "left").join(numeric, "covariate", "left")
+    pairs = F.when(exact, F.lit(every)).otherwise(F.coalesce("pairs", F.lit(0))).cast("bigint")
+    distance = F.when(pairs > 0, F.when(exact, F.lit(0.0)).otherwise(F.col("distance") / pairs))
+    return rows.select(
+        "covariate", pairs.alias("pairs"), distance.alias("pair_dist"), F.when(F.col("s") > 0, distance / F.col("s")).alias("std_pair_dist"))
+
+
 def cohort_report(df: DataFrame, sample: str, strata: str = "prov_gdr", variables: Sequence[str] = FEATURE_VARIABLES) -> DataFrame:
     """One sample of the cohort table: 'n', numeric variables, then specialty levels with the chi-square p."""
     kept = df.where(F.col(strata).isNotNull())

@@ -1,8 +1,7 @@
 """Median gender gaps within subgroups: by specialty, by calendar year and across hybrid blends.
 
-Each is one grouped percentile over a long table whose grouping keys carry the subgroup, so a
-single shuffle serves every subgroup, outcome and blend share.  Percentiles aggregate partially
-on the map side (value counts per group), so a large subgroup never lands whole in one task.
+Each is one set of quantiles over a long table whose grouping keys carry the subgroup, so the same
+pass serves every subgroup, outcome and blend share, and a large subgroup is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT, StudyConfig
-from cohortspark.operators.quantiles import group_quantile_gaps, long_outcomes
+from cohortspark.operators.quantiles import exact_quantiles, group_quantile_gaps, long_outcomes
 
 # Hybrid blends of the sweep: each pairs fee-for-service pay with one risk-adjusted capitation.
 HYBRID_BASES = [("charl", "cap_salary_ra_charl"), ("hcc", "cap_salary_ra_hcc")]
@@ -49,16 +48,14 @@ def revenue_gap_by_year(annual: DataFrame, limit: int = DEFAULT.volume_limit) ->
         & F.col("gross_rev").isNotNull()
         & F.col("prov_gdr").isNotNull()
     )
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)")
     per = rows.select("enc_year", F.col("prov_gdr").cast("int").alias("g"), F.col("gross_rev").cast("double").alias("value"))
     agg = per.groupBy("enc_year").agg(
         F.count_if(F.col("g") == 0).cast("bigint").alias("n0"),
         F.count_if(F.col("g") == 1).cast("bigint").alias("n1"),
     )
-    med = per.groupBy("enc_year", "g").agg(median.cast("double").alias("q"))
-    m = med.groupBy("enc_year").agg(
-        F.max(F.when(F.col("g") == 0, F.col("q"))).alias("median_m"),
-        F.max(F.when(F.col("g") == 1, F.col("q"))).alias("median_f"),
+    m = exact_quantiles(per, ["enc_year", "g"], [0.5]).groupBy("enc_year").agg(
+        F.max(F.when(F.col("g") == 0, F.col("q0"))).alias("median_m"),
+        F.max(F.when(F.col("g") == 1, F.col("q0"))).alias("median_f"),
     )
     j = agg.join(m, "enc_year", "left")
     return j.select(

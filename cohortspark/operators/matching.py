@@ -65,7 +65,7 @@ def cem_match(
     totals = strata.agg(F.sum("__t").alias("t"), F.sum("__c").alias("c")).first()
     big_t = totals["t"] or 0
     big_c = totals["c"] or 0
-    strata = strata.withColumn("stratum", F.xxhash64(*[F.col(k) for k in keys]))
+    strata = strata.withColumn("stratum", F.xxhash64(*keys, *(F.col(k).isNull() for k in keys)))
     kept = join_null_safe(coarsened.where(g.isin(0, 1)), strata, keys, "inner")
     ratio = float(big_c) / float(big_t) if big_t else None
     weight = F.when(g == 1, F.lit(1.0)).otherwise(

@@ -3,18 +3,20 @@
 A quantile regression of an outcome on one 0/1 regressor splits by group: the intercept is the
 tau-quantile of group 0 and the slope the difference of the groups' tau-quantiles.  The
 tau-quantile of n values is the ceil(n * tau)-th smallest (the lower end where the minimiser is
-not unique).  All outcomes are unpivoted into one long table so a single grouped aggregation
-serves every outcome and quantile.
+not unique).  All outcomes are unpivoted into one long table, reduced to one row per distinct value,
+and running counts (or weights) over the sorted values find every wanted rank.  A group of any size
+is spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT
+from cohortspark.functions.running import running_totals
 from cohortspark.functions.stats import nan_to_null, norm_pdf, norm_ppf, t_quantile_udf, t_two_sided_udf
 
 
@@ -40,12 +42,19 @@ def long_outcomes(
     )
 
 
-def _disc(tau: float, value: str = "value") -> Column:
-    return F.expr(f"percentile_disc({tau!r}) WITHIN GROUP (ORDER BY {value})")
+def exact_quantiles(long: DataFrame, keys: Sequence[str], taus: Sequence[float]) -> DataFrame:
+    """Per ``keys`` the row count ``n`` and ``q0``, ``q1``, ...: the ceil(n * tau)-th smallest ``value`` for each tau."""
+    counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, keys, "value", ["n"])
+    return ranked.groupBy(*keys).agg(
+        F.sum("n").alias("n"),
+        *(F.min(F.when(F.col("n_upto") >= F.ceil(F.col("n_all") * F.lit(float(t))), F.col("value"))).alias(f"q{i}") for i, t in enumerate(taus)))
 
 
-def _approx(tau: float, accuracy: int, value: str = "value") -> Column:
-    return F.percentile_approx(F.col(value), tau, accuracy)
+def approx_quantiles(long: DataFrame, keys: Sequence[str], taus: Sequence[float], accuracy: int) -> DataFrame:
+    """As ``exact_quantiles``, from sketches whose rank error is at most n / ``accuracy``."""
+    return long.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), *(F.percentile_approx("value", t, accuracy).alias(f"q{i}") for i, t in enumerate(taus)))
 
 
 def _skeleton(spark: SparkSession, outcomes: Sequence[str], taus: Sequence[float]) -> DataFrame:
@@ -60,10 +69,8 @@ def group_quantile_gaps(
     approx_accuracy: int | None = None,
 ) -> DataFrame:
     """Per ``keys`` and tau: intercept (group 0 quantile), slope (group 1 minus group 0), n0, n1."""
-    q = (lambda t: _approx(t, approx_accuracy)) if approx_accuracy else _disc
-    per_group = long.groupBy(*keys, "g").agg(
-        F.count(F.lit(1)).alias("n"), *[q(t).alias(f"q{i}") for i, t in enumerate(taus)]
-    )
+    by = [*keys, "g"]
+    per_group = approx_quantiles(long, by, taus, approx_accuracy) if approx_accuracy else exact_quantiles(long, by, taus)
     g0 = per_group.where(F.col("g") == 0).drop("g")
     g1 = per_group.where(F.col("g") == 1).drop("g")
     g0 = g0.select(*keys, F.col("n").alias("n0"), *[F.col(f"q{i}").alias(f"a{i}") for i in range(len(taus))])
@@ -120,18 +127,10 @@ def weighted_quantile_gap_grid(
     """Weighted quantiles: the smallest value whose cumulative group weight reaches tau of the total."""
     long = long_outcomes(df, outcomes, group, weight=weight)
     per_value = long.groupBy("outcome", "g", "value").agg(F.sum("w").alias("wv"))
-    part = Window.partitionBy("outcome", "g")
-    cum = per_value.select(
-        "outcome",
-        "g",
-        "value",
-        F.sum("wv").over(part.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)).alias("cw"),
-        F.sum("wv").over(part).alias("tw"),
-    )
-    per_group = cum.groupBy("outcome", "g").agg(
-        F.first("tw").alias("tw"),
+    per_group = running_totals(per_value, ["outcome", "g"], "value", ["wv"]).groupBy("outcome", "g").agg(
+        F.first("wv_all").alias("tw"),
         *[
-            F.min(F.when(F.col("cw") >= F.lit(float(t)) * F.col("tw") * F.lit(1 - 1e-12), F.col("value"))).alias(f"q{i}")
+            F.min(F.when(F.col("wv_upto") >= F.lit(float(t)) * F.col("wv_all") * F.lit(1 - 1e-12), F.col("value"))).alias(f"q{i}")
             for i, t in enumerate(taus)
         ],
     )
@@ -188,14 +187,12 @@ def quantile_gap_inference(
     n0 = counts.where("g = 0").select("outcome", F.col("ng").alias("n0"))
     n1 = counts.where("g = 1").select("outcome", F.col("ng").alias("n1"))
     sizes = n0.join(n1, "outcome", "full").fillna(0, ["n0", "n1"])
-    taus_df = df.sparkSession.createDataFrame([(float(t),) for t in taus], "tau double")
     per_tau = None
     for t in taus:
         part = sizes.withColumn("tau", F.lit(float(t))).withColumn(
             "h", hall_sheather_bandwidth(F.col("n0") + F.col("n1"), t, level)
         )
         per_tau = part if per_tau is None else per_tau.unionByName(part)
-    del taus_df
     # Ranks requested per group: tau, tau - h and tau + h.
     req = per_tau.select(
         "outcome", "tau", "h",
@@ -207,17 +204,13 @@ def quantile_gap_inference(
         F.greatest(F.lit(1), F.ceil(F.col("ng") * (F.col("tau") - F.col("h")))).alias("r_lo"),
         F.greatest(F.lit(1), F.ceil(F.col("ng") * (F.col("tau") + F.col("h")))).alias("r_hi"),
     )
-    ranked = long.select(
-        "outcome", "g", "value",
-        F.row_number().over(Window.partitionBy("outcome", "g").orderBy("value")).alias("rk"),
-    )
-    def at(rank_col: str, name: str) -> DataFrame:
-        r = req.select("outcome", "tau", "g", F.col(rank_col).alias("rk"))
-        return r.join(ranked, ["outcome", "g", "rk"]).select("outcome", "tau", "g", F.col("value").alias(name))
-
-    vals = req.join(at("r_mid", "q"), ["outcome", "tau", "g"]).join(at("r_lo", "q_lo"), ["outcome", "tau", "g"]).join(
-        at("r_hi", "q_hi"), ["outcome", "tau", "g"]
-    )
+    ranks = req.select("outcome", "tau", "g", F.explode(F.array("r_mid", "r_lo", "r_hi")).alias("rank")).distinct()
+    counts = long.groupBy("outcome", "g", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = running_totals(counts, ["outcome", "g"], "value", ["n"]).withColumnsRenamed({"outcome": "of", "g": "of_g"})
+    # Three ranks per outcome, tau and group, whatever the number of rows.
+    asked = (F.col("of") == F.col("outcome")) & (F.col("of_g") == F.col("g")) & F.col("rank").between(F.col("n_upto") - F.col("n") + 1, F.col("n_upto"))
+    at = ranked.join(F.broadcast(ranks), asked).groupBy("outcome", "tau", "g").agg(F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
+    vals = req.join(at, ["outcome", "tau", "g"]).withColumns({q: F.col("at")[F.col(r)] for q, r in (("q", "r_mid"), ("q_lo", "r_lo"), ("q_hi", "r_hi"))})
     vals = vals.withColumn(
         "v", F.col("tau") * (1 - F.col("tau")) / F.col("ng") * F.pow((F.col("q_hi") - F.col("q_lo")) / (2 * F.col("h")), 2)
     )

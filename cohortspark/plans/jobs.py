@@ -154,6 +154,18 @@ def pay_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Study.from_dir(spark, tables_dir).pay
 
 
+def provider_pay_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each provider would earn under each payment model, against fee-for-service pay."""
+    s = Study.from_dir(spark, tables_dir)
+    return allocation.provider_pay_impact(s.filled, s.pools)
+
+
+def practice_pool_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per practice and payment model: total pay against the pool, to show models that over- or underspend it."""
+    s = Study.from_dir(spark, tables_dir)
+    return allocation.practice_pool_balance(allocation.provider_pay_impact(s.filled, s.pools), s.pools)
+
+
 def cem_coarsen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Providers with their numeric matching covariates cut into equal-width bins."""
     return coarsen_output(Study.from_dir(spark, tables_dir).coarsened)
@@ -263,6 +275,12 @@ def match_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balance.match_balance(s.coarsened, s.matched)
 
 
+def match_pair_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the female and male providers of a matching stratum still are, per covariate."""
+    s = Study.from_dir(spark, tables_dir)
+    return balance.match_pair_distance(s.coarsened, s.matched)
+
+
 def matched_cohort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Provider characteristics by gender for all providers and for the matched ones."""
     s = Study.from_dir(spark, tables_dir)
