@@ -7,29 +7,41 @@ the column is observed, using the current values of the predictors; every missin
 the observed value of a random donor from the leaf its row falls in.  Observed cells never change,
 and each imputed value is an observed value of its column.
 
-Rows are dealt at random into parts of about ``rows_per_part``, and each part runs its own chain, so
-that the work spreads over the cluster and a tree never needs more than one part.  A table of up to
-that many rows is one part.  Random numbers depend on the seed, part, sweep and column only, so a run
-is reproducible.  The state after every sweep is written to ``work_dir``, some sweeps at a time; a
-stopped run goes on from the last ones written.
+Each tree is grown over all rows.  A node with more rows than one task should hold is split by sums over
+all tasks; smaller nodes are handed out, and a task grows the rest of the tree below its node.  A table
+that is one small node goes through several sweeps in a task.  Splits and donors are the same either way:
+random numbers depend on the seed, row, sweep and column only.  The state after every step is written to
+``work_dir``, and a stopped run goes on from the last one written.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.joins import join_null_safe
+from cohortspark.functions.running import running_totals
 from cohortspark.operators.features import DOUBLE_FEATURES
+from cohortspark.session import materialize
 from cohortspark.sources import fs
 
 # Predictors beside the numeric features: the group flag and the specialty, as a category.
 EXTRA_PREDICTORS = ["prov_gdr", "spec"]
 MISSING = "__miss_"
+ROW = "__row"
+LUCK = "__luck"
+
+#: Random numbers of rows are taken modulo this prime, so that their products fit 64 bits.
+PRIME = 2**31 - 1
+
+#: Share of a node's sum of squares below which a split counts as none.
+LEAST_GAIN = 1e-12
 
 
 def predictors_for(column: str, columns: Sequence[str] = DOUBLE_FEATURES) -> list[str]:
@@ -55,27 +67,35 @@ def imputation_summary(features: DataFrame, columns: Sequence[str] = DOUBLE_FEAT
     return long.orderBy("pos").drop("pos")
 
 
+def split_gain(total: float, n: int, below: np.ndarray, n_below: np.ndarray) -> np.ndarray:
+    """Fall in squared error when the ``n_below`` values that sum to ``below`` are parted from the rest of a node."""
+    off = below - n_below * (total / n)
+    return off * off * (1.0 / n_below + 1.0 / (n - n_below))
+
+
 def best_split(x: np.ndarray, y: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
-    """The column and value of ``x`` that split ``y`` with the least squared error; None if nothing does."""
+    """The column and value of ``x`` that split ``y`` with the least squared error; None if nothing does.
+
+    Of equal splits the first column's lowest value counts.
+    """
     n = len(y)
     if n < 2 * min_leaf:
         return None
     order = np.argsort(x, axis=0, kind="stable")
     ranked = np.take_along_axis(x, order, axis=0)[min_leaf - 1 : n - min_leaf + 1]
-    centred = y - y.mean()
-    sums = np.cumsum(centred[order], axis=0)[min_leaf - 1 : n - min_leaf]
-    left = np.arange(min_leaf, n - min_leaf + 1)[:, None]
-    gain = np.where(ranked[:-1] < ranked[1:], sums**2 * (1 / left + 1 / (n - left)), 0.0)
-    row, column = np.unravel_index(np.argmax(gain), gain.shape)
-    if gain[row, column] <= 1e-12 * (centred @ centred):
+    below = np.cumsum(y[order], axis=0)
+    n_below = np.arange(min_leaf, n - min_leaf + 1)[:, None]
+    gain = np.where(ranked[:-1] < ranked[1:], split_gain(below[-1, 0], n, below[min_leaf - 1 : n - min_leaf], n_below), 0.0)
+    column, row = np.unravel_index(np.argmax(gain.T), gain.T.shape)
+    if gain[row, column] <= LEAST_GAIN * (y @ y):
         return None
     return int(column), ranked[row, column]
 
 
-def draw_from_leaves(x: np.ndarray, y: np.ndarray, to: np.ndarray, min_leaf: int, rng: np.random.Generator) -> np.ndarray:
-    """For each row of ``to``, the ``y`` of a random row of its leaf in a tree grown on ``x`` and ``y``.
+def draw_from_leaves(x: np.ndarray, y: np.ndarray, to: np.ndarray, picks: np.ndarray, min_leaf: int) -> np.ndarray:
+    """For each row of ``to``, the ``y`` of one row of its leaf in a tree grown on ``x`` and ``y``.
 
-    Branches that no row of ``to`` falls into are not grown.
+    A leaf of n rows gives its row number ``pick`` modulo n.  Branches that no row of ``to`` falls into are not grown.
     """
     drawn = np.empty(len(to))
     branches = [(np.arange(len(y)), np.arange(len(to)))]
@@ -85,7 +105,7 @@ def draw_from_leaves(x: np.ndarray, y: np.ndarray, to: np.ndarray, min_leaf: int
             continue
         split = best_split(x[rows], y[rows], min_leaf)
         if split is None:
-            drawn[asking] = rng.choice(y[rows], len(asking))
+            drawn[asking] = y[rows][picks[asking] % len(rows)]
             continue
         column, value = split
         low, low_asking = x[rows, column] <= value, to[asking, column] <= value
@@ -93,45 +113,120 @@ def draw_from_leaves(x: np.ndarray, y: np.ndarray, to: np.ndarray, min_leaf: int
     return drawn
 
 
-def _chain(
-    columns: Sequence[str], imputed: Sequence[str], spare: dict[str, float], done: int, last: int, seed: int, min_leaf: int
-) -> Callable[[pa.Table], pa.Table]:
-    """Run sweeps ``done + 1`` to ``last`` on one part and return its state after each."""
+def _factor(seed: int, sweep: int, column: int) -> int:
+    """Turns a row's own random number into another one for every sweep and column."""
+    return int(np.random.default_rng([seed, sweep, column]).integers(1, PRIME))
 
-    def run(part: pa.Table) -> pa.Table:
-        part = part.sort_by("__row")
-        number = part["__part"][0].as_py()
-        x = np.column_stack([*(part[c].to_numpy().astype(float) for c in columns), part["prov_gdr"].fill_null(-1).to_numpy(), np.zeros(len(part))])
-        missing = {c: part[MISSING + c].to_numpy() for c in imputed}
-        spec = part["spec"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-        place = {c: list(columns).index(c) for c in imputed}
-        if done == 0:
-            for j, c in enumerate(imputed):
-                observed = x[~missing[c], place[c]]
-                rng = np.random.default_rng([seed, number, 0, j])
-                x[missing[c], place[c]] = rng.choice(observed, missing[c].sum()) if len(observed) else spare[c]
+
+def _sweeps_in_one_node(columns: Sequence[str], imputed: Sequence[str], done: int, last: int, seed: int, min_leaf: int) -> Callable[[pa.Table], pa.Table]:
+    """Run sweeps ``done + 1`` to ``last`` on a table that fits one node, and return its state after each."""
+
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by(ROW)
+        x = np.column_stack([*(table[c].to_numpy().astype(float) for c in columns), table["prov_gdr"].fill_null(-1).to_numpy(), np.zeros(len(table))])
         x = np.nan_to_num(x)
+        luck = table[LUCK].to_numpy()
+        missing = {c: table[MISSING + c].to_numpy() for c in imputed}
+        spec = table["spec"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
         states = []
         for sweep in range(done + 1, last + 1):
             for j, c in enumerate(imputed):
-                to, at = missing[c], place[c]
-                if to.any() and not to.all():
-                    y = x[~to, at]
-                    # A specialty counts as the mean of the column among its rows, which orders the categories.
-                    n = np.bincount(spec[~to], minlength=spec.max() + 1)
-                    sums = np.bincount(spec[~to], y, minlength=spec.max() + 1)
-                    x[:, -1] = np.where(n > 0, sums / np.maximum(n, 1), y.mean())[spec]
-                    others = np.delete(x, at, axis=1)
-                    x[to, at] = draw_from_leaves(others[~to], y, others[to], min_leaf, np.random.default_rng([seed, number, sweep, j]))
-            state = part.set_column(part.schema.get_field_index("sweep"), "sweep", pa.array(np.full(len(part), sweep, np.int32)))
+                to, at = missing[c], list(columns).index(c)
+                y = x[~to, at]
+                n = np.bincount(spec[~to], minlength=spec.max() + 1)
+                sums = np.bincount(spec[~to], y, minlength=spec.max() + 1)
+                x[:, -1] = np.where(n > 0, sums / np.maximum(n, 1), y.sum() / len(y))[spec]
+                others = np.delete(x, at, axis=1)
+                x[to, at] = draw_from_leaves(others[~to], y, others[to], luck[to] * _factor(seed, sweep, j) % PRIME, min_leaf)
+            state = table.set_column(table.schema.get_field_index("sweep"), "sweep", pa.array(np.full(len(table), sweep, np.int32)))
             for c in imputed:
-                state = state.set_column(state.schema.get_field_index(c), c, pa.array(x[:, place[c]]))
+                state = state.set_column(state.schema.get_field_index(c), c, pa.array(x[:, list(columns).index(c)]))
             states.append(state)
         return pa.concat_tables(states)
 
     return run
 
 
+def _draw_by_rank(donors: DataFrame, asking: DataFrame, pick: Column) -> DataFrame:
+    """(row, drawn): the value of the donor whose place in its node is ``pick`` modulo the node's donors.
+
+    ``donors`` has the columns node, row and y, ``asking`` node and row.
+    """
+    ranked = running_totals(donors.select("node", ROW, "y", F.lit(1).alias("n")), ["node"], ROW, ["n"])
+    sizes = ranked.groupBy("node").agg(F.first("n_all").alias("size"))
+    asked = asking.join(sizes, "node").select(ROW, "node", (pick % F.col("size") + 1).alias("n_upto"))
+    return asked.join(ranked.select("node", "n_upto", "y"), ["node", "n_upto"]).select(ROW, F.col("y").alias("drawn"))
+
+
+def _split_nodes(rows: DataFrame, predictors: Sequence[str], min_leaf: int) -> DataFrame:
+    """The best split of every node, as (node, column, value), from sums over all its rows; none where nothing splits it.
+
+    ``rows`` has the columns node, y and the predictors.
+    """
+    cells = F.array(*(F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("value")) for i, c in enumerate(predictors)))
+    values = rows.select("node", "y", F.explode(cells).alias("x")).groupBy("node", "x.at", "x.value").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"), F.sum(F.col("y") * F.col("y")).alias("squares"))
+    runs = running_totals(values, ["node", "at"], "value", ["n", "total", "squares"])
+    n, n_below = F.col("n_all"), F.col("n_upto")
+    off = F.col("total_upto") - n_below * (F.col("total_all") / n)
+    gain = off * off * (F.lit(1.0) / n_below + F.lit(1.0) / (n - n_below))
+    fits = runs.where(F.least(n_below, n - n_below) >= min_leaf).withColumn("gain", gain).where(F.col("gain") > LEAST_GAIN * F.col("squares_all"))
+    best = fits.groupBy("node").agg(F.max(F.struct("gain", -F.col("at"), -F.col("value"))).alias("best"))
+    return best.select("node", (-F.col("best.col2")).alias("column"), (-F.col("best.col3")).alias("split"))
+
+
+def _impute_column(
+    state: DataFrame, column: str, predictors: Sequence[str], pick: Column, min_leaf: int, node_rows: int
+) -> DataFrame:
+    """``state`` with the missing cells of ``column`` drawn anew, from a tree over all rows.
+
+    Nodes of more than ``node_rows`` rows are split by sums over all tasks.  Smaller ones are finished in one task each.
+    """
+    missing = F.col(MISSING + column)
+    value = F.col(column).cast("double")
+    means = state.where(~missing).groupBy("spec").agg(F.sum(value).alias("total"), F.count(F.lit(1)).alias("n"))
+    overall = means.agg(F.sum("total") / F.sum("n")).first()[0]
+    coded = join_null_safe(state, means.select("spec", (F.col("total") / F.col("n")).alias("__spec")), ["spec"], "left")
+    names = [f"x{i}" for i in range(len(predictors) + 2)]
+    inputs = [*(F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in predictors), F.coalesce(F.col("prov_gdr"), F.lit(-1)).cast("double"),
+              F.coalesce("__spec", F.lit(overall))]
+    rows = coded.select(ROW, pick.alias("pick"), missing.alias("asks"), F.when(~missing, value).alias("y"), F.lit(0).cast("bigint").alias("node"),
+                        *(c.alias(name) for name, c in zip(names, inputs)))
+    drawn: list[DataFrame] = []
+    while True:
+        rows = materialize(rows, "impute_nodes")
+        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.count_if("asks").alias("asking")).where("asking > 0")
+        rows = rows.join(sizes, "node")
+        small = rows.where(F.col("size") <= node_rows)
+        kind = f"{ROW} bigint, drawn double"
+        drawn.append(materialize(small.groupBy("node").applyInArrow(_finish_node(names, min_leaf), kind), "impute_drawn"))
+        large = rows.where(F.col("size") > node_rows)
+        if large.isEmpty():
+            break
+        splits = materialize(_split_nodes(large.where("not asks"), names, min_leaf), "impute_splits")
+        split = large.join(splits, "node", "left").drop("size", "asking")
+        leaf = split.where("column IS NULL")
+        if not leaf.isEmpty():
+            drawn.append(materialize(_draw_by_rank(leaf.where("not asks"), leaf.where("asks"), F.col("pick")), "impute_drawn"))
+        side = F.element_at(F.array(*names), F.col("column") + 1) <= F.col("split")
+        rows = split.where("column IS NOT NULL").withColumn("node", F.xxhash64("node", side)).drop("column", "split")
+    values = reduce(DataFrame.union, drawn)
+    return state.join(values, ROW, "left").withColumn(column, F.coalesce("drawn", column)).select(*state.columns)
+
+
+def _finish_node(names: Sequence[str], min_leaf: int) -> Callable[[pa.Table], pa.Table]:
+    """Grow the rest of the tree below one node and draw for its asking rows."""
+
+    def run(node: pa.Table) -> pa.Table:
+        node = node.sort_by(ROW)
+        x = np.column_stack([node[name].to_numpy() for name in names])
+        to, y = node["asks"].to_numpy(), node["y"].to_numpy()
+        drawn = draw_from_leaves(x[~to], y[~to], x[to], node["pick"].to_numpy()[to], min_leaf)
+        return pa.table({ROW: node[ROW].to_numpy()[to], "drawn": drawn})
+
+    return run
+
+
 def _row_hash(df: DataFrame) -> Column:
     """Hash of a row with its nulls; doubles count to seven digits, so the order of summing does not matter."""
     values = [F.col(c).cast("float") if kind == "double" else F.col(c) for c, kind in df.dtypes]
@@ -144,14 +239,26 @@ def content_fingerprint(df: DataFrame) -> str:
     return f"{row['n']}-{row['h'] or 0}"
 
 
-def _start(features: DataFrame, columns: Sequence[str], rows_per_part: int) -> DataFrame:
-    """The table with each row's part and place in it, and a flag for each cell to impute."""
+def _start(features: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
+    """The table before the first sweep: rows numbered and every missing cell filled with a random observed value.
+
+    Each imputed column has a flag for its missing cells, and each row a random number of its own.
+    """
     counts = features.agg(F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(c) for c in columns)).first()
-    parts = -(-counts["rows"] // rows_per_part) or 1
-    flags = [F.col(c).isNull().alias(MISSING + c) for c in columns if 0 < counts[c] < counts["rows"]]
-    rows = features.select("*", *flags, F.lit(0).alias("sweep"), _row_hash(features).alias("__hash"))
-    rows = rows.withColumn("__part", F.pmod("__hash", F.lit(parts)).cast("int"))
-    return rows.withColumn("__row", F.row_number().over(Window.partitionBy("__part").orderBy("__hash"))).drop("__hash")
+    imputed = [c for c in columns if 0 < counts[c] < counts["rows"]]
+    rows = features.select("*", *(F.col(c).isNull().alias(MISSING + c) for c in imputed), F.lit(0).alias("sweep"), _row_hash(features).alias("__hash"))
+    # Equal rows share a hash and are told apart by their count, so every row has a number of its own.
+    sizes = running_totals(rows.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")), [], "__hash", ["n"])
+    rows = rows.join(sizes.select("__hash", (F.col("n_upto") - F.col("n")).alias("before")), "__hash")
+    copies = Window.partitionBy("__hash").orderBy("__hash")
+    rows = rows.withColumn(ROW, F.col("before") + F.row_number().over(copies)).drop("__hash", "before")
+    state = materialize(rows.withColumn(LUCK, F.pmod(F.xxhash64(ROW, F.lit(seed)), F.lit(PRIME - 1)) + 1), "impute_start")
+    for j, c in enumerate(imputed):
+        cells = state.select(ROW, F.lit(0).alias("node"), F.col(c).alias("y"))
+        drawn = _draw_by_rank(cells.where("y IS NOT NULL"), state.where(F.col(c).isNull()).select(ROW, F.lit(0).alias("node"), LUCK),
+                              F.col(LUCK) * _factor(seed, 0, j) % PRIME)
+        state = state.join(drawn, ROW, "left").withColumn(c, F.coalesce(c, "drawn")).drop("drawn")
+    return state
 
 
 def imputation_states(
@@ -161,14 +268,15 @@ def imputation_states(
     sweeps: int = 50,
     seed: int = 123,
     min_leaf: int = 5,
-    rows_per_part: int = 2000,
+    node_rows: int = 20_000,
     sweeps_per_write: int = 10,
 ) -> DataFrame:
     """The table as it stands after every sweep, with ``sweep`` and a flag ``__miss_<column>`` per imputed column.
 
     Columns with a missing value and at least one observed value are imputed.  Without any, the table
-    stands as it is in sweep 0.  ``work_dir`` must be a fresh or previously used folder of this same
-    input and seed: complete sweeps found there are reused.
+    stands as it is in sweep 0.  ``node_rows`` is the number of rows that one task grows a tree on; it
+    changes how the work is shared, not the result.  ``work_dir`` must be a fresh or previously used folder
+    of this same input and seed: whatever was completed there is reused.
     """
     spark = features.sparkSession
 
@@ -181,21 +289,26 @@ def imputation_states(
         df.write.parquet(path)
         return path
 
-    state = spark.read.parquet(complete("start-") or written(_start(features, columns, rows_per_part), "start-"))
+    state = spark.read.parquet(complete("start-") or written(_start(features, columns, seed), "start-"))
     imputed = [c for c in columns if MISSING + c in state.columns]
     if not imputed:
         return state
-    # For a part in which a column has no value at all.
-    spare = state.agg(*(F.min_by(c, F.when(F.col(c).isNotNull(), F.struct("__row", "__part", c))).alias(c) for c in imputed)).first().asDict()
-    parts = state.agg(F.max("__part")).first()[0] + 1
+    one_node = state.count() <= node_rows
     done, paths = 0, []
     while done < sweeps:
         path = complete(f"after-{done:04d}-")
-        if path is None:
-            chain = _chain(columns, imputed, spare, done, min(done + sweeps_per_write, sweeps), seed, min_leaf)
-            # A given number of partitions keeps small parts from being merged into few tasks.
-            dealt = state.filter(F.col("sweep") == done).repartition(parts, "__part")
-            path = written(dealt.groupBy("__part").applyInArrow(chain, state.schema), f"after-{done:04d}-")
+        if path is None and one_node:
+            run = _sweeps_in_one_node(columns, imputed, done, min(done + sweeps_per_write, sweeps), seed, min_leaf)
+            path = written(state.where(F.col("sweep") == done).groupBy("sweep").applyInArrow(run, state.schema), f"after-{done:04d}-")
+        elif path is None:
+            now = state.where(F.col("sweep") == done).withColumn("sweep", F.lit(done + 1))
+            for j, c in enumerate(imputed):
+                step = f"after-{done:04d}-" if c == imputed[-1] else f"during-{done:04d}-{j:03d}-"
+                path = complete(step)
+                if path is None:
+                    pick = F.col(LUCK) * _factor(seed, done + 1, j) % PRIME
+                    path = written(_impute_column(now, c, [p for p in columns if p != c], pick, min_leaf, node_rows), step)
+                now = spark.read.parquet(path)
         paths.append(path)
         state = spark.read.parquet(path)
         done = state.agg(F.max("sweep")).first()[0]

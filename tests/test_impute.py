@@ -93,17 +93,28 @@ def test_best_split_matches_brute_force():
 def test_leaves_keep_groups_apart_and_reach_every_donor():
     x = np.repeat([0.0, 1.0, 2.0], 5)[:, None]
     y = np.arange(15) + 100 * x[:, 0]
-    drawn = draw_from_leaves(x, y, np.repeat([0.0, 1.0, 2.0], 200)[:, None], 5, np.random.default_rng(0))
+    drawn = draw_from_leaves(x, y, np.repeat([0.0, 1.0, 2.0], 200)[:, None], np.arange(600), 5)
     assert [set(drawn[i : i + 200]) for i in (0, 200, 400)] == [set(y[i : i + 5]) for i in (0, 5, 10)]
 
 
-def test_laws_hold_over_many_parts(table):
-    before = _by_key(table)
-    after = _by_key(impute_chained(table, tempfile.mkdtemp(prefix="impute-parts-"), COLUMNS, 2, rows_per_part=4))
-    assert before.keys() == after.keys()
-    for col in COLUMNS:
-        observed = {r[col] for r in before.values() if r[col] is not None}
-        assert all(after[k][col] == r[col] if r[col] is not None else after[k][col] in observed for k, r in before.items())
+def test_shared_and_single_tasks_grow_the_same_trees(spark):
+    """Whole numbers, so that sums don't depend on their order; repeated rows and a leaf that nothing splits."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(240):
+        a = rng.randint(0, 12)
+        rows.append((i, "XYZ"[a % 3], f"P{i % 5}", i % 2, None if i % 6 == 0 else float(a), None if i % 5 == 1 else float(a * a // 4 + rng.randint(0, 3)),
+                     float(rng.randint(0, 4)), 7.0 if i % 3 else None))
+    rows += [rows[0], rows[1]] * 2
+    table = spark.createDataFrame(rows, "npi bigint, spec string, practiceid string, prov_gdr int, a double, b double, c double, d double")
+
+    def run(node_rows, sweeps=1):
+        work = tempfile.mkdtemp(prefix="impute-nodes-")
+        return sorted(map(tuple, impute_chained(table, work, ["a", "b", "c", "d"], sweeps, node_rows=node_rows).collect()))
+
+    alone = run(1000)
+    assert run(60) == alone
+    assert len(alone) == 244 and all(None not in row for row in alone)
 
 
 def test_diagnostics_describe_the_imputed_cells(table):
