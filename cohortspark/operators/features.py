@@ -4,8 +4,9 @@ Each visit row is joined, in the study's definition, to its patient's Charlson s
 once per condition-category row of its patient, and given the provider's revenue and practice
 size.  Instead of materialising that fan-out, visits are first reduced to cells of (provider,
 specialty, practice, patient) with additive partial aggregates; the patient's category count
-enters as a weight and its category sum as a weighted term.  The result is exact and the heavy
-shuffle is a single partial aggregation of the visit table.
+enters as a weight and its category sum as a weighted term.  The cells are written once; visit counts
+and practice sizes roll up from them.  The visit table itself is scanned three times: for the cells, for
+patient risk and for revenue.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from cohortspark.config import DEFAULT, StudyConfig
 from cohortspark.functions.joins import join_null_safe
 from cohortspark.operators.pricing import price_encounters
 from cohortspark.operators.registry import provider_registry_terms
-from cohortspark.operators.risk import charlson_scores, hcc_categories, patient_hcc_filled
+from cohortspark.operators.risk import patient_risk
 from cohortspark.operators.rollups import (
     MEAN_TERMS,
     annual_provider_revenue,
@@ -26,6 +27,7 @@ from cohortspark.operators.rollups import (
     practice_size,
     profile_partials,
 )
+from cohortspark.session import materialize
 from cohortspark.sources.tables import StudyTables
 
 SPEC = "Healthcare_Provider_Taxonomy_Code_1"
@@ -63,20 +65,13 @@ def provider_features(
     the study; without it each visit counts once and carries its patient's mean category value.
     """
     enc = tables.encounters
+    cells = materialize(profile_partials(enc, ["npi", SPEC, "practiceid", "patientuid"]), "visit_cells")
     priced = price_encounters(enc, tables.fee_schedule)
-    terms = provider_registry_terms(enc, tables.registry)
-    revenue = mean_annual_revenue(annual_provider_revenue(priced, tables.registry, terms), limit).select("npi", "gross_rev")
-    charl = charlson_scores(enc, tables.charlson_map, tables.charlson_weights)
-    filled = patient_hcc_filled(enc, hcc_categories(enc, tables.hcc_map, tables.hcc_hierarchy))
-    per_patient = filled.groupBy("patientuid").agg(
-        F.count(F.lit(1)).alias("hcc_rows"), F.sum("hcc").cast("double").alias("hcc_sum")
-    )
-    patients = per_patient.join(charl, "patientuid", "full")
-    sizes = practice_size(enc)
-
-    cells = profile_partials(enc, ["npi", SPEC, "practiceid", "patientuid"])
+    terms = provider_registry_terms(cells.groupBy("npi").agg(F.sum("p_n").alias("visits")), tables.registry)
+    revenue = mean_annual_revenue(annual_provider_revenue(priced, tables.registry), limit).select("npi", "gross_rev")
+    sizes = practice_size(cells)
+    patients = patient_risk(enc, tables.charlson_map, tables.charlson_weights, tables.hcc_map, tables.hcc_hierarchy)
     cells = cells.join(patients, "patientuid", "left")
-    cells = join_null_safe(cells, sizes, ["practiceid"], "left")
 
     if hcc_fanout:
         weight = F.coalesce(F.col("hcc_rows"), F.lit(1)).cast("double")
@@ -85,7 +80,6 @@ def provider_features(
         weight = F.lit(1.0)
         hcc_total = F.col("p_n") * (F.col("hcc_sum") / F.col("hcc_rows"))
     charl_sum, charl_nulls = _weighted_extra(F.col("charl").cast("double"), weight)
-    size_sum, size_nulls = _weighted_extra(F.col("grp_size").cast("double"), weight)
     hcc_nulls = F.when(F.col("hcc_sum").isNull(), F.col("p_n")).otherwise(F.lit(0))
 
     weighted = cells.select(
@@ -102,18 +96,15 @@ def provider_features(
         charl_nulls.alias("x_charl_nulls"),
         hcc_total.alias("x_hcc_sum"),
         hcc_nulls.alias("x_hcc_nulls"),
-        size_sum.alias("x_size_sum"),
-        size_nulls.alias("x_size_nulls"),
     )
-    additive = ["p_raw_n", *_sum_cols(), *_null_cols()] + [
-        f"x_{n}_{s}" for n in ("charl", "hcc", "size") for s in ("sum", "nulls")
-    ]
+    additive = ["p_raw_n", *_sum_cols(), *_null_cols()] + [f"x_{n}_{s}" for n in ("charl", "hcc") for s in ("sum", "nulls")]
     merged = weighted.groupBy("npi", "spec", "practiceid").agg(
         *[F.sum(c).alias(c) for c in additive],
         F.min("p_birth_min").alias("p_birth_min"),
         F.max("p_birth_max").alias("p_birth_max"),
         F.max("p_gf_max").alias("p_gf_max"),
     )
+    merged = join_null_safe(merged, sizes, ["practiceid"], "left")
     over = Window.partitionBy("npi")
     n_w = F.sum("p_n").over(over)
 
@@ -129,7 +120,7 @@ def provider_features(
         *combine_partials(merged, over, ref_year=config.ref_year),
         extra_mean("charl").alias("charl"),
         extra_mean("hcc").alias("hcc"),
-        extra_mean("size").alias("grp_size"),
+        (F.sum(F.col("p_n") * F.col("grp_size")).over(over) / n_w).cast("double").alias("grp_size"),
     )
     j = join_null_safe(provider, terms, ["npi"], "left")
     j = join_null_safe(j, revenue, ["npi"], "left")

@@ -27,12 +27,20 @@ def registry_summary(registry: DataFrame) -> DataFrame:
     )
 
 
-def grad_year_fill_value(encounters: DataFrame, registry: DataFrame) -> float | None:
+def registry_multiplicity(registry: DataFrame) -> DataFrame:
+    """Rows ``k`` of each provider number; a provider without any pairs its visits with one empty row."""
+    return registry.groupBy("NPI").agg(F.count(F.lit(1)).alias("k"))
+
+
+def visits_per_provider(encounters: DataFrame) -> DataFrame:
+    return encounters.groupBy("npi").agg(F.count(F.lit(1)).alias("visits"))
+
+
+def grad_year_fill_value(visits: DataFrame, registry: DataFrame) -> float | None:
     """Mean of the non-null graduation years over the visit-by-registry join, visit weighted.
 
-    Computed from visits per provider and the registry summary, without materialising the join.
+    Computed from ``visits`` per provider and the registry summary, without materialising the join.
     """
-    visits = encounters.groupBy("npi").agg(F.count(F.lit(1)).alias("visits"))
     terms = join_null_safe(visits, registry_summary(registry), {"npi": "NPI"}, "inner")
     row = terms.agg(
         F.sum(F.col("visits") * F.col("reg_year_sum")).alias("s"),
@@ -50,23 +58,22 @@ def registry_join_grad_year(encounters: DataFrame, registry: DataFrame) -> DataF
     the observed years over the joined rows.  Adaptive execution splits a provider whose visits
     crowd one shuffle partition.
     """
-    fill = grad_year_fill_value(encounters, registry)
+    fill = grad_year_fill_value(visits_per_provider(encounters), registry)
     reg = registry.select("NPI", "Grd_yr")
     joined = join_null_safe(encounters, reg, {"npi": "NPI"}, "left")
     return joined.withColumn("Grd_yr", F.coalesce(F.col("Grd_yr"), F.lit(fill).cast("double")))
 
 
-def provider_registry_terms(encounters: DataFrame, registry: DataFrame) -> DataFrame:
-    """Per provider of the visits: the join multiplicity and the filled graduation year terms.
+def provider_registry_terms(visits: DataFrame, registry: DataFrame) -> DataFrame:
+    """Per provider of ``visits`` (``npi`` and its number of ``visits``): the join multiplicity and the filled graduation year terms.
 
     k is the number of registry rows (1 when none); grd_max and grd_avg are the maximum and mean
     of the provider's graduation years after the mean fill.  A year that stays missing (no
     observed year at all) makes both null.
     """
-    fill = grad_year_fill_value(encounters, registry)
+    fill = grad_year_fill_value(visits, registry)
     fill_col = F.lit(fill).cast("double")
-    providers = encounters.select("npi").distinct()
-    terms = join_null_safe(providers, registry_summary(registry), {"npi": "NPI"}, "left")
+    terms = join_null_safe(visits, registry_summary(registry), {"npi": "NPI"}, "left")
     rows = F.coalesce(F.col("reg_rows"), F.lit(0))
     nulls = F.coalesce(F.col("reg_null_years"), F.lit(0))
     has_gap = (rows == 0) | (nulls > 0)

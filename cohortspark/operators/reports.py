@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT
 from cohortspark.functions.recode import established_patient_visit, new_patient_visit
-from cohortspark.operators.risk import charlson_conditions, patient_codes
+from cohortspark.operators.risk import charlson_conditions
+from cohortspark.session import materialize
 
 MONEY = "decimal(24,2)"
 
@@ -111,7 +112,8 @@ def comorbidity_prevalence(encounters: DataFrame, charlson_map: DataFrame, charl
         .select("patientuid", F.col("Provider_Gender_Code").alias("stratum"))
         .distinct()
     )
-    conds = charlson_conditions(patient_codes(encounters), charlson_map, charlson_weights)
+    patients, conditions = charlson_conditions(encounters, charlson_map, charlson_weights)
+    conds = patients.select("patientuid", F.explode(conditions.values()).alias("condition"))
     counts = conds.join(strata, "patientuid").groupBy("condition", "stratum").agg(F.count(F.lit(1)).alias("patients"))
     totals = strata.groupBy("stratum").agg(F.count(F.lit(1)).alias("total"))
     cells = charlson_weights.select("condition").distinct().select(
@@ -137,11 +139,17 @@ def approx_payment_percentiles(priced: DataFrame, accuracy: int = 1000) -> DataF
     )
 
 
-def approx_patients_per_provider_year(encounters: DataFrame, lg_config_k: int = 14) -> DataFrame:
-    """Distinct patients per provider-year from HyperLogLog sketches; small counts stay exact."""
-    rows = encounters.where(F.col("npi").isNotNull() & F.col("encounterdate").isNotNull())
-    per = rows.groupBy("npi", F.year("encounterdate").cast("int").alias("enc_year")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("encounters"),
-        F.hll_sketch_agg("patientuid", lg_config_k).alias("sketch"),
-    )
-    return per.select("npi", "enc_year", "encounters", F.hll_sketch_estimate("sketch").cast("bigint").alias("patients"))
+def approx_patients_per_provider_year(encounters: DataFrame, lg_config_k: int = 14, exact_up_to: int = 100) -> DataFrame:
+    """Distinct patients per provider-year from HyperLogLog sketches; counts up to ``exact_up_to`` are exact.
+
+    A sketch that comes near that number sends its provider-year to an exact count.  Only those small groups
+    are shuffled by patient.
+    """
+    year = F.year("encounterdate").cast("int").alias("enc_year")
+    rows = encounters.where(F.col("npi").isNotNull() & F.col("encounterdate").isNotNull()).select("npi", year, "patientuid")
+    sketched = rows.groupBy("npi", "enc_year").agg(
+        F.count(F.lit(1)).cast("bigint").alias("encounters"), F.hll_sketch_agg("patientuid", lg_config_k).alias("sketch"))
+    per = materialize(sketched.select("npi", "enc_year", "encounters", F.hll_sketch_estimate("sketch").cast("bigint").alias("estimate")), "patient_sketches")
+    small = per.where(F.col("estimate") <= exact_up_to * 1.1).select("npi", "enc_year")
+    exact = rows.join(small, ["npi", "enc_year"]).groupBy("npi", "enc_year").agg(F.count_distinct("patientuid").alias("exact"))
+    return per.join(exact, ["npi", "enc_year"], "left").select("npi", "enc_year", "encounters", F.coalesce("exact", "estimate").alias("patients"))

@@ -1,146 +1,137 @@
 """Patient risk from diagnosis codes: Charlson comorbidity scores and condition categories.
 
-Both scorers are joins against caller-supplied code maps.  Codes are cleaned and de-duplicated
-per patient first (map-side combine), so the work after the shuffle grows with distinct
-patient-code pairs, not with visits.  Prefix matching is an equi-join on the code's leading
-characters for each prefix length in the map, never a pattern join.
+Both scorers look codes up in caller-supplied code maps, small enough to be sent to every task, and hold
+what a patient has as bits.  A visit row becomes a few bits before the shuffle, a patient's rows are
+joined by ``bit_or``, and outranked conditions are cleared from the result, so each score takes one
+scan of the visits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortspark.functions.bitsets import BitSet
 from cohortspark.functions.joins import broadcast_if_small
 from cohortspark.functions.recode import clean_code
 
+CODE = "encounterdiagnosiscode"
 
-def patient_codes(encounters: DataFrame, code_col: str = "encounterdiagnosiscode") -> DataFrame:
-    """Distinct (patientuid, cleaned code) pairs of patients; the code may be null."""
-    return (
-        encounters.where(F.col("patientuid").isNotNull())
-        .select("patientuid", clean_code(code_col).alias("code"))
-        .distinct()
-    )
 
+def _lower(table: DataFrame, higher: str, lower: str) -> dict:
+    """From each value of ``higher`` to the values of ``lower`` beside it, in a small table of ranks."""
+    out = defaultdict(list)
+    for above, below in table.select(higher, lower).where(F.col(lower).isNotNull()).collect():
+        out[above].append(below)
+    return out
 
-def _patient_conditions(codes: DataFrame, charlson_map: DataFrame) -> DataFrame:
-    """Distinct (patientuid, condition) for every patient of ``codes``; condition is null for a
-    patient row without a match, so every patient appears.
 
-    Each code is looked up by every prefix length of the map in one broadcast equi-join.
-    """
-    cmap = charlson_map.select(F.col("prefix"), F.col("condition"))
-    lengths = cmap.agg(F.min(F.length("prefix")).alias("lo"), F.max(F.length("prefix")).alias("hi")).first()
-    if lengths is None or lengths["lo"] is None:
-        return codes.select("patientuid", F.lit(None).cast("string").alias("condition")).distinct()
-    # One plain substring per prefix length keeps the expansion inside generated code.
-    prefixes = F.when(
-        F.col("code").isNotNull(),
-        F.array(*[F.substring(F.col("code"), 1, n) for n in range(int(lengths["lo"]), int(lengths["hi"]) + 1)]),
-    )
-    cands = codes.select("patientuid", F.explode_outer(prefixes).alias("prefix"))
-    return cands.join(broadcast_if_small(cmap), "prefix", "left").select("patientuid", "condition").distinct()
-
-
-def _without_outranked(present: DataFrame, charlson_weights: DataFrame) -> DataFrame:
-    """Rows of ``present`` whose condition is not outranked by another condition of the patient."""
-    outranks = broadcast_if_small(
-        charlson_weights.where(F.col("outranks").isNotNull()).select(
-            F.col("condition").alias("__severe"), F.col("outranks").alias("__mild")
-        )
-    )
-    suppressed = present.join(outranks, present["condition"] == F.col("__severe")).select(
-        "patientuid", F.col("__mild").alias("condition")
-    )
-    return present.join(suppressed, ["patientuid", "condition"], "left_anti")
-
-
-def charlson_conditions(codes: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame) -> DataFrame:
-    """Distinct (patientuid, condition) after outranked milder conditions are dropped."""
-    kept = _without_outranked(_patient_conditions(codes, charlson_map), charlson_weights)
-    return kept.where(F.col("condition").isNotNull())
-
-
-def charlson_scores(
-    encounters: DataFrame,
-    charlson_map: DataFrame,
-    charlson_weights: DataFrame,
-    code_col: str = "encounterdiagnosiscode",
-) -> DataFrame:
-    """Charlson score per distinct non-null patient over all their codes; 0 without conditions.
+def with_charlson_bits(encounters: DataFrame, charlson_map: DataFrame, code_col: str = CODE) -> tuple[DataFrame, BitSet]:
+    """Add the Charlson conditions of each row's diagnosis code, by every prefix length of the map."""
+    conditions = BitSet.of_column("__charlson", charlson_map, "condition")
+    lengths = [r[0] for r in charlson_map.select(F.length("prefix")).distinct().collect() if r[0]]
+    by_prefix = charlson_map.select("prefix", *conditions.from_value(F.col("condition"))).groupBy("prefix").agg(*conditions.union())
+    rows = encounters.withColumn("__code", clean_code(code_col))
+    for n in lengths:
+        found = by_prefix.where(F.length("prefix") == n).select(F.col("prefix").alias(f"__prefix{n}"), *(F.col(c).alias(f"{c}_{n}") for c in conditions.columns))
+        # A code shorter than the prefix is not cut, and so doesn't equal it.
+        rows = rows.join(broadcast_if_small(found), F.substring("__code", 1, n) == F.col(f"__prefix{n}"), "left")
+    bits = [reduce(lambda a, b: a.bitwiseOR(b), (F.coalesce(f"{c}_{n}", F.lit(0)) for n in lengths), F.lit(0).cast("bigint")).alias(c)
+            for c in conditions.columns]
+    return rows.select(*encounters.columns, *bits), conditions
 
-    One scan of the visits: distinct (patient, condition) rows carry every patient (a null
-    condition marks a patient row without a match), so no separate patient roster is needed.
-    """
-    codes = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", clean_code(code_col).alias("code"))
-    kept = _without_outranked(_patient_conditions(codes, charlson_map), charlson_weights)
-    weights = broadcast_if_small(charlson_weights.select("condition", "weight"))
-    scored = kept.join(weights, "condition", "left").groupBy("patientuid").agg(
-        F.sum(F.coalesce(F.col("weight"), F.lit(0))).alias("charl")
-    )
-    return scored.select("patientuid", F.col("charl").cast("int").alias("charl"))
+
+def with_category_bits(encounters: DataFrame, hcc_map: DataFrame, code_col: str = CODE) -> tuple[DataFrame, BitSet]:
+    """Add the condition categories of each row's diagnosis code in the year of its visit."""
+    categories = BitSet.of_column("__hcc", hcc_map.select(F.col("category").cast("int")), "category")
+    found = hcc_map.select(F.col("code").alias("__map_code"), F.col("year").cast("int").alias("__year"), *categories.from_value(F.col("category").cast("int")))
+    found = found.groupBy("__map_code", "__year").agg(*categories.union())
+    here = (clean_code(code_col) == F.col("__map_code")) & (F.year("encounterdate") == F.col("__year"))
+    return encounters.join(broadcast_if_small(found), here, "left").drop("__map_code", "__year"), categories
+
+
+def charlson_ranks(charlson_weights: DataFrame) -> dict:
+    return _lower(charlson_weights, "condition", "outranks")
+
+
+def charlson_conditions(encounters: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame, code_col: str = CODE) -> tuple[DataFrame, BitSet]:
+    """One row per distinct non-null patient with the bits of their conditions, outranked milder ones cleared."""
+    rows = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", code_col)
+    rows, conditions = with_charlson_bits(rows, charlson_map, code_col)
+    patients = rows.groupBy("patientuid").agg(*conditions.union())
+    return patients.select("patientuid", *conditions.without_outranked(charlson_ranks(charlson_weights))), conditions
+
+
+def charlson_weight(charlson_weights: DataFrame):
+    """Weight of a condition, 0 for one that the table lacks."""
+    weights = dict(charlson_weights.select("condition", F.coalesce("weight", F.lit(0))).collect())
+    return lambda condition: weights.get(condition, 0)
 
 
-def _drop_outranked(cats: DataFrame, hierarchy: DataFrame, keys: list[str], cat_col: str) -> DataFrame:
-    """Distinct (keys, category) rows left after removing categories outranked within their keys.
+def charlson_scores(encounters: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame, code_col: str = CODE) -> DataFrame:
+    """Charlson score per distinct non-null patient over all their codes; 0 without conditions."""
+    patients, conditions = charlson_conditions(encounters, charlson_map, charlson_weights, code_col)
+    return patients.select("patientuid", conditions.sum(charlson_weight(charlson_weights)).cast("int").alias("charl"))
 
-    The distinct rows are computed once; the outranked rows are derived from that same shuffle
-    output through a broadcast of the hierarchy, and removed with an anti join.
+
+def category_ranks(hcc_hierarchy: DataFrame) -> dict:
+    return _lower(hcc_hierarchy.select(F.col("higher").cast("int"), F.col("lower").cast("int")), "higher", "lower")
+
+
+def dated_categories(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE) -> tuple[DataFrame, BitSet]:
+    """One row per patient and visit date with the bits of the categories left after the hierarchy of that date.
+
+    Dates without any category, null ones included, have a row with no bit set.
     """
-    distinct = cats.select(*keys, F.col(cat_col).cast("int").alias(cat_col)).distinct()
-    h = broadcast_if_small(
-        hierarchy.select(F.col("higher").cast("int").alias("__higher"), F.col("lower").cast("int").alias("__lower"))
-    )
-    suppressed = distinct.join(h, distinct[cat_col] == F.col("__higher")).select(*keys, F.col("__lower").alias(cat_col))
-    return distinct.join(suppressed, [*keys, cat_col], "left_anti")
-
-
-def hcc_categories(
-    encounters: DataFrame,
-    hcc_map: DataFrame,
-    hcc_hierarchy: DataFrame,
-    code_col: str = "encounterdiagnosiscode",
-) -> DataFrame:
+    rows = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", "encounterdate", code_col)
+    rows, categories = with_category_bits(rows, hcc_map, code_col)
+    dates = rows.groupBy("patientuid", "encounterdate").agg(*categories.union())
+    return dates.select("patientuid", "encounterdate", *categories.without_outranked(category_ranks(hcc_hierarchy))), categories
+
+
+def hcc_categories(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE) -> DataFrame:
     """Distinct (patientuid, encounterdate, category) after the category hierarchy per date."""
-    dx = (
-        encounters.where(F.col("patientuid").isNotNull() & F.col("encounterdate").isNotNull())
-        .select("patientuid", "encounterdate", clean_code(code_col).alias("code"), F.year("encounterdate").alias("year"))
-        .where(F.col("code").isNotNull())
-    )
-    m = broadcast_if_small(hcc_map.select("code", F.col("year").cast("int").alias("year"), "category"))
-    cats = dx.join(m, ["code", "year"]).select("patientuid", "encounterdate", F.col("category").cast("int").alias("category"))
-    return _drop_outranked(cats, hcc_hierarchy, ["patientuid", "encounterdate"], "category")
+    dates, categories = dated_categories(encounters, hcc_map, hcc_hierarchy, code_col)
+    return dates.select("patientuid", "encounterdate", F.explode(categories.values().cast("array<int>")).alias("category"))
 
 
-def patient_hcc_filled(encounters: DataFrame, categories: DataFrame) -> DataFrame:
+def patient_hcc_filled(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE) -> DataFrame:
     """Category rows with hcc = category, plus hcc = 1 and no date for patients without any."""
-    patients = encounters.where(F.col("patientuid").isNotNull()).select("patientuid").distinct()
-    missing = patients.join(categories.select("patientuid").distinct(), "patientuid", "left_anti")
-    return categories.select("patientuid", "encounterdate", F.col("category").alias("hcc")).unionByName(
-        missing.select("patientuid", F.lit(None).cast("date").alias("encounterdate"), F.lit(1).alias("hcc"))
-    )
+    dates, categories = dated_categories(encounters, hcc_map, hcc_hierarchy, code_col)
+    some = categories.count() > 0
+    # Of each patient's dates without a category one row is left, to stand for a patient who has none at all.
+    dates = dates.groupBy("patientuid", F.when(some, F.col("encounterdate")).alias("encounterdate")).agg(*categories.union())
+    any_date = Window.partitionBy("patientuid")
+    dates = dates.withColumn("has", F.max(some).over(any_date)).where(some | ~F.col("has"))
+    values = F.when(some, categories.values().cast("array<int>")).otherwise(F.array(F.lit(1)))
+    return dates.select("patientuid", "encounterdate", F.explode(values).alias("hcc"))
 
 
-def hcc_risk_score(
-    encounters: DataFrame, categories: DataFrame, hcc_hierarchy: DataFrame, hcc_weights: DataFrame
-) -> DataFrame:
+def hcc_risk_score(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, hcc_weights: DataFrame, code_col: str = CODE) -> DataFrame:
     """Per patient and year: categories left after the hierarchy within the year, and their coefficient sum."""
-    years = (
-        encounters.where(F.col("patientuid").isNotNull() & F.col("encounterdate").isNotNull())
-        .select("patientuid", F.year("encounterdate").alias("year"))
-        .distinct()
-    )
-    per_year = categories.select("patientuid", F.year("encounterdate").alias("year"), "category")
-    kept = _drop_outranked(per_year, hcc_hierarchy, ["patientuid", "year"], "category")
-    w = broadcast_if_small(hcc_weights.select("category", "coefficient"))
-    scored = kept.join(w, "category", "left").groupBy("patientuid", "year").agg(
-        F.count(F.lit(1)).alias("n_categories"),
-        F.sum(F.coalesce(F.col("coefficient"), F.lit(0.0))).alias("risk"),
-    )
-    return years.join(scored, ["patientuid", "year"], "left").select(
-        "patientuid",
-        F.col("year").cast("int"),
-        F.coalesce(F.col("n_categories"), F.lit(0)).cast("bigint").alias("n_categories"),
-        F.coalesce(F.col("risk"), F.lit(0.0)).cast("double").alias("risk"),
-    )
+    dates, categories = dated_categories(encounters, hcc_map, hcc_hierarchy, code_col)
+    years = dates.where(F.col("encounterdate").isNotNull()).groupBy("patientuid", F.year("encounterdate").cast("int").alias("year")).agg(*categories.union())
+    years = years.select("patientuid", "year", *categories.without_outranked(category_ranks(hcc_hierarchy)))
+    coefficients = dict(hcc_weights.select(F.col("category").cast("int"), F.coalesce("coefficient", F.lit(0.0))).collect())
+    risk = categories.sum(lambda category: coefficients.get(category, 0.0))
+    return years.select("patientuid", "year", categories.count().alias("n_categories"), risk.cast("double").alias("risk"))
+
+
+def patient_risk(
+    encounters: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE
+) -> DataFrame:
+    """Both scores of every patient from one scan: ``charl``, and ``hcc_rows`` and ``hcc_sum`` of ``patient_hcc_filled``."""
+    rows = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", "encounterdate", code_col)
+    rows, conditions = with_charlson_bits(rows, charlson_map, code_col)
+    rows, categories = with_category_bits(rows, hcc_map, code_col)
+    dates = rows.groupBy("patientuid", "encounterdate").agg(*conditions.union(), *categories.union())
+    dates = dates.select("patientuid", *conditions.columns, *categories.without_outranked(category_ranks(hcc_hierarchy)))
+    patients = dates.groupBy("patientuid").agg(
+        *conditions.union(), F.sum(categories.count()).alias("n"), F.sum(categories.sum(int).cast("bigint")).alias("total"))
+    patients = patients.select("patientuid", "n", "total", *conditions.without_outranked(charlson_ranks(charlson_weights)))
+    return patients.select(
+        "patientuid", conditions.sum(charlson_weight(charlson_weights)).cast("int").alias("charl"),
+        F.greatest("n", F.lit(1)).alias("hcc_rows"), F.when(F.col("n") > 0, F.col("total")).otherwise(F.lit(1)).cast("double").alias("hcc_sum"))

@@ -23,7 +23,7 @@ from cohortspark.functions.recode import (
     medicaid_share_term,
     new_patient_visit,
 )
-from cohortspark.operators.registry import provider_registry_terms
+from cohortspark.operators.registry import provider_registry_terms, registry_multiplicity, visits_per_provider
 
 # Visit-level terms whose provider means are reported, as (output name, expression builder).
 MEAN_TERMS: list[tuple[str, callable]] = [
@@ -98,7 +98,7 @@ def provider_profile(encounters: DataFrame, registry: DataFrame, config: StudyCo
     parts = profile_partials(encounters, ["npi", spec])
     over = Window.partitionBy("npi")
     finished = parts.select("npi", F.col(spec).alias("spec"), *combine_partials(parts, over, ref_year=ref))
-    terms = provider_registry_terms(encounters, registry)
+    terms = provider_registry_terms(visits_per_provider(encounters), registry)
     j = join_null_safe(finished, terms, ["npi"], "left")
     enc = (F.col("n_w") * F.col("k")).cast("bigint")
     return j.select(
@@ -121,11 +121,10 @@ def provider_profile(encounters: DataFrame, registry: DataFrame, config: StudyCo
     )
 
 
-def annual_provider_revenue(priced: DataFrame, registry: DataFrame, terms: DataFrame | None = None) -> DataFrame:
+def annual_provider_revenue(priced: DataFrame, registry: DataFrame) -> DataFrame:
     """Per provider and calendar year: visits, distinct patients, gender flag and gross revenue.
 
     Rows of the visit-by-registry join are counted through the provider's registry multiplicity.
-    ``terms`` may pass in the provider registry terms already built from the same visits.
     """
     year = F.year("encounterdate").alias("enc_year")
     per_year = priced.groupBy("npi", year).agg(
@@ -134,8 +133,7 @@ def annual_provider_revenue(priced: DataFrame, registry: DataFrame, terms: DataF
         strict_max(level_flag("Provider_Gender_Code", "F")).alias("prov_gdr"),
         strict_sum("payment").alias("rev"),
     )
-    k = (terms if terms is not None else provider_registry_terms(priced, registry)).select("npi", "k")
-    j = join_null_safe(per_year, k, ["npi"], "left")
+    j = join_null_safe(per_year, registry_multiplicity(registry), {"npi": "NPI"}, "left").withColumn("k", F.coalesce("k", F.lit(1)))
     return j.select(
         "npi",
         F.col("enc_year").cast("int"),

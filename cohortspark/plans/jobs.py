@@ -95,14 +95,13 @@ def hcc_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 def patient_hcc_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Condition categories per patient and date, with patients lacking any category given the value 1."""
     t = _tables(spark, tables_dir)
-    return risk.patient_hcc_filled(t.encounters, risk.hcc_categories(t.encounters, t.hcc_map, t.hcc_hierarchy))
+    return risk.patient_hcc_filled(t.encounters, t.hcc_map, t.hcc_hierarchy)
 
 
 def hcc_risk_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly risk score per patient: the sum of the coefficients of the categories left that year."""
     t = _tables(spark, tables_dir)
-    cats = risk.hcc_categories(t.encounters, t.hcc_map, t.hcc_hierarchy)
-    return risk.hcc_risk_score(t.encounters, cats, t.hcc_hierarchy, t.hcc_weights)
+    return risk.hcc_risk_score(t.encounters, t.hcc_map, t.hcc_hierarchy, t.hcc_weights)
 
 
 def provider_features(spark: SparkSession, tables_dir: str) -> DataFrame:
