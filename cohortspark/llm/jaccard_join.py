@@ -123,8 +123,9 @@ def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compress texts, which then take less than half the room in every shuffle and table that follows."""
     pack = zstandard.ZstdCompressor().compress
     for batch in slices(batches, "text"):
-        texts = [pack(text or b"") for text in batch.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.binary())], ["doc_id", "text"])
+        texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        columns = [batch.column("doc_id"), pa.array(map(pack, texts), pa.binary()), pa.array(map(len, texts), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "size"])
 
 
 def _unpacked(column: pa.Array) -> pa.Array:
@@ -134,7 +135,7 @@ def _unpacked(column: pa.Array) -> pa.Array:
 
 def _linked(similarity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text_b"):
+        for batch in slices(batches, "size"):
             a, at_a = shingle_sets(_unpacked(batch.column("text_a")))
             b, at_b = shingle_sets(_unpacked(batch.column("text_b")))
             pair_a = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(at_a)) << np.uint64(TOKEN_BITS)
@@ -152,10 +153,10 @@ def _verify(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     pairs = materialize(pairs, "pairs")
     fan = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / FAN).cast("int").alias("fan"))
     left = (texts.join(fan, texts["doc_id"] == fan["a"])
-            .select("a", F.col("text").alias("text_a"), F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("copy")))
+            .select("a", F.col("text").alias("text_a"), F.col("size").alias("size_a"), F.explode(F.sequence(F.lit(0), F.col("fan") - 1)).alias("copy")))
     dealt = pairs.join(fan, "a").select("a", "b", F.pmod(F.xxhash64("b"), F.col("fan")).cast("int").alias("copy"))
-    right = dealt.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
-    both = right.join(left, ["a", "copy"]).select("a", "b", "text_a", "text_b")
+    right = dealt.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"), "size"), "b")
+    both = right.join(left, ["a", "copy"]).select("a", "b", "text_a", "text_b", (F.col("size") + F.col("size_a")).alias("size"))
     return materialize(both.mapInArrow(_linked(similarity), "a bigint, b bigint"), "similar")
 
 
@@ -229,7 +230,7 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     firsts = members.groupBy("grp").agg(F.min("rep").alias("rep"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets"))
     several = members.join(firsts.filter("sets > 1").select("grp", F.col("rep").alias("first")), "grp")
     candidates = index.select("grp").distinct().join(members, "grp").select("rep").union(several.select("rep")).distinct()
-    packed = docs.mapInArrow(_packed, "doc_id bigint, text binary")
+    packed = docs.mapInArrow(_packed, "doc_id bigint, text binary, size bigint")
     texts = materialize(packed.join(candidates.withColumnRenamed("rep", "doc_id"), "doc_id", "left_semi"), "candidate_texts")
 
     leaders = (index.filter("grp <> leader").select("leader", "grp", "n").distinct()

@@ -151,11 +151,16 @@ def window_hashes(words: np.ndarray, first: np.ndarray, k: int) -> tuple[np.ndar
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows with about a megabyte of text each, so that arrays stay small."""
+    """Cut batches into runs of rows with about a megabyte of text each, so that arrays stay small.
+
+    ``column`` is the text, or a number that gives its size.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        sizes = batch.column(column)
+        sizes = sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)
+        sizes = pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False)
         group = np.cumsum(sizes.astype(np.int64)) // SLICE_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
