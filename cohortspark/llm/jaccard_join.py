@@ -30,18 +30,29 @@ SIMILARITY = 75
 
 #: A shingle in more than one of this many documents counts as common.  So few shingles can be that
 #: common (at most this number times the mean set size) that the list of them has a bounded size.
-COMMON = 1000
+COMMON = 4000
 
-#: A shingle in the prefix of more groups than this names a pair only once, and has a round of its own
-#: before all pairs are looked at; this changes no result.
+#: Entries of the table that says which shingles are common.  Shingles that share an entry with a common one
+#: count as common too, which changes their order only.
+TABLE_SIZE = 1 << 25
+
+#: A shingle in the prefix of more groups than this has a round of its own before all pairs are looked at;
+#: this changes no result.
 LARGE_BUCKET = 64
 
+#: Tokens before its own that a row carries to tell whether a pair has met already.
+TOKENS_BEFORE = 4
+
 #: Comparisons that share one copy of a leader's text.
 FAN = 500
 
 TOKEN_BITS = 48
 
 
+def _entries(tokens: np.ndarray) -> np.ndarray:
+    return (tokens & np.uint64(TABLE_SIZE - 1)).astype(np.int64)
+
+
 def shingle_sets(column: pa.Array, common: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of every text in the global order, and the texts' offsets into them."""
     texts = Texts(column, lower=True)
@@ -56,8 +67,8 @@ def shingle_sets(column: pa.Array, common: np.ndarray | None = None) -> tuple[np
     sets = np.unique((owner << np.uint64(TOKEN_BITS)) | tokens)
     owner, tokens = sets >> np.uint64(TOKEN_BITS), sets & np.uint64((1 << TOKEN_BITS) - 1)
     offsets = np.searchsorted(owner, np.arange(len(texts) + 1, dtype=np.uint64))
-    if common is not None and len(common):
-        last = common[np.minimum(np.searchsorted(common, tokens), len(common) - 1)] == tokens
+    if common is not None:
+        last = common[_entries(tokens)]
         order = np.argsort((owner << np.uint64(1)) | last, kind="stable")
         tokens = tokens[order]
     return tokens, offsets
@@ -73,7 +84,7 @@ def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def counted():
         tokens, counts = np.unique(np.concatenate(held), return_counts=True)
-        several = counts > 2
+        several = counts > 1
         return pa.RecordBatch.from_arrays([pa.array(tokens[several].astype(np.int64)), pa.array(counts[several])], ["token", "n"])
 
     for batch in slices(batches, "text"):
@@ -97,8 +108,9 @@ def _prefixes(common, similarity: int, index: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        late = np.unpackbits(common.value).view(bool)
         for batch in slices(batches, "text"):
-            tokens, offsets = shingle_sets(batch.column("text"), common.value)
+            tokens, offsets = shingle_sets(batch.column("text"), late)
             n = np.diff(offsets)
             size = _prefix_sizes(n, similarity)
             place = np.arange(len(tokens)) - np.repeat(offsets[:-1], n)
@@ -182,25 +194,47 @@ def _neighbours(rows: DataFrame, similarity: int) -> DataFrame:
     return rows.filter(f"component <> main and {_similar_size('n', 'near.n', similarity)}").select("grp", F.col("near.grp").alias("near")).distinct()
 
 
-def _across(rows: DataFrame, condition: str) -> DataFrame:
-    """Pairs ``one, two`` of rows in different components, and the number of tokens they share.
+def _behind(n: str, similarity: int) -> str:
+    """Number of shingles behind the prefix of a set of ``n``."""
+    return f"(({similarity} * {n} + 99) div 100 - 1)"
+
+
+def _may_link(shared: str, x: str, y: str, similarity: int) -> str:
+    """Can sets of ``x`` and ``y`` shingles be similar if their prefixes share ``shared``?
+
+    All other common shingles lie behind the prefix that ends first.
+    """
+    behind = f"greatest({_behind(x, similarity)}, {_behind(y, similarity)})"
+    return f"{100 + similarity} * ({shared} + {behind}) >= {similarity} * ({x} + {y})"
+
+
+def _across(rows: DataFrame, similarity: int, counted: bool = True) -> DataFrame:
+    """Pairs ``one, two`` of rows in different components that may be similar.
 
-    Rows of a token's most frequent component are never paired with each other.  Under tokens of many
-    rows, a pair appears only once: at the smallest such token that both have.
+    Rows of a token's most frequent component are never paired with each other.  Each row knows the few
+    shared tokens before its own.  Where two rows have one of those in common, they have met under it or
+    an earlier one, so near copies meet under few of their many shared tokens, and always under the first.
+    With ``counted``, the number of tokens shared by a pair must suffice for the similarity.
     """
-    rows = _divided(rows)
-    lists = rows.filter("large").groupBy("grp", "component").agg(F.collect_set("token").alias("tokens"))
-    rows = rows.join(lists, ["grp", "component"], "left").withColumn("tokens", F.when(F.col("large"), F.col("tokens")))
-    columns = ("grp", "n", "component", "tokens")
-    x = rows.filter("component <> main").select("token", "large", *(F.col(c).alias(f"x_{c}") for c in columns))
-    y = rows.select("token", "main", *(F.col(c).alias(f"y_{c}") for c in columns))
-    pairs = x.join(y, "token").filter(
-        f"x_component <> y_component and (y_component = main or x_component < y_component) and {condition} "
-        "and (not large or array_min(array_intersect(x_tokens, y_tokens)) = token)")
+    unit = Window.partitionBy("grp", "component")
+    rows = _divided(rows).select(
+        "token", "main", "grp", "n", "component", F.count(F.lit(1)).over(unit).alias("m"),
+        F.collect_list("token").over(unit.orderBy("token").rowsBetween(-TOKENS_BEFORE, -1)).alias("before"))
+    x, y = (rows.select("token", *(["main"] if side == "x" else []), *(F.col(c).alias(f"{side}_{c}") for c in ("grp", "n", "component", "m", "before")))
+            for side in "xy")
+    possible = f"{_similar_size('x_n', 'y_n', similarity)} and {_may_link('least(x_m, y_m)', 'x_n', 'y_n', similarity)}" if counted else "true"
+    pairs = x.filter("x_component <> main").join(y, "token").filter(
+        f"x_component <> y_component and (y_component = main or x_component < y_component) and {possible} and not arrays_overlap(x_before, y_before)")
     side = lambda s: F.struct(*(F.col(f"{s}_{c}").alias(c) for c in ("component", "grp", "n")))
-    shared = F.when(F.col("large"), F.size(F.array_intersect("x_tokens", "y_tokens"))).otherwise(1)
-    return (pairs.select(F.least(side("x"), side("y")).alias("one"), F.greatest(side("x"), side("y")).alias("two"), shared.alias("shared"))
-            .groupBy("one", "two").agg(F.sum("shared").alias("shared")))
+    pairs = pairs.select(F.least(side("x"), side("y")).alias("one"), F.greatest(side("x"), side("y")).alias("two")).distinct()
+    if not counted:
+        return pairs
+    tokens = rows.groupBy("grp", "component").agg(F.collect_list("token").alias("tokens"))
+    for end in ("one", "two"):
+        named = tokens.select(F.struct("component", "grp").alias(f"{end}_unit"), F.col("tokens").alias(f"{end}_tokens"))
+        pairs = pairs.join(named, F.struct(f"{end}.component", f"{end}.grp") == F.col(f"{end}_unit"))
+    shared = "size(array_intersect(one_tokens, two_tokens))"
+    return pairs.filter(_may_link(shared, "one.n", "two.n", similarity)).select("one", "two")
 
 
 def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -215,8 +249,9 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     least = F.lit(docs.count() / COMMON)
     frequent = docs.select("text").mapInArrow(_frequent, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
-    common = np.sort(frequent.filter(F.col("n") > least).select("token").toPandas()["token"].to_numpy().astype(np.uint64))
-    common = spark.sparkContext.broadcast(common)
+    common = np.zeros(TABLE_SIZE, bool)
+    common[_entries(frequent.filter(F.col("n") > least).select("token").toPandas()["token"].to_numpy().astype(np.uint64))] = True
+    common = spark.sparkContext.broadcast(np.packbits(common))
 
     sets = materialize(docs.mapInArrow(_prefixes(common, similarity, False), "doc_id bigint, n bigint, digest bigint, grp bigint"), "shingle_sets")
     same = ["grp", "n", "digest"]
@@ -225,7 +260,8 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
     index = docs.select("text").mapInArrow(_prefixes(common, similarity, True), "token bigint, grp bigint, n int").repartition("token")
     by_token = Window.partitionBy("token")
     index = index.withColumn("leader", F.min("grp").over(by_token)).withColumn("last", F.max("grp").over(by_token))
-    index = materialize(index.filter("leader < last").drop("last"), "prefix_index")
+    # Every task names its own groups, so a group of copies in many tasks comes many times.
+    index = materialize(index.filter("leader < last").drop("last").dropDuplicates(["token", "grp"]), "prefix_index")
 
     firsts = members.groupBy("grp").agg(F.min("rep").alias("rep"), F.min("n").alias("n"), F.count(F.lit(1)).alias("sets"))
     several = members.join(firsts.filter("sets > 1").select("grp", F.col("rep").alias("first")), "grp")
@@ -252,15 +288,12 @@ def similar_documents(docs: DataFrame, similarity: int = SIMILARITY, id_col: str
             .join(firsts.select(F.col("grp").alias("near"), F.col("rep").alias("b")), "near").select("a", "b"))
     links = links.union(_verify(near, texts, similarity))
     units = materialize(placed(members, "rep"), "placed_sets")
-    # Shingles shared by the prefixes, plus all that lie behind one of them, bound the overlap.
-    behind = lambda n: f"(({similarity} * {n} + 99) div 100 - 1)"
-    pairs = _across(under_tokens(units), _similar_size("x_n", "y_n", similarity)).filter(
-        f"({100 + similarity}) * (shared + greatest({behind('one.n')}, {behind('two.n')})) >= {similarity} * (one.n + two.n)")
+    pairs = _across(under_tokens(units), similarity)
     side = lambda s, name: units.select(F.col("grp").alias(f"{s}_grp"), F.col("component").alias(f"{s}_component"), F.col("rep").alias(name))
     pairs = pairs.select(*(F.col(f"{s}.{c}").alias(f"{s}_{c}") for s in ("one", "two") for c in ("grp", "component")))
     pairs = pairs.join(side("one", "a"), ["one_grp", "one_component"]).join(side("two", "b"), ["two_grp", "two_component"]).select("a", "b")
     inner = units.join(several.select("grp").distinct(), "grp").select(F.col("grp").alias("token"), F.col("rep").alias("grp"), "n", "component")
-    pairs = pairs.union(_across(inner, "true").select(F.col("one.grp").alias("a"), F.col("two.grp").alias("b")))
+    pairs = pairs.union(_across(inner, similarity, False).select(F.col("one.grp").alias("a"), F.col("two.grp").alias("b")))
     links = links.union(_verify(pairs.distinct(), texts, similarity))
 
     found = placed(members, "rep").select(*same, "component")
