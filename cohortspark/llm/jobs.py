@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from cohortspark.llm import (
     exact_dedup,
-    fingerprints,
     jaccard_join,
     line_dedup,
     masked_lm,
@@ -34,32 +33,6 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint of every document, and how far it survives when the last third of the text is replaced.
-
-    The replacement is the beginning of the next document in descending id order, which also serves
-    as the unrelated text to compare with.
-    """
-    docs = documents(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    docs = docs.withColumn("hashes", fingerprints.mark_hashes(fingerprints.marks(F.col("text"))))
-    rows = fingerprints.with_next(docs, "doc_id", ["text", "hashes"])
-    n = F.char_length("text")
-    cut = F.floor(n / 3).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - cut), F.substring(F.col("next.text"), F.lit(1), cut))
-    rows = rows.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("edited"), "hashes",
-                       F.col("next.hashes").alias("next_hashes"))
-    rows = rows.withColumn("edited_hashes", fingerprints.mark_hashes(fingerprints.marks(F.col("edited"))))
-    return rows.select(
-        "doc_id",
-        "n_chars",
-        F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        fingerprints.as_text(F.col("hashes")).alias("fingerprint"),
-        fingerprints.as_text(F.col("edited_hashes")).alias("edited_fingerprint"),
-        fingerprints.likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        fingerprints.likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
-    )
-
-
 def page_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of every web page without the lines that are boilerplate on its host."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))

@@ -1,7 +1,7 @@
-"""Encoding and decoding with a SentencePiece vocabulary, as a lattice of table rows.
+"""Encoding and decoding with a SentencePiece vocabulary, as a lattice over each word.
 
-Within each task, distinct words are cut into all substrings up to the longest piece and joined with the piece table.
-The edges are grouped by word and end, and a fold over positions keeps the best-scoring path.
+Each task looks up all substrings of its distinct words, up to the longest piece, in an index of the vocabulary.
+A fold over positions keeps the best-scoring path to each.
 Documents are then spelled out from their words' ids.
 """
 
@@ -28,8 +28,8 @@ PIECE_CHARS = 16
 #: A word is a run of spaces with what follows up to the next space or line end, or such a run alone.
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 
-#: Stands for a space mark that the text itself has.
-KEPT_MARK = "\ufffe"
+#: Stands for a space mark that the text itself has; half a character, which no text can hold.
+KEPT_MARK = "\ud800"
 
 #: Characters of words encoded together, which bounds the memory of their lattice; a longer word is encoded alone.
 CHARS_AT_ONCE = 1_000_000
@@ -91,7 +91,7 @@ class PieceIndex:
 
 
 def _codes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.int64)
+    chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     return chars, mix(chars.astype(np.uint64) + np.uint64(1))
 
 

@@ -219,14 +219,11 @@ def test_fingerprint_marks(spark, docs):
         assert (len(r["p"]) == 0) == (n == 0)
         assert all(b - a <= fingerprints.WINDOW for a, b in zip(r["p"], r["p"][1:]))
         assert by_text.setdefault(r["text"], r["h"]) == r["h"]
-    ordered = fingerprints.with_next(docs.select("doc_id"), "doc_id", ["doc_id"]).select("doc_id", F.col("next.doc_id").alias("next")).collect()
-    ids = sorted((r[0] for r in rows()), reverse=True)
-    assert dict(ordered) == dict(zip(ids, ids[1:] + ids[:1]))
 
 
 def test_pieces_round_trip(spark, docs, empty):
     pieces = piece_lattice.piece_table(spark).cache()
-    more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "two  spaces ▁ 漢字 🙂 "), (901, " "), (902, " " * 5000 + "x")], "doc_id bigint, text string"))
+    more = docs.select("doc_id", "text").union(spark.createDataFrame([(900, "two  spaces ▁ 漢字 🙂 "), (901, " "), (902, " " * 5000 + "x"), (903, "\ufffe ▁ \ufffd")], "doc_id bigint, text string"))
     got = piece_lattice.encode(more, pieces).withColumn("back", piece_lattice.decode(F.col("ids"), pieces)).collect()
     assert {r["doc_id"]: r["text"] for r in got} == {r["doc_id"]: r["text"] for r in more.collect()}
     assert all(r["back"] == (r["text"] or "") for r in got)
