@@ -20,6 +20,7 @@ from cohortspark.llm import (
     suffix_dedup,
     token_alignment,
 )
+from cohortspark.session import materialize
 from cohortspark.sources.tables import table_path
 
 
@@ -36,9 +37,10 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text of every web page without the lines that are boilerplate on its host."""
     pages = spark.read.parquet(table_path(tables_dir, "pages"))
-    pages = pages.withColumn("lines", line_dedup.html_lines(F.col("html")))
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/@?#]*@)?([^/:?#]+)", 1))
-    kept = line_dedup.drop_boilerplate(pages.select("page_id", "url", "lines"), "page_id", F.col("lines"), host)
+    # Parsing costs more than all that follows, and the text is read several times.
+    parsed = materialize(pages.select("page_id", "url", line_dedup.html_lines(F.col("html")).alias("lines")), "page_lines")
+    kept = line_dedup.drop_boilerplate(parsed, "page_id", F.col("lines"), host)
     return kept.select("row.page_id", "row.url", F.col("kept").alias("text"), "n_lines", "n_removed")
 
 
