@@ -92,9 +92,13 @@ def with_pay(rows: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -
     )
 
 
-def pay_models(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:
-    """Pay of each provider row under the ten models; npi is dropped and identical rows merge."""
-    return with_pay(features.select(*PAY_INPUTS).distinct(), pools, config).select(*PAY_COLUMNS).distinct()
+def pay_models(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT, providers_apart: bool = False) -> DataFrame:
+    """Pay of each provider row under the ten models; npi is dropped and identical rows merge.
+
+    With ``providers_apart`` only rows of the same provider merge.
+    """
+    key = ["npi"] if providers_apart else []
+    return with_pay(features.select(*PAY_INPUTS).distinct(), pools, config).select(*key, *PAY_COLUMNS).distinct().select(*PAY_COLUMNS)
 
 
 def provider_pay_impact(features: DataFrame, pools: DataFrame, config: StudyConfig = DEFAULT) -> DataFrame:

@@ -58,11 +58,13 @@ def provider_features(
     limit: int = DEFAULT.volume_limit,
     hcc_fanout: bool = True,
     config: StudyConfig = DEFAULT,
+    hcc_coefficients: bool = False,
 ) -> DataFrame:
     """Provider features, one row per provider and distinct (specialty, practice) pair.
 
     With ``hcc_fanout`` each visit weighs as many rows as its patient has category rows, as in
     the study; without it each visit counts once and carries its patient's mean category value.
+    With ``hcc_coefficients`` a category's value is its risk coefficient, not its number.
     """
     enc = tables.encounters
     cells = materialize(profile_partials(enc, ["npi", SPEC, "practiceid", "patientuid"]), "visit_cells")
@@ -70,7 +72,8 @@ def provider_features(
     terms = provider_registry_terms(cells.groupBy("npi").agg(F.sum("p_n").alias("visits")), tables.registry)
     revenue = mean_annual_revenue(annual_provider_revenue(priced, tables.registry), limit).select("npi", "gross_rev")
     sizes = practice_size(cells)
-    patients = patient_risk(enc, tables.charlson_map, tables.charlson_weights, tables.hcc_map, tables.hcc_hierarchy)
+    patients = patient_risk(enc, tables.charlson_map, tables.charlson_weights, tables.hcc_map, tables.hcc_hierarchy,
+                            hcc_weights=tables.hcc_weights if hcc_coefficients else None)
     cells = cells.join(patients, "patientuid", "left")
 
     if hcc_fanout:

@@ -9,6 +9,7 @@ scan of the visits.
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -110,27 +111,37 @@ def patient_hcc_filled(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy:
     return dates.select("patientuid", "encounterdate", F.explode(values).alias("hcc"))
 
 
+def _coefficient(hcc_weights: DataFrame) -> Callable[[int], float]:
+    """Coefficient of a category, 0 for one that the table lacks."""
+    coefficients = dict(hcc_weights.select(F.col("category").cast("int"), F.coalesce("coefficient", F.lit(0.0))).collect())
+    return lambda category: coefficients.get(category, 0.0)
+
+
 def hcc_risk_score(encounters: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, hcc_weights: DataFrame, code_col: str = CODE) -> DataFrame:
     """Per patient and year: categories left after the hierarchy within the year, and their coefficient sum."""
     dates, categories = dated_categories(encounters, hcc_map, hcc_hierarchy, code_col)
     years = dates.where(F.col("encounterdate").isNotNull()).groupBy("patientuid", F.year("encounterdate").cast("int").alias("year")).agg(*categories.union())
     years = years.select("patientuid", "year", *categories.without_outranked(category_ranks(hcc_hierarchy)))
-    coefficients = dict(hcc_weights.select(F.col("category").cast("int"), F.coalesce("coefficient", F.lit(0.0))).collect())
-    risk = categories.sum(lambda category: coefficients.get(category, 0.0))
+    risk = categories.sum(_coefficient(hcc_weights))
     return years.select("patientuid", "year", categories.count().alias("n_categories"), risk.cast("double").alias("risk"))
 
 
 def patient_risk(
-    encounters: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE
+    encounters: DataFrame, charlson_map: DataFrame, charlson_weights: DataFrame, hcc_map: DataFrame, hcc_hierarchy: DataFrame, code_col: str = CODE,
+    hcc_weights: DataFrame | None = None,
 ) -> DataFrame:
-    """Both scores of every patient from one scan: ``charl``, and ``hcc_rows`` and ``hcc_sum`` of ``patient_hcc_filled``."""
+    """Both scores of every patient from one scan: ``charl``, and ``hcc_rows`` and ``hcc_sum`` of ``patient_hcc_filled``.
+
+    With ``hcc_weights`` a category counts by its coefficient instead of its number.
+    """
     rows = encounters.where(F.col("patientuid").isNotNull()).select("patientuid", "encounterdate", code_col)
     rows, conditions = with_charlson_bits(rows, charlson_map, code_col)
     rows, categories = with_category_bits(rows, hcc_map, code_col)
     dates = rows.groupBy("patientuid", "encounterdate").agg(*conditions.union(), *categories.union())
     dates = dates.select("patientuid", *conditions.columns, *categories.without_outranked(category_ranks(hcc_hierarchy)))
+    total = categories.sum(_coefficient(hcc_weights)).cast("double") if hcc_weights is not None else categories.sum(int).cast("bigint")
     patients = dates.groupBy("patientuid").agg(
-        *conditions.union(), F.sum(categories.count()).alias("n"), F.sum(categories.sum(int).cast("bigint")).alias("total"))
+        *conditions.union(), F.sum(categories.count()).alias("n"), F.sum(total).alias("total"))
     patients = patients.select("patientuid", "n", "total", *conditions.without_outranked(charlson_ranks(charlson_weights)))
     return patients.select(
         "patientuid", conditions.sum(charlson_weight(charlson_weights)).cast("int").alias("charl"),

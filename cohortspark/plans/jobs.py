@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT as _CFG
-from cohortspark.operators import allocation, balance, describe, gaps, impute, matching, quality, quantiles, reports
+from cohortspark.operators import allocation, arrivals, balance, describe, directory, gaps, impute, matching, quality, quantiles, reports, settlement
 from cohortspark.operators import features as feat
 from cohortspark.operators import pricing, registry, risk, rollups
 from cohortspark.operators.keys import dense_index
+from cohortspark.plans import sensitivity
 from cohortspark.plans.study import Study, coarsen_output
 from cohortspark.session import materialize, new_work_dir
 from cohortspark.sources import loaders
@@ -221,6 +222,11 @@ def gender_pay_gap_study_mean_fill(spark: SparkSession, tables_dir: str) -> Data
     return materialize(quantiles.quantile_gap_grid(Study.from_dir(spark, tables_dir).matched_pay), "pay_gaps")
 
 
+def pay_gap_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pay gaps again with each known data-handling fault of the study corrected, singly and together."""
+    return sensitivity.pay_gap_sensitivity(spark, _tables(spark, tables_dir))
+
+
 def describe_continuous(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean and SD of each numeric provider feature per provider gender."""
     d = describe.describe_continuous(Study.from_dir(spark, tables_dir).filled)
@@ -387,6 +393,33 @@ def approx_patients_per_provider_year(spark: SparkSession, tables_dir: str) -> D
     return reports.approx_patients_per_provider_year(_tables(spark, tables_dir).encounters)
 
 
+# ---- visits in their latest version ----
+
+
+def provider_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per provider, its attributes reconciled from visits and registry rows that disagree."""
+    registry_rows = spark.read.parquet(table_path(tables_dir, "registry")).select("NPI", "gndr", "Grd_yr")
+    return directory.provider_directory(arrivals.latest_valid(_tables(spark, tables_dir).encounters), registry_rows)
+
+
+def revenue_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete each month's visits and revenue looked as late and corrected records kept arriving."""
+    t = _tables(spark, tables_dir)
+    return arrivals.revenue_completeness(t.encounters, t.fee_schedule)
+
+
+def capitation_settlement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each practice's yearly revenue shared out by attributed patients and their risk, beside fee-for-service pay.
+
+    The attribution is written under ``patient_attribution`` in the shared work folder.
+    """
+    t = _tables(spark, tables_dir)
+    latest = materialize(arrivals.latest_valid(t.encounters), "latest_visits")
+    visits = pricing.price_encounters(latest, t.fee_schedule).withColumn("year", F.year("encounterdate"))
+    attribution = materialize(settlement.attribute_patients(visits), "patient_attribution")
+    return settlement.settle(visits, attribution, risk.hcc_risk_score(latest, t.hcc_map, t.hcc_hierarchy, t.hcc_weights))
+
+
 # ---- loading, keys and current tables ----
 
 

@@ -31,12 +31,16 @@ class Study:
         limit: int | None = None,
         hcc_fanout: bool = True,
         imputation: str = "mean",
+        hcc_coefficients: bool = False,
+        providers_apart: bool = False,
     ):
         self.spark = spark
         self.tables = tables
         self.config = config
         self.limit = config.volume_limit if limit is None else limit
         self.hcc_fanout = hcc_fanout
+        self.hcc_coefficients = hcc_coefficients
+        self.providers_apart = providers_apart
         if imputation not in ("mean", "cart"):
             raise ValueError("imputation is 'mean' or 'cart'")
         self.imputation = imputation
@@ -47,7 +51,8 @@ class Study:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(features.provider_features(self.tables, self.limit, self.hcc_fanout, self.config), "provider_features")
+        table = features.provider_features(self.tables, self.limit, self.hcc_fanout, self.config, self.hcc_coefficients)
+        return materialize(table, "provider_features")
 
     @cached_property
     def filled(self) -> DataFrame:
@@ -79,7 +84,7 @@ class Study:
 
     @cached_property
     def pay(self) -> DataFrame:
-        return materialize(allocation.pay_models(self.filled, self.pools, self.config), "pay_models")
+        return materialize(allocation.pay_models(self.filled, self.pools, self.config, self.providers_apart), "pay_models")
 
     @cached_property
     def coarsened(self) -> DataFrame:
