@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cohortspark.operators.impute import (
-    best_split, completed, draw_from_leaves, imputation_diagnostics, imputation_states, imputation_summary, impute_chained,
+    _start, best_split, completed, draw_from_leaves, imputation_diagnostics, imputation_states, imputation_summary, impute_chained,
 )
 
 COLUMNS = ["a", "b", "c"]
@@ -127,6 +127,19 @@ def test_diagnostics_describe_the_imputed_cells(table):
     assert found["a", 3]["mean"] == pytest.approx(np.mean(cells)) and found["a", 3]["sd"] == pytest.approx(np.std(cells, ddof=1))
 
 
+def test_starting_values_take_one_plan_for_any_number_of_columns(spark):
+    """Made-up rows with holes in every column."""
+    names = [f"c{i}" for i in range(8)]
+    rows = [(i, "XY"[i % 2], i % 2, *(None if (i + j) % 3 == 0 else float(10 * j + i % 4) for j in range(8))) for i in range(30)]
+    table = spark.createDataFrame(rows, "npi bigint, spec string, prov_gdr int, " + ", ".join(f"{c} double" for c in names))
+    joins = [_start(table, names[:n], 5)._jdf.queryExecution().analyzed().toString().count("Join ") for n in (2, 8)]
+    assert joins[0] == joins[1]
+    before, after = ({r["npi"]: r for r in df.collect()} for df in (table, _start(table, names, 5)))
+    for j, c in enumerate(names):
+        observed = {r[c] for r in before.values()} - {None}
+        assert all(after[k][c] == r[c] if r[c] is not None else after[k][c] in observed for k, r in before.items())
+
+
 def test_imputation_summary(table):
     rows = imputation_summary(table, COLUMNS).collect()
     assert [r["column_name"] for r in rows] == COLUMNS
