@@ -17,18 +17,35 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortspark.functions.joins import join_null_safe
+from cohortspark.session import materialize
 from cohortspark.sources import fs
 
+KEY_HASH = "__key_hash"
+
+#: Most repeated keys that are sent to every task, each as one number.
+REPEATED_KEYS = 8_000_000
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """One row per key: the greatest ``order``, ties broken by a hash of the whole row.
 
-    A grouped max_by with map-side combining, so no key is sorted in a single task.
+    Only keys that occur more than once are compared; where they are few enough to be sent to every task, the
+    other rows are passed on without a shuffle.
     """
-    cols = [c for c in df.columns]
-    rank = F.struct(F.col(order), F.xxhash64(*[F.col(c) for c in cols]))
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("__row"))
-    return best.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
+    key_hash = F.xxhash64(*keys).alias(KEY_HASH)
+    # Two keys with one hash are compared each with its own rows, so a clash changes nothing.
+    repeated = materialize(df.groupBy(key_hash).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(KEY_HASH), "repeated_keys")
+    if repeated.count() > REPEATED_KEYS:
+        return _greatest(df, keys, order)
+    hashed = df.select("*", key_hash)
+    once = hashed.join(F.broadcast(repeated), KEY_HASH, "left_anti").select(*df.columns)
+    return once.unionByName(_greatest(hashed.join(F.broadcast(repeated), KEY_HASH, "left_semi").select(*df.columns), keys, order))
+
+
+def _greatest(df: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """A grouped max_by with map-side combining, so no key is sorted in a single task."""
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*df.columns), F.struct(F.col(order), F.xxhash64(*df.columns))).alias("__row"))
+    return best.select(*[F.col(f"__row.{c}").alias(c) for c in df.columns])
 
 
 class CurrentTable:
@@ -88,10 +105,12 @@ class CurrentTable:
         version = self.next_version() if version is None else version
         if self.committed(version):
             return version
-        keys_df = keys_df.select(*self.keys).distinct().withColumn("bucket", self._bucket())
-        touched = sorted(r["bucket"] for r in keys_df.select("bucket").distinct().collect())
         m = self.manifest() or {"buckets": {}, "schema": rows.schema.json()}
-        old = self._read_buckets(m, touched) if m["buckets"] else None
+        touched, old = [], None
+        if m["buckets"]:
+            keys_df = keys_df.select(*self.keys).distinct().withColumn("bucket", self._bucket())
+            touched = sorted(r["bucket"] for r in keys_df.select("bucket").distinct().collect())
+            old = self._read_buckets(m, touched)
         new_rows = rows.withColumn("bucket", self._bucket())
         if old is not None:
             kept = join_null_safe(old.withColumn("bucket", self._bucket()), keys_df, [*self.keys, "bucket"], "left_anti")
@@ -100,11 +119,11 @@ class CurrentTable:
         new_rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{vdir}")
         written = {n.split("=", 1)[1] for n in fs.list_names(self.spark, f"{self.path}/{vdir}") if n.startswith("bucket=")}
         where = dict(m["buckets"])
-        for b in touched:
-            if str(b) in written:
-                where[str(b)] = vdir
+        for b in {*map(str, touched), *written}:
+            if b in written:
+                where[b] = vdir
             else:
-                where.pop(str(b), None)
+                where.pop(b, None)
         manifest = {"version": version, "buckets": where, "schema": rows.schema.json()}
         fs.write_text(self.spark, f"{self.path}/manifests/{version}.json", json.dumps(manifest))
         return version

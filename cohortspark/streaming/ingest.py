@@ -14,8 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortspark.functions.joins import join_null_safe
+from cohortspark.functions.joins import broadcast_if_small, join_null_safe
 from cohortspark.operators.quality import split_valid
+from cohortspark.session import materialize
 from cohortspark.sources import fs
 from cohortspark.sources.current_table import CurrentTable
 from cohortspark.sources.tables import ENCOUNTER_COLUMNS, ENCOUNTER_SCHEMA
@@ -113,7 +114,12 @@ def affected_keys(store: ArrivalStore, batch_valid: DataFrame, batch_id: int, ke
     if prev is not None:
         replaced = join_null_safe(prev, batch_valid.select("encounterid").distinct(), ["encounterid"], "left_semi")
         keys = keys.unionByName(derive(replaced).select(*key_cols))
-    return keys.distinct()
+    return written_keys(keys)
+
+
+def written_keys(keys: DataFrame) -> DataFrame:
+    """The distinct ``keys``, written once; where they are few, the rows they are looked up in are not shuffled."""
+    return broadcast_if_small(materialize(keys.distinct(), "touched_keys"))
 
 
 def rows_for_keys(rows: DataFrame, keys: DataFrame, key_cols: list, derive=None) -> DataFrame:

@@ -16,7 +16,7 @@ from cohortspark.functions.nulls import distinct_with_null, strict_sum
 from cohortspark.operators.pricing import price_encounters
 from cohortspark.operators.risk import charlson_scores
 from cohortspark.sources.current_table import CurrentTable
-from cohortspark.streaming.ingest import ArrivalStore, affected_keys, rows_for_keys, run_stream, year_col
+from cohortspark.streaming.ingest import ArrivalStore, affected_keys, rows_for_keys, run_stream, written_keys, year_col
 
 # Seconds after the start of a visit's date (UTC) within which its record counts as on time.
 ON_TIME_SECONDS = 30 * 24 * 3600
@@ -83,7 +83,7 @@ def stream_patient_first_visit(spark: SparkSession, source: str, work_dir: str,
 
     def handle(df: DataFrame, batch_id: int) -> None:
         valid = store.ingest(df, batch_id, keep_log=True, keep_current=False)
-        touched = valid.where(F.col("patientuid").isNotNull()).select("patientuid").distinct()
+        touched = written_keys(valid.where(F.col("patientuid").isNotNull()).select("patientuid"))
         rows = first_visit_rows(rows_for_keys(store.arrivals(), touched, ["patientuid"]))
         result.replace_keys(touched, rows, version=batch_id)
 
@@ -120,7 +120,7 @@ def stream_practice_monthly_volume(spark: SparkSession, source: str, work_dir: s
 
     def handle(df: DataFrame, batch_id: int) -> None:
         valid = store.ingest(df, batch_id, keep_log=True, keep_current=False)
-        touched = with_month_and_lateness(valid).select(*keys).distinct()
+        touched = written_keys(with_month_and_lateness(valid).select(*keys))
         log = with_month_and_lateness(store.arrivals())
         rows = monthly_volume_rows(rows_for_keys(log, touched, keys).drop("month", "late"))
         late_side = with_month_and_lateness(valid).where(F.col("late")).drop("month", "late")
