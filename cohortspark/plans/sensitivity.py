@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortspark.config import DEFAULT, StudyConfig
+from cohortspark.operators.features import visit_terms
 from cohortspark.operators.quantiles import group_quantile_gaps, long_outcomes
 from cohortspark.operators.registry import registry_latest_grad_year
 from cohortspark.plans.study import Study
@@ -23,15 +24,17 @@ SCENARIOS = {"published": []} | {c: [c] for c in CORRECTIONS} | {"combined": COR
 
 
 def corrected_studies(spark: SparkSession, tables: StudyTables, config: StudyConfig = DEFAULT) -> dict[str, Study]:
-    """One study per scenario, with mean filling."""
+    """One study per scenario, with mean filling.  Either version of the visits is summed up once, for all scenarios."""
     current = upsert_encounters(spark, tables.encounters, new_work_dir(spark, "current_visits"))
     once = registry_latest_grad_year(tables.registry).select("NPI", "Grd_yr")
+    every, latest = (visit_terms(replace(tables, encounters=visits), hcc_coefficients=True) for visits in (tables.encounters, current))
     studies = {}
     for scenario, fixed in SCENARIOS.items():
         inputs = replace(tables, encounters=current if "current_visits" in fixed else tables.encounters,
                          registry=once if "registry_once" in fixed else tables.registry)
         studies[scenario] = Study(spark, inputs, config, hcc_fanout="visits_once" not in fixed,
-                                  hcc_coefficients="coefficients" in fixed, providers_apart="providers_apart" in fixed)
+                                  hcc_coefficients="coefficients" in fixed, providers_apart="providers_apart" in fixed,
+                                  visits=latest if "current_visits" in fixed else every)
     # Merging identical providers or not comes after the completed features, so both scenarios share them.
     studies["providers_apart"].filled = studies["published"].filled
     return studies

@@ -2,6 +2,10 @@
 
 from cohortspark.operators.risk import patient_risk
 from cohortspark.plans import jobs
+from cohortspark.plans.sensitivity import corrected_studies
+from cohortspark.session import checkpoint_root
+from cohortspark.sources import fs
+from cohortspark.sources.tables import StudyTables
 from tests.compare import rows_of_spark
 
 FIGURES = ["outcome", "tau", "intercept", "slope", "n0", "n1"]
@@ -17,6 +21,15 @@ def test_scenarios_start_from_the_published_study(spark, sf0001):
     assert all(part(scenario, "all") != published for scenario in ("current_visits", "visits_once", "coefficients", "combined"))
 
 
+def test_scenarios_share_what_they_take_from_the_visits(spark, sf0001):
+    summed = lambda: len(fs.list_names(spark, f"{checkpoint_root(spark)}/visit_cells"))
+    before = summed()
+    for study in corrected_studies(spark, StudyTables.from_dir(spark, sf0001)).values():
+        study.filled
+    # Once for all arrivals and once for the latest versions.
+    assert summed() - before == 2
+
+
 def test_categories_count_by_coefficient(spark):
     """All rows are made up: two categories on one date, one of them again later, and a patient without any."""
     visits = spark.createDataFrame(
