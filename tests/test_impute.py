@@ -1,5 +1,6 @@
 """Chained tree imputation: the laws every completed table must satisfy, and resumption."""
 
+import os
 import random
 import tempfile
 
@@ -117,6 +118,22 @@ def test_shared_and_single_tasks_grow_the_same_trees(spark):
     assert len(alone) == 244 and all(None not in row for row in alone)
 
 
+def test_columns_with_few_observed_rows_share_a_job(spark):
+    """Made-up rows, most of them without a value in either column."""
+    rng = random.Random(3)
+    rows = [(i, "XYZ"[i % 3], i % 2, float(i % 11) if i % 5 == 0 else None, float(i % 7 * (i % 3)) if i % 6 == 1 else None, float(rng.randint(0, 9)))
+            for i in range(250)]
+    table = spark.createDataFrame(rows, "npi bigint, spec string, prov_gdr int, a double, b double, c double")
+
+    def run(node_rows):
+        work = tempfile.mkdtemp(prefix="impute-few-")
+        found = impute_chained(table, work, COLUMNS, 2, node_rows=node_rows).collect()
+        return sorted(map(tuple, found)), {name.split("-")[0] for name in os.listdir(work)}
+
+    assert run(60) == run(1000)
+    assert run(60)[1] == {"start", "after"}
+
+
 def test_diagnostics_describe_the_imputed_cells(table):
     states = imputation_states(table, tempfile.mkdtemp(prefix="impute-diagnostics-"), COLUMNS, 3, sweeps_per_write=2)
     found = {(r["column_name"], r["sweep"]): r for r in imputation_diagnostics(states).collect()}
