@@ -1,0 +1,17 @@
+"""Written stages: what they leave behind."""
+
+from pyspark.sql import functions as F
+
+from cohortspark.session import SHUFFLE_CLEANUP, materialize
+
+
+def test_written_stage_leaves_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {f for f in disk.getAllFiles().mkString("\n").split("\n") if f.endswith(".data")}
+    counts = spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count()
+    before = files()
+    assert materialize(counts, "counts").count() == 7
+    left = files() - before
+    # The count itself has a shuffle of one row per task; the written grouping has none left.
+    assert len(left) <= 1
+    assert spark.conf.get(SHUFFLE_CLEANUP) == "false"
