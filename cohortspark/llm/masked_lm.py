@@ -32,6 +32,14 @@ ROUNDS = 2
 BATCH = 512
 RATE = 0.5
 
+#: Examples in one matrix product.  Larger products are spread over several threads, which get in each other's way
+#: when every core has a task already.
+PIECE = 32
+
+#: Up to this score, exp needs no scaling in single precision.
+LARGEST_SCORE = 60
+ONES = np.ones(TOKENS, np.float32)
+
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
@@ -76,12 +84,12 @@ def _tokens(column: pa.Array, frequent: np.ndarray) -> tuple[np.ndarray, np.ndar
 class Network:
     """One hidden layer over the embedded neighbours, then a softmax over all tokens."""
 
-    shapes = ((2 * SIDE, TOKENS, HIDDEN), (HIDDEN, TOKENS), (TOKENS,))
+    #: The last row of the second table is added to every score.
+    shapes = ((2 * SIDE, TOKENS, HIDDEN), (HIDDEN + 1, TOKENS))
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights.astype(np.float32)
-        cuts = np.cumsum([int(np.prod(s)) for s in self.shapes])[:-1]
-        self.embed, self.out, self.bias = (w.reshape(s) for w, s in zip(np.split(self.weights, cuts), self.shapes))
+        self.embed, self.out = (w.reshape(s) for w, s in zip(np.split(self.weights, [int(np.prod(self.shapes[0]))]), self.shapes))
 
     @classmethod
     def fresh(cls) -> "Network":
@@ -91,37 +99,44 @@ class Network:
         return cls(weights)
 
     def predict(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = self.embed[0][around[0]]
-        for table, side in zip(self.embed[1:], around[1:]):
-            hidden = hidden + table[side]
-        hidden = np.tanh(hidden)
-        scores = hidden @ self.out + self.bias
-        scores -= scores.max(1, keepdims=True)
+        """Hidden values, with a 1 behind them, and scores of all tokens, in pieces of ``PIECE`` examples; the last is filled up with zeros."""
+        n = around.shape[1]
+        hidden = np.zeros((-(-n // PIECE) * PIECE, HIDDEN + 1), np.float32)
+        np.tanh(sum(table.take(side, 0) for table, side in zip(self.embed, around)), out=hidden[:n, :-1])
+        hidden[:n, -1] = 1
+        hidden = hidden.reshape(-1, PIECE, HIDDEN + 1)
+        scores = hidden @ self.out
+        # Hidden values lie between -1 and 1, so small weights can't give a score too large for exp.
+        if np.abs(self.out).sum(0).max() > LARGEST_SCORE:
+            scores -= scores.max(2, keepdims=True)
         return hidden, scores
 
     def log_probability(self, tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
         result = np.empty(len(tokens))
         for i in range(0, len(tokens), BATCH):
+            true = tokens[i : i + BATCH]
             _, scores = self.predict(around[:, i : i + BATCH])
-            true = scores[np.arange(len(scores)), tokens[i : i + BATCH]]
-            result[i : i + BATCH] = true - np.log(np.exp(scores, out=scores).sum(1))
+            result[i : i + BATCH] = scores.reshape(-1, TOKENS)[np.arange(len(true)), true]
+            result[i : i + BATCH] -= np.log(np.exp(scores, out=scores) @ ONES).ravel()[: len(true)]
         return result
 
     def step(self, tokens: np.ndarray, around: np.ndarray) -> None:
         n = len(tokens)
         hidden, scores = self.predict(around)
+        # The error of an example is its row here times its rate.
         error = np.exp(scores, out=scores)
-        error *= RATE / n / error.sum(1, keepdims=True)
-        error[np.arange(n), tokens] -= RATE / n
-        back = (error @ self.out.T) * (1 - hidden**2)
-        self.out -= hidden.T @ error
-        self.bias -= error.sum(0)
+        sums = error @ ONES
+        error.reshape(-1, TOKENS)[np.arange(n), tokens] -= sums.ravel()[:n]
+        rate = (RATE / n / sums)[:, :, None]
+        rate.reshape(-1)[n:] = 0
+        back = ((error @ self.out[:-1].T) * rate * (1 - hidden[:, :, :-1] ** 2)).reshape(-1, HIDDEN)
+        self.out -= ((hidden * rate).transpose(0, 2, 1) @ error).sum(0)
         # Neighbours of one token are summed first, for all sides at once.
         at = (around + TOKENS * np.arange(len(around))[:, None]).astype(np.uint16).ravel()
         order = np.argsort(at, kind="stable")
         at = at[order]
         heads = np.flatnonzero(np.diff(at, prepend=at[0] + 1))
-        self.embed.reshape(-1, HIDDEN)[at[heads]] -= np.add.reduceat(back[order % n], heads)
+        self.embed.reshape(-1, HIDDEN)[at[heads]] -= np.add.reduceat(back.take(order % n, 0), heads)
 
 
 def _fit(frequent, weights):
@@ -134,7 +149,7 @@ def _fit(frequent, weights):
             for i in range(0, len(use), BATCH):
                 network.step(tokens[use[i : i + BATCH]], around[:, use[i : i + BATCH]])
         if seen:
-            parts = np.concatenate([network.embed.ravel(), network.out.ravel(), network.bias]).astype(np.float64)
+            parts = np.concatenate([network.embed.ravel(), network.out.ravel()]).astype(np.float64)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array(parts * seen), pa.array(np.full(len(parts), seen))], ["at", "weight", "seen"])
 
     return run

@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import time
 import zlib
 from types import SimpleNamespace
 
@@ -286,6 +287,35 @@ def test_network_prefers_words_in_their_place(spark, empty):
     assert masked_lm.pseudo_likelihood(empty).count() == 0
 
 
+def test_network_step_follows_the_gradient():
+    rng = np.random.default_rng(4)
+    tokens, around = rng.integers(0, masked_lm.TOKENS, 500), rng.integers(0, 9, (2 * masked_lm.SIDE, 500))
+    network = masked_lm.Network.fresh()
+    embed, out, bias = network.embed.astype(float), network.out[:-1].astype(float), network.out[-1].astype(float)
+    hidden = np.tanh(sum(table[side] for table, side in zip(embed, around)))
+    odds = np.exp(hidden @ out + bias)
+    assert np.allclose(network.log_probability(tokens, around), np.log(odds / odds.sum(1, keepdims=True))[np.arange(500), tokens], atol=1e-5)
+    error = (odds / odds.sum(1, keepdims=True) - np.eye(masked_lm.TOKENS)[tokens]) * masked_lm.RATE / 500
+    back = (error @ out.T) * (1 - hidden**2)
+    for table, side in zip(embed, around):
+        np.subtract.at(table, side, back)
+    network.step(tokens, around)
+    assert np.allclose(network.embed, embed, atol=1e-5)
+    assert np.allclose(network.out, np.vstack([out - hidden.T @ error, bias - error.sum(0)]), atol=1e-5)
+
+
+def test_network_trains_on_one_core():
+    """Tasks run on all cores already, so a task must not start threads for its products."""
+    rng = np.random.default_rng(4)
+    tokens, around = rng.integers(0, masked_lm.TOKENS, 500), rng.integers(0, 9, (2 * masked_lm.SIDE, 500))
+    network = masked_lm.Network.fresh()
+    time.sleep(0.5)  # Threads of earlier products are busy for a moment after them.
+    everywhere, here = time.process_time(), time.thread_time()
+    for _ in range(300):
+        network.step(tokens, around)
+    assert time.process_time() - everywhere < 1.5 * (time.thread_time() - here)
+
+
 def test_words_that_share_a_token_keep_their_own_probability(spark):
     key = lambda words: masked_lm.Texts(pa.array([" ".join(words)])).word_hashes().view(np.int64) % masked_lm.SHARED_TOKENS
     rare = [f"r{i}" for i in range(500)]
